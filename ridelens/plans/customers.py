@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators.distribution import quantiles
 from ridelens.operators.grouping import not_null
+from ridelens.plans.rides import RIDES_CTE_SQL
 
 
 def top_customers(raw: DataFrame, k: int = 20) -> DataFrame:
@@ -136,3 +137,49 @@ def customer_value_rank(raw: DataFrame, k: int = 20) -> DataFrame:
         .select("customer_id", "completed_value", "value_rank")
         .orderBy("value_rank", "customer_id")
     )
+
+
+# Reference SQL (DuckDB) stating each result over the stored tables.
+
+TOP_CUSTOMERS_SQL = """
+SELECT customer_id, count(*) AS rides FROM ride_bookings WHERE customer_id IS NOT NULL
+GROUP BY customer_id ORDER BY rides DESC, customer_id LIMIT 20
+"""
+
+CUSTOMER_SUMMARY_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT customer_id, count(*) AS rides, count(*) FILTER (WHERE cancelled_flag = 0) AS completed_rides,
+       100.0::DOUBLE * (count(*) - count(*) FILTER (WHERE cancelled_flag = 0)) / count(*) AS cancel_rate_pct,
+       sum(booking_value) AS total_value, min(ride_date) AS first_ride_date, max(ride_date) AS last_ride_date,
+       count(DISTINCT vehicle_type) AS vehicle_types
+FROM rides WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+CUSTOMER_RIDE_GAPS_SQL = "WITH" + RIDES_CTE_SQL + """,
+_d AS (SELECT DISTINCT customer_id, ride_date FROM rides WHERE customer_id IS NOT NULL AND ride_date IS NOT NULL),
+_g AS (SELECT customer_id, ride_date - lag(ride_date) OVER (PARTITION BY customer_id ORDER BY ride_date) AS gap
+       FROM _d)
+SELECT customer_id, count(*) AS gaps, avg(gap) AS mean_gap_days,
+       CAST(quantile_cont(gap, 0.5) AS DOUBLE) AS median_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM _g WHERE gap IS NOT NULL GROUP BY customer_id
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = "WITH" + RIDES_CTE_SQL + """,
+_m AS (SELECT DISTINCT customer_id, date_trunc('month', ride_date)::DATE AS month FROM rides
+       WHERE customer_id IS NOT NULL AND ride_date IS NOT NULL),
+_c AS (SELECT customer_id, min(month) AS cohort_month FROM _m GROUP BY customer_id),
+_s AS (SELECT cohort_month, count(*) AS cohort_size FROM _c GROUP BY cohort_month),
+_a AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS month_offset,
+              count(*) AS active_customers
+       FROM _m JOIN _c USING (customer_id) GROUP BY ALL)
+SELECT cohort_month, month_offset, cohort_size, active_customers,
+       100.0::DOUBLE * active_customers / cohort_size AS retention_pct
+FROM _a JOIN _s USING (cohort_month)
+"""
+
+CUSTOMER_VALUE_RANK_SQL = "WITH" + RIDES_CTE_SQL + """,
+_v AS (SELECT customer_id, sum(booking_value) AS completed_value FROM rides
+       WHERE customer_id IS NOT NULL AND booking_status = 'Completed' AND booking_value IS NOT NULL
+       GROUP BY customer_id),
+_r AS (SELECT *, CAST(rank() OVER (ORDER BY completed_value DESC) AS INTEGER) AS value_rank FROM _v)
+SELECT customer_id, completed_value, value_rank FROM _r WHERE value_rank <= 20
+"""

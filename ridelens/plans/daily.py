@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators.calendar import gap_free_daily, trailing_window
 from ridelens.operators.crosstab import crosstab, share_within
+from ridelens.plans.rides import RIDES_CTE_SQL
 
 
 def daily_rides(rides: DataFrame) -> DataFrame:
@@ -127,3 +128,70 @@ def late_arrival_profile(rides: DataFrame) -> DataFrame:
     return counts.select("lag_bucket", "rows", (F.col("rows") * F.lit(100.0) / total).alias("pct")).orderBy(
         "lag_bucket"
     )
+
+
+# Reference SQL (DuckDB) stating each result over the stored tables.
+
+DAILY_RIDES_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT ride_date, count(*) AS rides, count(*) FILTER (WHERE cancelled_flag = 0) AS completed_rides,
+       100.0::DOUBLE * (count(*) - count(*) FILTER (WHERE cancelled_flag = 0)) / count(*) AS cancel_rate_pct,
+       sum(booking_value) AS total_value
+FROM rides WHERE ride_date IS NOT NULL GROUP BY ride_date
+"""
+
+_GAP_FREE_CTE = """,
+_c AS (SELECT ride_date, count(*) AS n FROM rides WHERE ride_date IS NOT NULL GROUP BY ride_date),
+_days AS (SELECT CAST(d AS DATE) AS ride_date
+          FROM (SELECT min(ride_date) AS lo, max(ride_date) AS hi FROM _c) b,
+               generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d)),
+_s AS (SELECT _days.ride_date, CAST(COALESCE(_c.n, 0) AS BIGINT) AS rides
+       FROM _days LEFT JOIN _c ON _c.ride_date = _days.ride_date)"""
+
+DAILY_RIDES_MOVING_AVG_SQL = "WITH" + RIDES_CTE_SQL + _GAP_FREE_CTE + """
+SELECT ride_date, rides, avg(rides) OVER (ORDER BY ride_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7d
+FROM _s
+"""
+
+DAILY_DEMAND_ANOMALIES_SQL = "WITH" + RIDES_CTE_SQL + _GAP_FREE_CTE + """,
+_b AS (SELECT ride_date, rides,
+              count(*) OVER w AS days, avg(rides) OVER w AS baseline_mean, stddev_samp(rides) OVER w AS baseline_std
+       FROM _s WINDOW w AS (ORDER BY ride_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT ride_date, rides, baseline_mean, baseline_std,
+       CASE WHEN baseline_std <> 0 THEN (rides - baseline_mean) / baseline_std END AS z_score,
+       COALESCE(abs(CASE WHEN baseline_std <> 0 THEN (rides - baseline_mean) / baseline_std END) > 3, false)
+         AS is_anomaly
+FROM _b WHERE days = 28
+"""
+
+MONTHLY_KPIS_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT date_trunc('month', ride_date)::DATE AS month, count(*) AS rides,
+       count(*) FILTER (WHERE cancelled_flag = 0) AS completed_rides,
+       100.0::DOUBLE * (count(*) - count(*) FILTER (WHERE cancelled_flag = 0)) / count(*) AS cancel_rate_pct,
+       sum(booking_value) AS total_value, avg(booking_value) AS avg_value, avg(avg_ctat) AS avg_ctat,
+       avg(ride_distance) AS avg_distance, count(DISTINCT customer_id) AS customers
+FROM rides WHERE ride_date IS NOT NULL GROUP BY ALL
+"""
+
+WEEKDAY_STATUS_SHARE_SQL = "WITH" + RIDES_CTE_SQL + """,
+_t AS (SELECT day_order, day_of_week, booking_status FROM rides
+       WHERE day_of_week IS NOT NULL AND booking_status IS NOT NULL),
+_c AS (SELECT day_order, booking_status, count(*) AS n FROM _t GROUP BY ALL),
+_d AS (SELECT w.day_order, w.day_of_week, s.booking_status, COALESCE(_c.n, 0) AS n
+       FROM (SELECT DISTINCT day_order, day_of_week FROM _t) w CROSS JOIN (SELECT DISTINCT booking_status FROM _t) s
+       LEFT JOIN _c ON _c.day_order = w.day_order AND _c.booking_status = s.booking_status)
+SELECT day_order, day_of_week, booking_status, 100.0::DOUBLE * n / sum(n) OVER (PARTITION BY day_order) AS pct
+FROM _d
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = "WITH" + RIDES_CTE_SQL + """,
+_b AS (SELECT CASE WHEN booking_ts IS NULL THEN 'unknown'
+                   WHEN loaded_at < booking_ts THEN 'negative'
+                   WHEN loaded_at < booking_ts + INTERVAL 1 HOUR THEN '<1h'
+                   WHEN loaded_at < booking_ts + INTERVAL 6 HOUR THEN '1h-6h'
+                   WHEN loaded_at < booking_ts + INTERVAL 24 HOUR THEN '6h-24h'
+                   WHEN loaded_at < booking_ts + INTERVAL 168 HOUR THEN '1d-7d'
+                   ELSE '>7d' END AS lag_bucket
+       FROM rides)
+SELECT lag_bucket, count(*) AS rows, 100.0::DOUBLE * count(*) / (SELECT count(*) FROM rides) AS pct
+FROM _b GROUP BY lag_bucket
+"""

@@ -15,6 +15,7 @@ from ridelens.operators.grouping import (
     group_size,
     keep_top_values,
 )
+from ridelens.plans.rides import RIDES_CTE_SQL, box_sql
 
 
 def rides_per_hour(rides: DataFrame) -> DataFrame:
@@ -100,3 +101,75 @@ def vehicle_share_by_hour(rides: DataFrame) -> DataFrame:
     counts = sparse_counts(rides, "vehicle_type", "hour")
     dense = densify(counts, "vehicle_type", "hour")
     return share_within(dense, "hour").select("hour", "vehicle_type", "pct").orderBy("hour", "vehicle_type")
+
+
+# Reference SQL (DuckDB) stating each result over the stored tables.
+RIDES_PER_HOUR_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT hour, count(*) AS rides FROM rides WHERE hour IS NOT NULL GROUP BY hour
+"""
+
+AVG_VALUE_PER_HOUR_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT hour, avg(booking_value) AS avg_booking_value FROM rides WHERE hour IS NOT NULL GROUP BY hour
+"""
+
+RIDES_BY_HOUR_VEHICLE_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT hour, vehicle_type, count(*) AS rides FROM rides
+WHERE hour IS NOT NULL AND vehicle_type IS NOT NULL GROUP BY hour, vehicle_type
+"""
+
+AVG_CTAT_PER_HOUR_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT hour, avg(avg_ctat) AS avg_ctat FROM rides WHERE hour IS NOT NULL GROUP BY hour
+"""
+
+CTAT_BOX_BY_HOUR_SQL = "WITH" + RIDES_CTE_SQL + "," + box_sql("rides", "hour", "avg_ctat", "hour")
+
+_TOP_PLACE_BY_HOUR_SQL = "WITH" + RIDES_CTE_SQL + """,
+_top AS (SELECT {place} FROM rides WHERE {place} IS NOT NULL GROUP BY {place}
+         ORDER BY count(*) DESC, {place} ASC LIMIT 10),
+_t AS (SELECT hour, {place} FROM rides WHERE hour IS NOT NULL AND {place} IN (SELECT {place} FROM _top)),
+_c AS (SELECT hour, {place}, count(*) AS n FROM _t GROUP BY hour, {place})
+SELECT h.hour, p.{place}, CAST(COALESCE(_c.n, 0) AS BIGINT) AS rides
+FROM (SELECT DISTINCT hour FROM _t) h CROSS JOIN (SELECT DISTINCT {place} FROM _t) p
+LEFT JOIN _c ON _c.hour = h.hour AND _c.{place} = p.{place}
+"""
+
+TOP_PICKUPS_BY_HOUR_SQL = _TOP_PLACE_BY_HOUR_SQL.replace("{place}", "pickup_location")
+
+TOP_DROPS_BY_HOUR_SQL = _TOP_PLACE_BY_HOUR_SQL.replace("{place}", "drop_location")
+
+RIDES_BY_WEEKDAY_HOUR_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT day_order, day_of_week, hour, count(*) AS rides FROM rides
+WHERE day_of_week IS NOT NULL AND hour IS NOT NULL GROUP BY day_order, day_of_week, hour
+"""
+
+RIDES_BY_HOUR_STATUS_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT hour, booking_status, count(*) AS rides FROM rides
+WHERE hour IS NOT NULL AND booking_status IS NOT NULL GROUP BY hour, booking_status
+"""
+
+HOUR_STATUS_MATRIX_SQL = "WITH" + RIDES_CTE_SQL + """,
+_t AS (SELECT hour, booking_status FROM rides WHERE hour IS NOT NULL AND booking_status IS NOT NULL),
+_c AS (SELECT hour, booking_status, count(*) AS n FROM _t GROUP BY ALL)
+SELECT h.hour, s.booking_status, CAST(COALESCE(_c.n, 0) AS BIGINT) AS rides
+FROM (SELECT DISTINCT hour FROM _t) h CROSS JOIN (SELECT DISTINCT booking_status FROM _t) s
+LEFT JOIN _c ON _c.hour = h.hour AND _c.booking_status = s.booking_status
+"""
+
+CANCEL_RATE_BY_HOUR_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT hour, 100.0::DOUBLE * sum(cancelled_flag) / count(*) AS cancel_rate_pct
+FROM rides WHERE hour IS NOT NULL GROUP BY hour
+"""
+
+CANCEL_RATE_BY_VEHICLE_HOUR_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT vehicle_type, hour, count(*) AS rides, 100.0::DOUBLE * sum(cancelled_flag) / count(*) AS cancel_rate_pct
+FROM rides WHERE hour IS NOT NULL AND vehicle_type IS NOT NULL GROUP BY vehicle_type, hour
+"""
+
+VEHICLE_SHARE_BY_HOUR_SQL = "WITH" + RIDES_CTE_SQL + """,
+_t AS (SELECT hour, vehicle_type FROM rides WHERE hour IS NOT NULL AND vehicle_type IS NOT NULL),
+_c AS (SELECT hour, vehicle_type, count(*) AS n FROM _t GROUP BY ALL),
+_d AS (SELECT h.hour, v.vehicle_type, COALESCE(_c.n, 0) AS n
+       FROM (SELECT DISTINCT hour FROM _t) h CROSS JOIN (SELECT DISTINCT vehicle_type FROM _t) v
+       LEFT JOIN _c ON _c.hour = h.hour AND _c.vehicle_type = v.vehicle_type)
+SELECT hour, vehicle_type, 100.0::DOUBLE * n / sum(n) OVER (PARTITION BY hour) AS pct FROM _d
+"""

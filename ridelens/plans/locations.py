@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ridelens.operators.crosstab import crosstab, share_within
 from ridelens.operators.distribution import QUARTILES, quantiles
 from ridelens.operators.grouping import group_rides_and_rate, keep_top_values, not_null
+from ridelens.plans.rides import RIDES_CTE_SQL
 
 
 def cancel_rate_by_pickup(rides: DataFrame) -> DataFrame:
@@ -82,3 +83,52 @@ def route_top_pairs(rides: DataFrame, k: int = 20) -> DataFrame:
         .orderBy(F.col("rides").desc(), "pickup_location", "drop_location")
         .limit(k)
     )
+
+
+# Reference SQL (DuckDB) stating each result over the stored tables.
+
+_TOP_PICKUPS_CTE = """,
+_top AS (SELECT pickup_location FROM rides WHERE pickup_location IS NOT NULL GROUP BY pickup_location
+         ORDER BY count(*) DESC, pickup_location ASC LIMIT 10)"""
+
+CANCEL_RATE_BY_PICKUP_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT pickup_location, count(*) AS rides, 100.0::DOUBLE * sum(cancelled_flag) / count(*) AS cancel_rate_pct
+FROM rides WHERE pickup_location IS NOT NULL GROUP BY pickup_location
+"""
+
+PICKUP_STATUS_SHARE_SQL = "WITH" + RIDES_CTE_SQL + _TOP_PICKUPS_CTE + """,
+_t AS (SELECT pickup_location, booking_status FROM rides
+       WHERE booking_status IS NOT NULL AND pickup_location IN (SELECT pickup_location FROM _top)),
+_c AS (SELECT pickup_location, booking_status, count(*) AS n FROM _t GROUP BY ALL),
+_d AS (SELECT p.pickup_location, s.booking_status, COALESCE(_c.n, 0) AS n
+       FROM (SELECT DISTINCT pickup_location FROM _t) p CROSS JOIN (SELECT DISTINCT booking_status FROM _t) s
+       LEFT JOIN _c ON _c.pickup_location = p.pickup_location AND _c.booking_status = s.booking_status)
+SELECT pickup_location, booking_status, 100.0::DOUBLE * n / sum(n) OVER (PARTITION BY pickup_location) AS pct
+FROM _d
+"""
+
+_TOP_PICKUP_STATS_SQL = "WITH" + RIDES_CTE_SQL + _TOP_PICKUPS_CTE + """
+SELECT pickup_location, count(*) AS n, avg({m}) AS mean, quantile_cont({m}, 0.25) AS q1,
+       quantile_cont({m}, 0.5) AS median, quantile_cont({m}, 0.75) AS q3
+FROM rides WHERE {m} IS NOT NULL AND pickup_location IN (SELECT pickup_location FROM _top)
+GROUP BY pickup_location
+"""
+
+VALUE_STATS_BY_PICKUP_SQL = _TOP_PICKUP_STATS_SQL.replace("{m}", "booking_value")
+
+CTAT_STATS_BY_PICKUP_SQL = _TOP_PICKUP_STATS_SQL.replace("{m}", "avg_ctat")
+
+PEAK_HOUR_BY_PICKUP_SQL = "WITH" + RIDES_CTE_SQL + """,
+_c AS (SELECT pickup_location, hour, count(*) AS n FROM rides
+       WHERE pickup_location IS NOT NULL AND hour IS NOT NULL GROUP BY ALL),
+_r AS (SELECT *, row_number() OVER (PARTITION BY pickup_location ORDER BY n DESC, hour ASC) AS rn,
+              sum(n) OVER (PARTITION BY pickup_location) AS total FROM _c)
+SELECT pickup_location, hour AS peak_hour, n AS peak_rides, CAST(total AS BIGINT) AS rides FROM _r WHERE rn = 1
+"""
+
+ROUTE_TOP_PAIRS_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT pickup_location, drop_location, count(*) AS rides, avg(booking_value) AS avg_value,
+       avg(ride_distance) AS avg_distance
+FROM rides WHERE pickup_location IS NOT NULL AND drop_location IS NOT NULL
+GROUP BY ALL ORDER BY rides DESC, pickup_location, drop_location LIMIT 20
+"""

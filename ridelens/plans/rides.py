@@ -110,3 +110,67 @@ def prepared_rides(raw: DataFrame) -> DataFrame:
 def write_prepared_rides(raw: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the prepared rides table once, so later analyses read parsed columns from Parquet."""
     prepared_rides(raw).write.mode(mode).parquet(path)
+
+
+# Reference SQL (DuckDB) for the prepared rides: the same derivations stated
+# over the stored ``ride_bookings`` table, used as a common table expression
+# by the reference SQL of every ride analysis.
+RIDES_CTE_SQL = r"""
+_parts AS (
+  SELECT *,
+    TRY_CAST(regexp_extract(time_text, '^(\d{1,2}):(\d{1,2}):(\d{1,2})$', 1) AS INTEGER) AS _th,
+    TRY_CAST(regexp_extract(time_text, '^(\d{1,2}):(\d{1,2}):(\d{1,2})$', 2) AS INTEGER) AS _tm,
+    TRY_CAST(regexp_extract(time_text, '^(\d{1,2}):(\d{1,2}):(\d{1,2})$', 3) AS INTEGER) AS _ts,
+    CASE WHEN regexp_matches(date_text, '^\d{4}-\d{1,2}-\d{1,2}$')
+         THEN CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) END AS ride_date,
+    CASE WHEN regexp_matches(trim(ride_distance_text), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')
+         THEN TRY_CAST(trim(ride_distance_text) AS DOUBLE) END AS ride_distance
+  FROM ride_bookings
+),
+_timed AS (
+  SELECT * EXCLUDE (_th, _tm, _ts, avg_ctat, booking_value, customer_rating, driver_rating),
+    CASE WHEN _th BETWEEN 0 AND 23 AND _tm BETWEEN 0 AND 59 AND _ts BETWEEN 0 AND 59 THEN _th END AS hour,
+    CASE WHEN _th BETWEEN 0 AND 23 AND _tm BETWEEN 0 AND 59 AND _ts BETWEEN 0 AND 59 THEN _tm END AS minute,
+    CASE WHEN _th BETWEEN 0 AND 23 AND _tm BETWEEN 0 AND 59 AND _ts BETWEEN 0 AND 59 THEN _ts END AS second,
+    CASE WHEN isnan(avg_ctat) THEN NULL ELSE avg_ctat END AS avg_ctat,
+    CASE WHEN isnan(booking_value) THEN NULL ELSE booking_value END AS booking_value,
+    CASE WHEN isnan(customer_rating) THEN NULL ELSE customer_rating END AS customer_rating,
+    CASE WHEN isnan(driver_rating) THEN NULL ELSE driver_rating END AS driver_rating,
+    COALESCE(CASE WHEN isnan(incomplete_rides) THEN NULL ELSE incomplete_rides END, 0.0) AS incomplete_flag,
+    CAST(CASE WHEN booking_status IS DISTINCT FROM 'Completed' THEN 1 ELSE 0 END AS INTEGER) AS cancelled_flag
+  FROM _parts
+),
+rides AS (
+  SELECT *,
+    dayname(ride_date) AS day_of_week,
+    CAST(isodow(ride_date) AS INTEGER) AS day_order,
+    CAST(ride_date AS TIMESTAMP) + to_hours(hour) + to_minutes(minute) + to_seconds(second) AS booking_ts
+  FROM _timed
+)"""
+
+PREPARED_RIDES_SQL = (
+    "WITH"
+    + RIDES_CTE_SQL
+    + r"""
+SELECT booking_id, loaded_at, hour, ride_date, day_of_week, day_order, cancelled_flag,
+       ride_distance, avg_ctat, booking_value, incomplete_flag
+FROM rides
+"""
+)
+
+
+def box_sql(source: str, key: str, value: str, key_name: str, fences: bool = False) -> str:
+    """Reference SQL text for box-plot statistics of ``value`` per ``key`` over ``source`` rows."""
+    extra = ", lo AS low_fence, hi AS high_fence" if fences else ""
+    return f"""
+_g AS (SELECT {key} AS _k, {value} AS _v FROM {source} WHERE {key} IS NOT NULL AND {value} IS NOT NULL),
+_q AS (SELECT _k, count(*) AS n, quantile_cont(_v, 0.25) AS q1, quantile_cont(_v, 0.5) AS median,
+              quantile_cont(_v, 0.75) AS q3 FROM _g GROUP BY _k),
+_f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM _q)
+SELECT _f._k AS {key_name}, n, q1, median, q3,
+       least(q1, min(_v) FILTER (WHERE _v >= lo)) AS whisker_low,
+       greatest(q3, max(_v) FILTER (WHERE _v <= hi)) AS whisker_high,
+       count(*) FILTER (WHERE _v < lo OR _v > hi) AS outliers{extra}
+FROM _f JOIN _g ON _f._k = _g._k
+GROUP BY _f._k, n, q1, median, q3, lo, hi
+"""

@@ -17,6 +17,7 @@ from ridelens.operators.distribution import (
     weighted_values,
 )
 from ridelens.operators.grouping import not_null
+from ridelens.plans.rides import RIDES_CTE_SQL, box_sql
 
 # Measures whose whole-table fences and outliers are reported.
 MEASURES = ["avg_ctat", "booking_value", "ride_distance"]
@@ -165,3 +166,115 @@ def outlier_rows(rides: DataFrame) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB) stating each result over the stored tables.
+
+_DENSE_SHARE_SQL = "WITH" + RIDES_CTE_SQL + """,
+_t AS (SELECT {a}, {b} FROM rides WHERE {a} IS NOT NULL AND {b} IS NOT NULL {extra}),
+_c AS (SELECT {a}, {b}, count(*) AS n FROM _t GROUP BY ALL),
+_d AS (SELECT x.{a}, y.{b}, COALESCE(_c.n, 0) AS n
+       FROM (SELECT DISTINCT {a} FROM _t) x CROSS JOIN (SELECT DISTINCT {b} FROM _t) y
+       LEFT JOIN _c ON _c.{a} = x.{a} AND _c.{b} = y.{b})
+SELECT {out}, 100.0::DOUBLE * n / sum(n) OVER (PARTITION BY {within}) AS pct FROM _d
+"""
+
+STATUS_SHARE_BY_VEHICLE_SQL = (
+    _DENSE_SHARE_SQL.replace("{a}", "booking_status").replace("{b}", "vehicle_type").replace("{extra}", "")
+    .replace("{out}", "booking_status, vehicle_type").replace("{within}", "vehicle_type")
+)
+
+INCOMPLETE_REASON_SHARE_SQL = (
+    _DENSE_SHARE_SQL.replace("{a}", "vehicle_type").replace("{b}", "incomplete_rides_reason")
+    .replace("{extra}", "AND booking_status IS DISTINCT FROM 'Completed'")
+    .replace("{out}", "vehicle_type, incomplete_rides_reason").replace("{within}", "vehicle_type")
+)
+
+DISTANCE_VIOLIN_BY_VEHICLE_SQL = "WITH" + RIDES_CTE_SQL + """,
+_g AS (SELECT vehicle_type AS k, ride_distance AS x FROM rides
+       WHERE vehicle_type IS NOT NULL AND ride_distance IS NOT NULL),
+_s AS (SELECT k, count(*) AS n, stddev_samp(x) AS sd, min(x) AS mn, max(x) AS mx,
+              quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+       FROM _g GROUP BY k),
+_h AS (SELECT *, sd * pow(n, -0.2) AS h FROM _s),
+_grid AS (SELECT _h.*, i AS grid_index, mn - 2.0 * h + i * (mx - mn + 4.0 * h) / 99.0 AS p
+          FROM _h, range(100) AS r(i) WHERE n >= 2 AND sd > 0),
+_dens AS (SELECT _grid.k, grid_index, p,
+                 sum(exp(-((p - x) / h) * ((p - x) / h) / 2.0)) / (n * h * sqrt(2.0 * pi())) AS density
+          FROM _grid JOIN _g ON _grid.k = _g.k GROUP BY _grid.k, grid_index, p, n, h)
+SELECT _dens.k AS vehicle_type, CAST(grid_index AS INTEGER) AS grid_index, p AS ride_distance, density,
+       q1, median, q3
+FROM _dens JOIN _h ON _dens.k = _h.k
+UNION ALL
+SELECT k, 0, mn, NULL, q1, median, q3 FROM _h WHERE NOT (n >= 2 AND sd > 0)
+"""
+
+CTAT_BOX_BY_VEHICLE_SQL = "WITH" + RIDES_CTE_SQL + "," + box_sql("rides", "vehicle_type", "avg_ctat", "vehicle_type")
+
+VALUE_BOX_BY_VEHICLE_SQL = (
+    "WITH" + RIDES_CTE_SQL + "," + box_sql("rides", "vehicle_type", "booking_value", "vehicle_type")
+)
+
+VALUE_BOX_BY_STATUS_SQL = (
+    "WITH" + RIDES_CTE_SQL + "," + box_sql("rides", "booking_status", "booking_value", "booking_status")
+)
+
+DISTANCE_BOX_BY_STATUS_SQL = (
+    "WITH" + RIDES_CTE_SQL + "," + box_sql("rides", "booking_status", "ride_distance", "booking_status")
+)
+
+INCOMPLETE_RATE_BY_VEHICLE_SQL = "WITH" + RIDES_CTE_SQL + """,
+_r AS (SELECT vehicle_type, 100.0::DOUBLE * count(*) FILTER (WHERE incomplete_flag <> 0) / count(*) AS p
+       FROM rides WHERE vehicle_type IS NOT NULL GROUP BY vehicle_type)
+SELECT vehicle_type, 100.0 - p AS not_incomplete_pct, p AS incomplete_pct FROM _r
+"""
+
+VALUE_HISTOGRAM_BY_VEHICLE_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT vehicle_type,
+       CAST(CASE WHEN booking_value >= 2000 THEN 2000 ELSE 100 * floor(booking_value / 100) END AS DOUBLE) AS bin_low,
+       count(*) AS rides
+FROM rides WHERE vehicle_type IS NOT NULL AND booking_value IS NOT NULL GROUP BY ALL
+"""
+
+RATING_CORRELATION_BY_VEHICLE_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT vehicle_type, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_samp(customer_rating) > 0 AND var_samp(driver_rating) > 0
+            THEN corr(customer_rating, driver_rating) END AS correlation
+FROM rides
+WHERE vehicle_type IS NOT NULL AND customer_rating IS NOT NULL AND driver_rating IS NOT NULL
+GROUP BY vehicle_type
+"""
+
+RATING_MATRIX_SQL = "WITH" + RIDES_CTE_SQL + """,
+_t AS (SELECT customer_rating, driver_rating FROM rides
+       WHERE customer_rating IS NOT NULL AND driver_rating IS NOT NULL),
+_c AS (SELECT customer_rating, driver_rating, count(*) AS n FROM _t GROUP BY ALL)
+SELECT x.customer_rating, y.driver_rating, CAST(COALESCE(_c.n, 0) AS BIGINT) AS rides
+FROM (SELECT DISTINCT customer_rating FROM _t) x CROSS JOIN (SELECT DISTINCT driver_rating FROM _t) y
+LEFT JOIN _c ON _c.customer_rating = x.customer_rating AND _c.driver_rating = y.driver_rating
+"""
+
+VALUE_BY_PAYMENT_METHOD_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT payment_method, count(*) AS n, avg(booking_value) AS mean, quantile_cont(booking_value, 0.25) AS q1,
+       quantile_cont(booking_value, 0.5) AS median, quantile_cont(booking_value, 0.75) AS q3
+FROM rides WHERE payment_method IS NOT NULL AND booking_value IS NOT NULL GROUP BY payment_method
+"""
+
+MEASURE_OUTLIER_SUMMARY_SQL = "WITH" + RIDES_CTE_SQL + """,
+_m AS (SELECT 'avg_ctat' AS measure, avg_ctat AS value FROM rides
+       UNION ALL SELECT 'booking_value', booking_value FROM rides
+       UNION ALL SELECT 'ride_distance', ride_distance FROM rides),""" + box_sql(
+    "_m", "measure", "value", "measure", fences=True
+)
+
+OUTLIER_ROWS_SQL = "WITH" + RIDES_CTE_SQL + """,
+_m AS (SELECT 'booking_value' AS measure, vehicle_type, booking_id, booking_value AS value FROM rides
+       UNION ALL SELECT 'avg_ctat', vehicle_type, booking_id, avg_ctat FROM rides),
+_m2 AS (SELECT * FROM _m WHERE vehicle_type IS NOT NULL AND value IS NOT NULL),
+_f AS (SELECT measure, vehicle_type, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+       FROM _m2 GROUP BY ALL)
+SELECT _m2.measure, _m2.vehicle_type, booking_id, value,
+       q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence
+FROM _m2 JOIN _f ON _m2.measure = _f.measure AND _m2.vehicle_type = _f.vehicle_type
+WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
+"""
