@@ -184,3 +184,4 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
 def duplicate_row_count(df: DataFrame) -> DataFrame:
     """Rows beyond the first copy of each distinct row, as a one-row table."""
     return duplicate_summary(df).select("duplicated_rows")
+

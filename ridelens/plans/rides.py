@@ -42,6 +42,27 @@ LABEL_COLUMNS = [
     "payment_method",
 ]
 
+# Columns of the stored booking table, each with whether it holds doubles.
+BOOKING_COLUMNS = [
+    ("booking_id", False),
+    ("date_text", False),
+    ("time_text", False),
+    ("booking_status", False),
+    ("customer_id", False),
+    ("vehicle_type", False),
+    ("pickup_location", False),
+    ("drop_location", False),
+    ("avg_ctat", True),
+    ("incomplete_rides", True),
+    ("incomplete_rides_reason", False),
+    ("booking_value", True),
+    ("ride_distance_text", False),
+    ("customer_rating", True),
+    ("driver_rating", True),
+    ("payment_method", False),
+    ("loaded_at", False),
+]
+
 # Columns of the prepared rides table.
 PREPARED_COLUMNS = [
     "booking_id",
@@ -148,7 +169,7 @@ rides AS (
   FROM _timed
 )"""
 
-PREPARED_RIDES_SQL = (
+PREPARE_RIDES_SQL = (
     "WITH"
     + RIDES_CTE_SQL
     + r"""
