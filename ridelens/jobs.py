@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelens.operators import profile
 from ridelens.plans import changes, customers, daily, hourly, locations, quality, vehicles
 from ridelens.plans.rides import prepare, prepared_rides
-from ridelens.sources.tables import booking_changes, ride_bookings
+from ridelens.sources import exports
+from ridelens.sources.tables import booking_changes, booking_csv_lines, ride_bookings
 
 
 def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,3 +277,22 @@ def apply_booking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.booking_change_audit(booking_changes(spark, data_dir), ride_bookings(spark, data_dir))
+
+
+# Raw export files
+
+
+def load_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.load_csv_exports(booking_csv_lines(spark, data_dir))
+
+
+def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.quarantine_csv_lines(booking_csv_lines(spark, data_dir))
+
+
+def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.infer_csv_column_types(booking_csv_lines(spark, data_dir))
+
+
+def csv_missing_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.csv_missing_spellings(booking_csv_lines(spark, data_dir))
