@@ -108,6 +108,9 @@ def weekday_status_share(rides: DataFrame) -> DataFrame:
     )
 
 
+# Hours after the booking time within which a landed row still counts as on time.
+ON_TIME_HOURS = 48
+
 # Lag buckets between booking time and landing time: label and lower bound in hours.
 LAG_BUCKETS = [("<1h", 0), ("1h-6h", 1), ("6h-24h", 6), ("1d-7d", 24), (">7d", 168)]
 
