@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import profile
-from ridelens.plans import changes, customers, daily, hourly, locations, quality, vehicles
+from ridelens.plans import approximate, changes, customers, daily, hourly, locations, quality, report, vehicles
 from ridelens.plans.rides import prepare, prepared_rides
+from ridelens.session import fresh_dir
 from ridelens.sources import exports
 from ridelens.sources.tables import booking_changes, booking_csv_lines, ride_bookings
 
@@ -296,3 +297,36 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_missing_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.csv_missing_spellings(booking_csv_lines(spark, data_dir))
+
+
+# Approximate variants
+
+
+def approx_distinct_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_customers_daily(_rides(spark, data_dir))
+
+
+def approx_value_quantiles_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_value_quantiles_by_vehicle(_rides(spark, data_dir))
+
+
+def approx_value_box_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_value_box_by_vehicle(_rides(spark, data_dir))
+
+
+def approx_top_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_pickups(ride_bookings(spark, data_dir))
+
+
+# Reports written in one run
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three data-quality reports to a fresh shared folder and return them as one table."""
+    paths = report.write_data_quality_report(ride_bookings(spark, data_dir), fresh_dir(spark, "data-quality-report"))
+    return report.read_data_quality_report(spark, paths)
+
+
+def ride_analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every ride analysis to a fresh shared folder and return the index of written tables."""
+    return report.write_ride_report(ride_bookings(spark, data_dir), fresh_dir(spark, "ride-report"))

@@ -68,7 +68,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def _value_as_text(f: StructField) -> Column:
+def value_as_text(f: StructField) -> Column:
     """The column as comparable text, NULL when missing; doubles compare by value (-0.0 is 0.0)."""
     c = quoted(f.name)
     if isinstance(f.dataType, (DoubleType, FloatType)):
@@ -82,7 +82,7 @@ def column_values(df: DataFrame) -> DataFrame:
     if not fields:
         return df.sparkSession.createDataFrame([], "column_name string, value string")
     cells = F.array(
-        *[F.struct(F.lit(f.name).alias("column_name"), _value_as_text(f).alias("value")) for f in fields]
+        *[F.struct(F.lit(f.name).alias("column_name"), value_as_text(f).alias("value")) for f in fields]
     )
     return df.select(F.inline(cells)).where(F.col("value").isNotNull())
 
@@ -138,7 +138,7 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     fields = _fields(df)
     aggs = []
     for i, f in enumerate(fields):
-        v = _value_as_text(f)
+        v = value_as_text(f)
         aggs.append(F.count(v).alias(f"_n{i}"))
         aggs.append(F.approx_count_distinct(v, rsd).alias(f"_d{i}"))
     wide = df.agg(*aggs)
