@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators import profile
-from ridelens.plans import approximate, changes, customers, daily, hourly, locations, quality, report, vehicles
+from ridelens.plans import (
+    approximate,
+    changes,
+    customers,
+    daily,
+    hourly,
+    locations,
+    quality,
+    report,
+    single_operators,
+    vehicles,
+)
 from ridelens.plans.rides import prepare, prepared_rides
 from ridelens.session import fresh_dir
 from ridelens.sources import exports
@@ -330,3 +341,134 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every ride analysis to a fresh shared folder and return the index of written tables."""
     return report.write_ride_report(ride_bookings(spark, data_dir), fresh_dir(spark, "ride-report"))
+
+
+# Single operators over the booking table
+
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.project_columns(ride_bookings(spark, data_dir))
+
+
+def filter_not_equal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.filter_not_equal(ride_bookings(spark, data_dir))
+
+
+def flag_not_equal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.flag_not_equal_status(ride_bookings(spark, data_dir))
+
+
+def drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.drop_nulls(ride_bookings(spark, data_dir))
+
+
+def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.fill_nulls(ride_bookings(spark, data_dir))
+
+
+def keep_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.keep_top_values(ride_bookings(spark, data_dir))
+
+
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.row_count(ride_bookings(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.null_counts(ride_bookings(spark, data_dir))
+
+
+def non_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.non_null_counts(ride_bookings(spark, data_dir))
+
+
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.distinct_counts(ride_bookings(spark, data_dir))
+
+
+def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.duplicate_row_count(ride_bookings(spark, data_dir))
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.value_counts(ride_bookings(spark, data_dir))
+
+
+def group_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.group_size(ride_bookings(spark, data_dir))
+
+
+def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.group_mean(ride_bookings(spark, data_dir))
+
+
+def group_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.group_rate(ride_bookings(spark, data_dir))
+
+
+def crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.crosstab(ride_bookings(spark, data_dir))
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.box_stats(ride_bookings(spark, data_dir))
+
+
+def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.box_outliers(ride_bookings(spark, data_dir))
+
+
+def group_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.group_density(ride_bookings(spark, data_dir))
+
+
+def group_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.group_quartiles(ride_bookings(spark, data_dir))
+
+
+def crosstab_column_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.crosstab_column_pct(ride_bookings(spark, data_dir))
+
+
+def crosstab_row_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.crosstab_row_pct(ride_bookings(spark, data_dir))
+
+
+def sort_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.sort_by_measure(ride_bookings(spark, data_dir))
+
+
+def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.sort_by_key(ride_bookings(spark, data_dir))
+
+
+def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.top_values(ride_bookings(spark, data_dir))
+
+
+def ordered_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.ordered_category(ride_bookings(spark, data_dir))
+
+
+def parse_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.parse_time(ride_bookings(spark, data_dir))
+
+
+def hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.hour_of_day(ride_bookings(spark, data_dir))
+
+
+def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.parse_date(ride_bookings(spark, data_dir))
+
+
+def day_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.day_name(ride_bookings(spark, data_dir))
+
+
+def to_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.to_numeric(ride_bookings(spark, data_dir))
+
+
+def percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_operators.percent(ride_bookings(spark, data_dir))
