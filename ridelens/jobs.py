@@ -17,6 +17,7 @@ from ridelens.plans import (
     daily,
     hourly,
     locations,
+    models,
     quality,
     report,
     single_operators,
@@ -472,3 +473,24 @@ def to_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percent(spark: SparkSession, data_dir: str) -> DataFrame:
     return single_operators.percent(ride_bookings(spark, data_dir))
+
+
+# Models
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_segments(_rides(spark, data_dir))
+
+
+def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored, _ = models.cancellation_risk_model(_rides(spark, data_dir))
+    return scored
+
+
+def booking_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored, _, _ = models.booking_value_model(_rides(spark, data_dir))
+    return scored
+
+
+def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_demand_forecast(_rides(spark, data_dir))
