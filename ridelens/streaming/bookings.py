@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from ridelens.plans.daily import ON_TIME_HOURS
 from ridelens.plans.rides import prepare
@@ -96,8 +96,13 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     The state per booking_id is one flag; within a micro-batch the earliest
     landed row of a new id is emitted, and later arrivals are dropped, however
-    late. The state store keeps the flags on disk across restarts.
+    late. The state store keeps the flags on disk across restarts. Rows pass
+    through pandas, which reads NaN as missing, so NaN in double columns is
+    flagged before and restored after.
     """
+    doubles = [f.name for f in stream.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
+    flags = {f"_nan_{c}": F.isnan(F.col(c)) for c in doubles}
+    flagged = stream.withColumns(flags)
 
     def first_arrival(key: tuple, batches, state: GroupState):
         if state.exists:
@@ -106,13 +111,15 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         state.update((True,))
         yield rows.sort_values("loaded_at", kind="stable").head(1)
 
-    return stream.groupBy("booking_id").applyInPandasWithState(
+    firsts = flagged.groupBy("booking_id").applyInPandasWithState(
         first_arrival,
-        outputStructType=stream.schema,
+        outputStructType=flagged.schema,
         stateStructType="seen boolean",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    restored = {c: F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)) for c in doubles}
+    return firsts.withColumns(restored).select(*stream.columns)
 
 
 def run_first_arrivals(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
