@@ -32,18 +32,16 @@ def parse_time_parts(text: Column | str) -> tuple[Column, Column, Column]:
     """Hour, minute and second of an ``H:M:S`` text; all NULL unless it is a valid time.
 
     Hours run 0-23 and minutes and seconds 0-59, so ``24:00:00``, ``25:61:00``,
-    ``12:00``, ``7 PM`` and the leap second ``23:59:60`` are NULL.
+    ``12:00``, ``7 PM`` and the leap second ``23:59:60`` are NULL. One anchored
+    pattern check validates the shape; the fields are then cut with plain
+    string functions, which are much cheaper than further pattern matches.
     """
     t = _col(text)
-    h = F.regexp_extract(t, TIME_PATTERN, 1).try_cast("int")
-    m = F.regexp_extract(t, TIME_PATTERN, 2).try_cast("int")
-    s = F.regexp_extract(t, TIME_PATTERN, 3).try_cast("int")
-    valid = (
-        t.rlike(TIME_PATTERN)
-        & h.between(0, 23)
-        & m.between(0, 59)
-        & s.between(0, 59)
-    )
+    shaped = t.rlike(TIME_PATTERN)
+    h = F.substring_index(t, ":", 1).try_cast("int")
+    m = F.substring_index(F.substring_index(t, ":", 2), ":", -1).try_cast("int")
+    s = F.substring_index(t, ":", -1).try_cast("int")
+    valid = shaped & (h <= 23) & (m <= 59) & (s <= 59)
     return (
         F.when(valid, h),
         F.when(valid, m),
@@ -57,14 +55,26 @@ def hour_of_day(text: Column | str) -> Column:
 
 
 def parse_date(text: Column | str) -> Column:
-    """Date of a ``Y-M-D`` text with unpadded month and day allowed; NULL unless a real date."""
+    """Date of a ``Y-M-D`` text with unpadded month and day allowed; NULL unless a real date.
+
+    The shape is checked with one anchored pattern; the fields are cut with
+    string functions and the day is checked against the month's last day,
+    so ``2024-02-30`` and ``2023-02-29`` are NULL.
+    """
     t = _col(text)
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-M-d"))
+    shaped = t.rlike(DATE_PATTERN)
+    y = F.substring_index(t, "-", 1).try_cast("int")
+    m = F.substring_index(F.substring_index(t, "-", 2), "-", -1).try_cast("int")
+    d = F.substring_index(t, "-", -1).try_cast("int")
+    first = F.make_date(y, F.when(shaped & m.between(1, 12), m), F.lit(1))
+    valid = d.between(1, 31) & (d <= F.dayofmonth(F.last_day(first)))
+    return F.when(valid, F.date_add(first, d - F.lit(1)))
 
 
 def day_name(date: Column | str) -> Column:
-    """Full English weekday name, e.g. ``Monday``."""
-    return F.date_format(_col(date), "EEEE")
+    """Full English weekday name, e.g. ``Monday``, looked up by weekday number (no formatter per row)."""
+    d = _col(date)
+    return F.when(d.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in WEEKDAYS]), day_order(d)))
 
 
 def day_order(date: Column | str) -> Column:

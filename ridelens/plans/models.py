@@ -19,6 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.functions import day_name
 from ridelens.operators.grouping import not_null
 
 # Share of rows held out for evaluation, in tenths.
@@ -263,7 +264,7 @@ def seasonal_forecast(daily: DataFrame, horizon: int = 28, weeks: int = 4) -> Da
         .select(
             "vehicle_type",
             "ride_date",
-            F.date_format("ride_date", "EEEE").alias("day_of_week"),
+            day_name("ride_date").alias("day_of_week"),
             (F.coalesce(F.col("_level"), F.lit(0.0)) * F.coalesce(F.col("_trend"), F.lit(1.0))).alias("forecast_rides"),
         )
         .orderBy("vehicle_type", "ride_date")
