@@ -73,8 +73,13 @@ def parse_date(text: Column | str) -> Column:
 
 def day_name(date: Column | str) -> Column:
     """Full English weekday name, e.g. ``Monday``, looked up by weekday number (no formatter per row)."""
-    d = _col(date)
-    return F.when(d.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in WEEKDAYS]), day_order(d)))
+    return weekday_name(day_order(date))
+
+
+def weekday_name(order: Column | str) -> Column:
+    """Weekday name of a weekday number, Monday = 1 to Sunday = 7; NULL otherwise."""
+    o = _col(order)
+    return F.when(o.between(1, 7), F.element_at(F.array(*[F.lit(n) for n in WEEKDAYS]), o))
 
 
 def day_order(date: Column | str) -> Column:

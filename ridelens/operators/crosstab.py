@@ -25,10 +25,13 @@ def densify(counts: DataFrame, row: str, col: str, name: str = "rides") -> DataF
     """Fill the grid of every row label times every column label, with 0 for missing pairs.
 
     Put the label with the smaller vocabulary in ``col``: its distinct values
-    travel to every task as one array.
+    travel to every task as one array. Both label sets are read from the
+    aggregated counts (labels with at least one row), so every branch of the
+    plan shares one aggregation and the source is scanned once.
     """
-    labels = counts.select(F.sort_array(F.collect_set(col))).scalar()
-    grid = counts.select(row).distinct().select(row, F.explode(labels).alias(col))
+    occurring = counts.where(F.col(name) > 0)
+    labels = occurring.select(F.sort_array(F.collect_set(col))).scalar()
+    grid = occurring.select(row).distinct().select(row, F.explode(labels).alias(col))
     return (
         grid.join(counts, on=[row, col], how="left")
         .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))

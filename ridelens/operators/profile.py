@@ -12,7 +12,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DateType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from ridelens.functions import is_missing, rounded_percent
 
@@ -22,14 +35,14 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _fields(df: DataFrame) -> list[StructField]:
-    return list(df.schema.fields)
+def _fields(df: DataFrame, weight: str | None = None) -> list[StructField]:
+    return [f for f in df.schema.fields if f.name != weight]
 
 
-def _names_table(df: DataFrame) -> DataFrame:
+def _names_table(df: DataFrame, weight: str | None = None) -> DataFrame:
     """One row per column, with its position, as a tiny local relation."""
     spark = df.sparkSession
-    rows = [(f.name, i) for i, f in enumerate(_fields(df))]
+    rows = [(f.name, i) for i, f in enumerate(_fields(df, weight))]
     return spark.createDataFrame(rows, "column_name string, _pos int")
 
 
@@ -38,11 +51,17 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 
-def null_counts(df: DataFrame) -> DataFrame:
-    """Missing values per column, in one pass; long form (column_name, total, null_count)."""
-    fields = _fields(df)
-    aggs = [F.count(F.lit(1)).alias("_total")] + [
-        F.count_if(is_missing(quoted(f.name), f.dataType)).alias(f"_m{i}") for i, f in enumerate(fields)
+def null_counts(df: DataFrame, weight: str | None = None) -> DataFrame:
+    """Missing values per column, in one pass; long form (column_name, total, null_count).
+
+    With ``weight``, each row counts as that many rows (for a table of
+    distinct rows with copy counts) and the weight column is not profiled.
+    """
+    fields = _fields(df, weight)
+    w = F.col(weight) if weight else F.lit(1)
+    aggs = [F.coalesce(F.sum(w), F.lit(0)).cast("long").alias("_total")] + [
+        F.coalesce(F.sum(F.when(is_missing(quoted(f.name), f.dataType), w)), F.lit(0)).cast("long").alias(f"_m{i}")
+        for i, f in enumerate(fields)
     ]
     wide = df.agg(*aggs)
     stack = [
@@ -54,7 +73,7 @@ def null_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def missing_profile(df: DataFrame) -> DataFrame:
+def missing_profile(df: DataFrame, weight: str | None = None) -> DataFrame:
     """Missing values per column and their share of all rows, highest share first.
 
     One aggregate pass computes every count. ``pct_missing`` is rounded half to
@@ -62,7 +81,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
     every column with zero counts.
     """
     return (
-        null_counts(df)
+        null_counts(df, weight)
         .withColumn("pct_missing", rounded_percent("null_count", "total"))
         .orderBy(F.col("pct_missing").desc_nulls_last(), F.col("column_name").asc())
     )
@@ -76,30 +95,84 @@ def value_as_text(f: StructField) -> Column:
     return c.cast("string")
 
 
-def column_values(df: DataFrame) -> DataFrame:
-    """Every non-missing cell as (column_name, value) text, one row per cell."""
-    fields = _fields(df)
-    if not fields:
-        return df.sparkSession.createDataFrame([], "column_name string, value string")
-    cells = F.array(
-        *[F.struct(F.lit(f.name).alias("column_name"), value_as_text(f).alias("value")) for f in fields]
-    )
-    return df.select(F.inline(cells)).where(F.col("value").isNotNull())
+# Slots a cell value is kept in, by type, so values are compared without formatting them as text.
+_SLOTS = {
+    "_s": "string",
+    "_l": "bigint",
+    "_d": "double",
+    "_t": "timestamp",
+    "_tn": "timestamp_ntz",
+    "_dt": "date",
+}
+
+
+def _slot_of(f: StructField) -> str:
+    t = f.dataType
+    if isinstance(t, StringType):
+        return "_s"
+    if isinstance(t, (BooleanType, ByteType, ShortType, IntegerType, LongType)):
+        return "_l"
+    if isinstance(t, (DoubleType, FloatType)):
+        return "_d"
+    if isinstance(t, TimestampType):
+        return "_t"
+    if isinstance(t, TimestampNTZType):
+        return "_tn"
+    if isinstance(t, DateType):
+        return "_dt"
+    return "_s"
+
+
+def _slot_value(f: StructField, slot: str) -> Column:
+    c = quoted(f.name)
+    if slot == "_d":
+        return F.when(F.isnan(c), F.lit(None)).when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
+    if slot == "_s" and not isinstance(f.dataType, StringType):
+        return value_as_text(f)
+    return c.cast(_SLOTS[slot])
+
 
+def column_values(df: DataFrame, weight: str | None = None) -> DataFrame:
+    """Every non-missing cell as (column_name, typed slots, ``_w``), one row per cell.
 
-def distinct_counts(df: DataFrame) -> DataFrame:
+    Each value sits in the slot of its type (text, integer, double, timestamp
+    or date) and the other slots are NULL, so grouping compares values by
+    value without formatting them. ``_w`` is the row's weight (1 without
+    ``weight``).
+    """
+    fields = _fields(df, weight)
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    if not fields:
+        slots = ", ".join(f"{k} {v}" for k, v in _SLOTS.items())
+        return df.sparkSession.createDataFrame([], f"column_name string, {slots}, _w bigint")
+    cells = []
+    for f in fields:
+        slot = _slot_of(f)
+        parts = [F.lit(f.name).alias("column_name")]
+        for name, typ in _SLOTS.items():
+            parts.append((_slot_value(f, slot) if name == slot else F.lit(None).cast(typ)).alias(name))
+        parts.append(w.alias("_w"))
+        cells.append(F.struct(*parts))
+    present = F.lit(False)
+    for k in _SLOTS:
+        present = present | F.col(k).isNotNull()
+    return df.select(F.inline(F.array(*cells))).where(present)
+
+
+def distinct_counts(df: DataFrame, weight: str | None = None) -> DataFrame:
     """Exact non-missing and distinct counts per column: (column_name, non_null, distinct_values).
 
-    Each cell becomes a (column, value) pair; a partial aggregate removes
-    repeats before the shuffle, so the shuffle carries distinct pairs only.
-    Columns without values still get a row with zero counts.
+    One scan: each cell becomes a (column, typed value) pair, and a partial
+    aggregate removes repeats before the shuffle, so the shuffle carries each
+    task's distinct pairs only. Columns without values still get a row with
+    zero counts. With ``weight``, non-missing counts are weighted.
     """
-    per_value = column_values(df).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
+    per_value = column_values(df, weight).groupBy("column_name", *_SLOTS).agg(F.sum("_w").alias("_c"))
     per_column = per_value.groupBy("column_name").agg(
         F.sum("_c").alias("non_null"), F.count(F.lit(1)).alias("distinct_values")
     )
     return (
-        F.broadcast(_names_table(df))
+        F.broadcast(_names_table(df, weight))
         .join(per_column, on="column_name", how="left")
         .select(
             "column_name",
@@ -123,14 +196,14 @@ def repeated_profile_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def repeated_profile(df: DataFrame) -> DataFrame:
+def repeated_profile(df: DataFrame, weight: str | None = None) -> DataFrame:
     """Distinct values per column and the share of non-missing values that repeat one.
 
     ``repeated_values`` = non-missing count - distinct count; the share is
     rounded half to even to two decimals and NULL for a column without values.
     Text compares exactly; doubles and timestamps compare by value.
     """
-    return repeated_profile_from_counts(distinct_counts(df))
+    return repeated_profile_from_counts(distinct_counts(df, weight))
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -174,7 +247,11 @@ def row_copies(df: DataFrame) -> DataFrame:
 
 def duplicate_summary(df: DataFrame) -> DataFrame:
     """Total rows and rows that repeat an earlier identical row (a set of n adds n - 1)."""
-    copies = row_copies(df)
+    return duplicates_from_copies(row_copies(df))
+
+
+def duplicates_from_copies(copies: DataFrame) -> DataFrame:
+    """Duplicate summary from distinct rows with their copy counts in ``_copies``."""
     return copies.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("total_rows"),
         F.coalesce(F.sum(F.col("_copies") - F.lit(1)), F.lit(0)).cast("long").alias("duplicated_rows"),

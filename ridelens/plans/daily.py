@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.functions.parsing import weekday_name
 from ridelens.operators.calendar import gap_free_daily, trailing_window
 from ridelens.operators.crosstab import crosstab, share_within
 from ridelens.plans.rides import RIDES_CTE_SQL
@@ -99,11 +100,9 @@ def monthly_kpis(rides: DataFrame) -> DataFrame:
 def weekday_status_share(rides: DataFrame) -> DataFrame:
     """Status mix of each weekday; each weekday sums to 100, Monday is day 1."""
     dense = crosstab(rides, "booking_status", "day_order")
-    names = rides.where(F.col("day_order").isNotNull()).select("day_order", "day_of_week").distinct()
-    shares = share_within(dense, "day_order")
     return (
-        shares.join(F.broadcast(names), on="day_order")
-        .select("day_order", "day_of_week", "booking_status", "pct")
+        share_within(dense, "day_order")
+        .select("day_order", weekday_name("day_order").alias("day_of_week"), "booking_status", "pct")
         .orderBy("day_order", "booking_status")
     )
 

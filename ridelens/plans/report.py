@@ -13,80 +13,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.functions import is_missing, rounded_percent
-from ridelens.operators.profile import quoted, value_as_text
+from ridelens.operators import profile
 from ridelens.plans import customers, hourly, vehicles
 from ridelens.plans.rides import prepare
 
 
-def _copies_profile(copies: DataFrame, fields) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Missing, repeated and duplicate reports from distinct rows weighted by ``_copies``."""
-    n = F.col("_copies")
-    missing_aggs = [F.coalesce(F.sum(n), F.lit(0)).alias("_total")] + [
-        F.coalesce(F.sum(F.when(is_missing(quoted(f.name), f.dataType), n)), F.lit(0)).alias(f"_m{i}")
-        for i, f in enumerate(fields)
-    ]
-    wide = copies.agg(*missing_aggs)
-    missing = wide.select(
-        F.col("_total").cast("long").alias("total"),
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(f.name).alias("column_name"), F.col(f"_m{i}").cast("long").alias("null_count"))
-                    for i, f in enumerate(fields)
-                ]
-            )
-        ),
-    ).select("column_name", "total", "null_count", rounded_percent("null_count", "total").alias("pct_missing"))
-
-    cells = copies.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(f.name).alias("column_name"), value_as_text(f).alias("value"), n.alias("_w"))
-                    for f in fields
-                ]
-            )
-        )
-    ).where(F.col("value").isNotNull())
-    per_value = cells.groupBy("column_name", "value").agg(F.sum("_w").alias("_c"))
-    per_column = per_value.groupBy("column_name").agg(
-        F.sum("_c").cast("long").alias("non_null"), F.count(F.lit(1)).cast("long").alias("distinct_values")
-    )
-    names = copies.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
-    counts = F.broadcast(names).join(per_column, on="column_name", how="left").select(
-        "column_name",
-        F.coalesce("non_null", F.lit(0)).alias("non_null"),
-        F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
-    )
-    repeated_n = F.col("non_null") - F.col("distinct_values")
-    repeated = counts.select(
-        "column_name",
-        "distinct_values",
-        repeated_n.alias("repeated_values"),
-        rounded_percent(repeated_n, "non_null").alias("pct_repeated"),
-    )
-    duplicates = copies.agg(
-        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("total_rows"),
-        F.coalesce(F.sum(n - F.lit(1)), F.lit(0)).cast("long").alias("duplicated_rows"),
-    )
-    return missing, repeated, duplicates
-
-
 def write_data_quality_report(raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the missing-values, repeated-values and duplicate-rows reports of ``raw``.
 
     The table is reduced once to its distinct rows with copy counts (a
     partial aggregate over all columns), written below ``out_dir``, and the
-    three reports are computed from that table.
+    three reports are computed from that smaller table, each row weighted by
+    its copies.
     """
     base = out_dir.rstrip("/")
-    fields = list(raw.schema.fields)
-    copies_path = f"{base}/_distinct_rows"
-    cols = [quoted(f.name) for f in fields]
-    raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).write.mode("overwrite").parquet(copies_path)
+    copies_path = f"{base}/distinct_rows"
+    profile.row_copies(raw).write.mode("overwrite").parquet(copies_path)
     copies = raw.sparkSession.read.parquet(copies_path)
-    missing, repeated, duplicates = _copies_profile(copies, fields)
+    missing = profile.missing_profile(copies, weight="_copies")
+    repeated = profile.repeated_profile(copies, weight="_copies")
+    duplicates = profile.duplicates_from_copies(copies)
     paths = {
         "missing_profile": f"{base}/missing_profile",
         "repeated_profile": f"{base}/repeated_profile",
