@@ -54,21 +54,28 @@ def hour_of_day(text: Column | str) -> Column:
     return parse_time_parts(text)[0]
 
 
+def days_in_month(year: Column, month: Column) -> Column:
+    """Days in a month (1-12) of a year, by integer arithmetic."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .otherwise(F.lit(31) - ((month - F.lit(1)) % 7) % 2)
+    )
+
+
 def parse_date(text: Column | str) -> Column:
     """Date of a ``Y-M-D`` text with unpadded month and day allowed; NULL unless a real date.
 
     The shape is checked with one anchored pattern; the fields are cut with
-    string functions and the day is checked against the month's last day,
-    so ``2024-02-30`` and ``2023-02-29`` are NULL.
+    string functions and the day is checked against the month's length, so
+    ``2024-02-30`` and ``2023-02-29`` are NULL.
     """
     t = _col(text)
-    shaped = t.rlike(DATE_PATTERN)
     y = F.substring_index(t, "-", 1).try_cast("int")
     m = F.substring_index(F.substring_index(t, "-", 2), "-", -1).try_cast("int")
     d = F.substring_index(t, "-", -1).try_cast("int")
-    first = F.make_date(y, F.when(shaped & m.between(1, 12), m), F.lit(1))
-    valid = d.between(1, 31) & (d <= F.dayofmonth(F.last_day(first)))
-    return F.when(valid, F.date_add(first, d - F.lit(1)))
+    valid = t.rlike(DATE_PATTERN) & m.between(1, 12) & d.between(1, 31) & (d <= days_in_month(y, m))
+    return F.when(valid, F.make_date(y, m, d))
 
 
 def day_name(date: Column | str) -> Column:

@@ -7,6 +7,8 @@ analyses grouped by hour and still count everywhere else.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+
+from ridelens.functions.parsing import weekday_name
 from ridelens.operators.crosstab import densify, share_within, sparse_counts
 from ridelens.operators.distribution import box_stats
 from ridelens.operators.grouping import (
@@ -61,10 +63,13 @@ def top_drops_by_hour(rides: DataFrame, k: int = 10) -> DataFrame:
 
 
 def rides_by_weekday_hour(rides: DataFrame) -> DataFrame:
-    """Demand per weekday and hour, Monday first, observed pairs only."""
+    """Demand per weekday and hour, Monday first, observed pairs only.
+
+    Rows group by weekday number; the name is attached to the aggregated rows.
+    """
     return (
-        group_size(rides, ["day_order", "day_of_week", "hour"])
-        .select("day_order", "day_of_week", "hour", "rides")
+        group_size(rides, ["day_order", "hour"])
+        .select("day_order", weekday_name("day_order").alias("day_of_week"), "hour", "rides")
         .orderBy("day_order", "hour")
     )
 

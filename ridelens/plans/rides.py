@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions import (
-    day_name,
     day_order,
     flag_not_equal,
     nan_to_null,
@@ -19,6 +18,7 @@ from ridelens.functions import (
     parse_time_parts,
     to_number,
 )
+from ridelens.functions.parsing import weekday_name
 
 # Status that marks a served booking; every other status (and NULL) is "not completed".
 COMPLETED = "Completed"
@@ -90,6 +90,12 @@ def prepare(raw: DataFrame) -> DataFrame:
     * ``ride_distance``: trimmed ``ride_distance_text`` if it is a decimal number.
     * ``avg_ctat``, ``booking_value``: NaN becomes NULL.
     * ``incomplete_flag``: ``incomplete_rides`` with NULL and NaN read as 0.
+
+    Every column is a plain projection, so Catalyst keeps only the columns an
+    analysis reads and the scan prunes the rest. Filters on parsed columns
+    are pushed below the projection by repeating the parse expression, which
+    costs CPU per row; jobs that run many analyses write the prepared table
+    once (:func:`write_prepared_rides`) and read parsed columns from there.
     """
     cols = set(raw.columns)
     derived = {}
@@ -112,7 +118,7 @@ def prepare(raw: DataFrame) -> DataFrame:
     rides = raw.withColumns(derived)
     if "ride_date" in derived:
         rides = rides.withColumns(
-            {"day_of_week": day_name("ride_date"), "day_order": day_order("ride_date")}
+            {"day_order": day_order("ride_date"), "day_of_week": weekday_name(day_order("ride_date"))}
         )
         if "hour" in derived:
             rides = rides.withColumn(
