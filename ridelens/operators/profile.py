@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 )
 
 from ridelens.functions import is_missing, rounded_percent
+from ridelens.operators.approx import approx_distinct
 
 
 def quoted(name: str) -> Column:
@@ -206,14 +207,13 @@ def repeated_profile(df: DataFrame, weight: str | None = None) -> DataFrame:
     return repeated_profile_from_counts(distinct_counts(df, weight))
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Like :func:`distinct_counts` with HyperLogLog++ estimates, in one pass without a shuffle of values."""
+def approx_distinct_counts(df: DataFrame) -> DataFrame:
+    """Like :func:`distinct_counts` with HLL sketch estimates, in one pass without a shuffle of values."""
     fields = _fields(df)
     aggs = []
     for i, f in enumerate(fields):
-        v = value_as_text(f)
-        aggs.append(F.count(v).alias(f"_n{i}"))
-        aggs.append(F.approx_count_distinct(v, rsd).alias(f"_d{i}"))
+        aggs.append(F.count(_slot_value(f, _slot_of(f))).alias(f"_n{i}"))
+        aggs.append(approx_distinct(quoted(f.name), f.dataType).alias(f"_d{i}"))
     wide = df.agg(*aggs)
     stack = [
         F.struct(
@@ -226,9 +226,9 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return wide.select(F.inline(F.array(*stack)))
 
 
-def approx_repeated_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_repeated_profile(df: DataFrame) -> DataFrame:
     """Repeated-values profile with estimated distinct counts, for very wide or large tables."""
-    counts = approx_distinct_counts(df, rsd).withColumn(
+    counts = approx_distinct_counts(df).withColumn(
         "distinct_values", F.least(F.col("distinct_values"), F.col("non_null"))
     )
     return repeated_profile_from_counts(counts)
