@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.operators.distribution import quantiles
 from ridelens.operators.grouping import not_null
 from ridelens.plans.rides import RIDES_CTE_SQL
 
@@ -61,23 +60,21 @@ def customer_ride_dates(rides: DataFrame) -> DataFrame:
 def customer_ride_gaps(rides: DataFrame) -> DataFrame:
     """Days between a customer's consecutive distinct booking dates: count, mean, median, max.
 
-    The window runs over distinct dates per customer, bounded by the calendar
-    span, not by the customer's number of bookings.
+    The window runs over distinct dates per customer, and the median over a
+    customer's gaps, so both are bounded by the calendar span, not by the
+    customer's number of bookings.
     """
     dates = customer_ride_dates(rides)
     w = Window.partitionBy("customer_id").orderBy("ride_date")
     gaps = dates.withColumn("gap", F.datediff(F.col("ride_date"), F.lag("ride_date").over(w))).where(
         F.col("gap").isNotNull()
     )
-    stats = gaps.groupBy("customer_id").agg(
+    return gaps.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("gaps"),
         F.avg("gap").alias("mean_gap_days"),
+        F.percentile(F.col("gap").cast("double"), 0.5).alias("median_gap_days"),
         F.max("gap").cast("int").alias("max_gap_days"),
     )
-    median = quantiles(gaps, "customer_id", "gap", {"median_gap_days": 0.5}).drop("n")
-    return stats.join(median, on="customer_id", how="inner").select(
-        "customer_id", "gaps", "mean_gap_days", F.col("median_gap_days").cast("double"), "max_gap_days"
-    )
 
 
 def customer_cohort_retention(rides: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions import day_name
 from ridelens.operators.grouping import not_null
+from ridelens.session import ensure_checkpoint_dir
 
 # Share of rows held out for evaluation, in tenths.
 HELD_OUT_TENTHS = 2
@@ -220,26 +221,36 @@ def booking_value_model(rides: DataFrame) -> tuple[DataFrame, float, float]:
 # Daily demand forecast
 
 
-def daily_vehicle_counts(rides: DataFrame) -> DataFrame:
-    """Bookings per vehicle type and day on a gap-free calendar shared by all types (0 where none)."""
-    dated = rides.where(not_null("vehicle_type", "ride_date"))
-    counts = dated.groupBy("vehicle_type", "ride_date").agg(F.count(F.lit(1)).alias("rides"))
-    lo = dated.agg(F.min("ride_date")).scalar()
-    hi = dated.agg(F.max("ride_date")).scalar()
-    grid = counts.select("vehicle_type").distinct().select("vehicle_type", F.explode(F.sequence(lo, hi)).alias("ride_date"))
-    return grid.join(counts, on=["vehicle_type", "ride_date"], how="left").select(
+def daily_vehicle_counts(rides: DataFrame) -> tuple[DataFrame, Column]:
+    """Bookings per vehicle type and day on a gap-free calendar shared by all types (0 where none).
+
+    Returns the series and its last date (a scalar subquery). The calendar
+    bounds come from the aggregated counts, so the bookings are scanned once.
+    """
+    counts = (
+        rides.where(not_null("vehicle_type", "ride_date"))
+        .groupBy("vehicle_type", "ride_date")
+        .agg(F.count(F.lit(1)).alias("rides"))
+    )
+    occurring = counts.where(F.col("rides") > 0)
+    lo = occurring.agg(F.min("ride_date")).scalar()
+    hi = occurring.agg(F.max("ride_date")).scalar()
+    grid = occurring.select("vehicle_type").distinct().select(
+        "vehicle_type", F.explode(F.sequence(lo, hi)).alias("ride_date")
+    )
+    daily = grid.join(counts, on=["vehicle_type", "ride_date"], how="left").select(
         "vehicle_type", "ride_date", F.coalesce("rides", F.lit(0)).cast("long").alias("rides")
     )
+    return daily, hi
 
 
-def seasonal_forecast(daily: DataFrame, horizon: int = 28, weeks: int = 4) -> DataFrame:
-    """Forecast each type's bookings for the ``horizon`` days after the data ends.
+def seasonal_forecast(daily: DataFrame, end: Column, horizon: int = 28, weeks: int = 4) -> DataFrame:
+    """Forecast each type's bookings for the ``horizon`` days after ``end``, the last date of the series.
 
     Each future day gets the mean of the same weekday over the last ``weeks``
     weeks, scaled by the ratio of the last ``weeks`` weeks to the ``weeks``
     weeks before them (the recent trend, capped to [0.5, 2]).
     """
-    end = daily.agg(F.max("ride_date")).scalar()
     days_back = F.datediff(end, F.col("ride_date"))
     recent = daily.where(days_back < 7 * weeks)
     earlier = daily.where((days_back >= 7 * weeks) & (days_back < 14 * weeks))
@@ -253,11 +264,9 @@ def seasonal_forecast(daily: DataFrame, horizon: int = 28, weeks: int = 4) -> Da
             .alias("_trend"),
         )
     )
-    future = (
-        daily.select("vehicle_type").distinct()
-        .select("vehicle_type", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon))).alias("ride_date"))
-        .withColumn("_wd", F.weekday("ride_date"))
-    )
+    future = level.select("vehicle_type").distinct().select(
+        "vehicle_type", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon))).alias("ride_date")
+    ).withColumn("_wd", F.weekday("ride_date"))
     return (
         future.join(level, on=["vehicle_type", "_wd"], how="left")
         .join(trend, on="vehicle_type", how="left")
@@ -272,5 +281,14 @@ def seasonal_forecast(daily: DataFrame, horizon: int = 28, weeks: int = 4) -> Da
 
 
 def daily_demand_forecast(rides: DataFrame, horizon: int = 28) -> DataFrame:
-    """Daily bookings per vehicle type forecast for the ``horizon`` days after the data ends."""
-    return seasonal_forecast(daily_vehicle_counts(rides), horizon)
+    """Daily bookings per vehicle type forecast for the ``horizon`` days after the data ends.
+
+    The daily series (vehicle types times days) is checkpointed to the shared
+    folder once, so the forecast steps read that small table instead of
+    recomputing it from the bookings.
+    """
+    ensure_checkpoint_dir(rides.sparkSession)
+    daily, _ = daily_vehicle_counts(rides)
+    daily = daily.checkpoint()
+    end = daily.agg(F.max("ride_date")).scalar()
+    return seasonal_forecast(daily, end, horizon)
