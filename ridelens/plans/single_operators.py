@@ -17,7 +17,7 @@ from ridelens.operators import crosstab as ct
 from ridelens.operators import distribution as dist
 from ridelens.operators import grouping as grp
 from ridelens.operators import profile as prof
-from ridelens.plans.rides import COMPLETED, RIDES_CTE_SQL, box_sql, prepare
+from ridelens.plans.rides import BOOKING_COLUMNS, COMPLETED, RIDES_CTE_SQL, box_sql, prepare
 
 
 def project_columns(raw: DataFrame) -> DataFrame:
@@ -291,3 +291,58 @@ SELECT booking_status, count(*) AS rides,
        round_even(CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM ride_bookings) * 100 * 100, 0) / 100 AS pct
 FROM ride_bookings WHERE booking_status IS NOT NULL GROUP BY ALL
 """
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS total, "
+    f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if d else ''}) AS null_count FROM ride_bookings"
+    for c, d in BOOKING_COLUMNS
+)
+
+NON_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE NOT ({c} IS NULL{' OR isnan(' + c + ')' if d else ''})) "
+    f"AS non_null FROM ride_bookings"
+    for c, d in BOOKING_COLUMNS
+)
+
+DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(DISTINCT {c}) AS distinct_values "
+    f"FROM (SELECT {'CASE WHEN isnan(' + c + ') THEN NULL ELSE ' + c + ' END' if d else c} AS {c} FROM ride_bookings)"
+    for c, d in BOOKING_COLUMNS
+)
+
+DUPLICATE_ROW_COUNT_SQL = """
+SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ride_bookings)) AS duplicated_rows FROM ride_bookings
+"""
+
+CROSSTAB_COLUMN_PCT_SQL = "WITH" + RIDES_CTE_SQL + """,
+_t AS (SELECT booking_status, hour FROM rides WHERE booking_status IS NOT NULL AND hour IS NOT NULL),
+_c AS (SELECT booking_status, hour, count(*) AS n FROM _t GROUP BY ALL),
+_d AS (SELECT s.booking_status, h.hour, CAST(COALESCE(_c.n, 0) AS BIGINT) AS rides
+       FROM (SELECT DISTINCT booking_status FROM _t) s CROSS JOIN (SELECT DISTINCT hour FROM _t) h
+       LEFT JOIN _c ON _c.booking_status = s.booking_status AND _c.hour = h.hour)
+SELECT booking_status, hour, rides, 100.0::DOUBLE * rides / sum(rides) OVER (PARTITION BY booking_status) AS pct FROM _d
+"""
+
+BOX_OUTLIERS_SQL = "WITH" + RIDES_CTE_SQL + """,
+_g AS (SELECT booking_id, vehicle_type, ride_distance FROM rides WHERE vehicle_type IS NOT NULL AND ride_distance IS NOT NULL),
+_f AS (SELECT vehicle_type, quantile_cont(ride_distance, 0.25) AS q1, quantile_cont(ride_distance, 0.75) AS q3
+       FROM _g GROUP BY vehicle_type)
+SELECT booking_id, _g.vehicle_type, ride_distance, q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence
+FROM _g JOIN _f ON _g.vehicle_type = _f.vehicle_type
+WHERE ride_distance < q1 - 1.5 * (q3 - q1) OR ride_distance > q3 + 1.5 * (q3 - q1)
+"""
+
+SORT_BY_MEASURE_SQL = """
+SELECT pickup_location, count(*) AS rides,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, pickup_location) AS INTEGER) AS position
+FROM ride_bookings WHERE pickup_location IS NOT NULL GROUP BY pickup_location
+"""
+
+SORT_BY_KEY_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT hour, count(*) AS rides, CAST(row_number() OVER (ORDER BY hour) AS INTEGER) AS position
+FROM rides WHERE hour IS NOT NULL GROUP BY hour
+"""
+
+ORDERED_CATEGORY_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT DISTINCT day_of_week, day_order AS position FROM rides WHERE day_of_week IS NOT NULL
+"""
