@@ -4,7 +4,6 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import functions as F
 
 from helpers import rows
 from ridelens.plans import hourly
