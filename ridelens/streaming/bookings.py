@@ -74,21 +74,41 @@ def daily_on_time_counts(stream: DataFrame) -> DataFrame:
     deadline = F.col("booking_ts") + F.make_dt_interval(F.lit(0), F.lit(ON_TIME_HOURS))
     on_time = F.col("loaded_at") <= deadline
     return rides.groupBy("ride_date").agg(
-        F.count_if(on_time).alias("rides"), F.count_if(~on_time).alias("late_rows")
+        F.count_if(on_time).alias("rides"),
+        F.count_if(~on_time).alias("late_rows"),
+        F.max("loaded_at").alias("last_loaded_at"),
     )
 
 
-DAILY_SCHEMA = "ride_date date, rides bigint, late_rows bigint"
+DAILY_SCHEMA = "ride_date date, rides bigint, late_rows bigint, last_loaded_at timestamp_ntz"
 
 
 def run_daily_on_time_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
     start_update_query(daily_on_time_counts(stream), table_dir, checkpoint_dir).awaitTermination()
 
 
+def _daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    epochs = read_epochs(spark, table_dir, DAILY_SCHEMA)
+    return latest_per_key(epochs, ["ride_date"], ["rides", "late_rows", "last_loaded_at"])
+
+
 def stream_daily_rides_late_cutoff(spark: SparkSession, table_dir: str) -> DataFrame:
     """Bookings per date that landed within two days, and the late ones, from the result table."""
-    epochs = read_epochs(spark, table_dir, DAILY_SCHEMA)
-    return latest_per_key(epochs, ["ride_date"], ["rides", "late_rows"]).orderBy("ride_date")
+    return _daily_counts(spark, table_dir).select("ride_date", "rides", "late_rows").orderBy("ride_date")
+
+
+def closed_daily_rides(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The dates whose allowed lateness has passed, with their final on-time counts.
+
+    Rows land in ``loaded_at`` order, so the latest landing time seen is the
+    stream's clock. A date closes when that clock passes the end of the date
+    plus the allowed lateness: no later row can still count as on time, so
+    ``rides`` is final; rows landing afterwards only add to ``late_rows``.
+    """
+    counts = _daily_counts(spark, table_dir)
+    clock = counts.agg(F.max("last_loaded_at")).scalar()
+    closes = F.col("ride_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(1), F.lit(ON_TIME_HOURS))
+    return counts.where(closes < clock).select("ride_date", "rides", "late_rows").orderBy("ride_date")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -72,6 +72,8 @@ def test_late_cutoff_counts(spark):
     streams.run_daily_on_time_counts(_stream(spark, landing), table, checkpoint)
     got = rows(streams.stream_daily_rides_late_cutoff(spark, table))
     assert got == [(dt.date(2023, 12, 28), 0, 1), (dt.date(2024, 1, 1), 4, 1)]
+    # The last row landed on 2024-01-06: both dates closed two days after their end.
+    assert rows(streams.closed_daily_rides(spark, table)) == got
 
 
 # Made-up export files: a header with a byte-order mark, a quoted comma, a blank line,
