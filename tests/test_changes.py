@@ -85,3 +85,14 @@ def test_orphans_listed(spark, sf001):
     orphans = changes.orphan_changes(booking_changes(spark, sf001), ride_bookings(spark, sf001))
     audit = jobs.booking_change_audit(spark, sf001).agg(F.sum("orphan_changes")).first()[0]
     assert orphans.count() == audit
+
+
+def test_written_current_table_is_stable_on_rerun(spark):
+    import os
+    import uuid
+
+    base = os.path.join(spark.conf.get("spark.checkpoint.dir"), "current-tests", uuid.uuid4().hex)
+    for _ in range(2):
+        changes.write_current_bookings(_bookings(spark), _changes(spark), f"{base}/current", f"{base}/orphans")
+    assert rows(spark.read.parquet(f"{base}/current")) == rows(changes.current_bookings(_bookings(spark), _changes(spark)))
+    assert [r.change_id for r in spark.read.parquet(f"{base}/orphans").collect()] == [7]
