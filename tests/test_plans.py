@@ -50,3 +50,32 @@ def test_top_list_is_broadcast(spark, sf001):
 def test_partial_aggregation_before_shuffle(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert "partial_" in plan
+
+
+# Jobs that train models or write reports run Spark jobs when called; the rest build plans lazily.
+EAGER = {
+    "customer_segments",
+    "cancellation_risk_model",
+    "booking_value_model",
+    "daily_demand_forecast",
+    "data_quality_report",
+    "ride_analytics_report",
+}
+
+
+def _lazy_jobs():
+    import inspect
+
+    return sorted(
+        name
+        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in EAGER
+    )
+
+
+@pytest.mark.parametrize("name", _lazy_jobs())
+def test_no_cross_join_or_python(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    plan = df._jdf.queryExecution().optimizedPlan().toString() + _plan(df)
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "Join Cross"):
+        assert node not in plan, node
