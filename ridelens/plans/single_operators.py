@@ -63,10 +63,12 @@ def keep_top_values(raw: DataFrame, k: int = 10) -> DataFrame:
 
 
 def row_count(raw: DataFrame) -> DataFrame:
+    """Number of booking rows."""
     return prof.row_count(raw)
 
 
 def null_counts(raw: DataFrame) -> DataFrame:
+    """Missing values (NULL, and NaN in doubles) per column of the booking table."""
     return prof.null_counts(raw)
 
 
@@ -78,10 +80,12 @@ def non_null_counts(raw: DataFrame) -> DataFrame:
 
 
 def distinct_counts(raw: DataFrame) -> DataFrame:
+    """Exact non-missing and distinct counts per column of the booking table."""
     return prof.distinct_counts(raw)
 
 
 def duplicate_row_count(raw: DataFrame) -> DataFrame:
+    """Booking rows beyond the first copy of each identical row."""
     return prof.duplicate_row_count(raw)
 
 
@@ -179,18 +183,22 @@ def parse_time(raw: DataFrame) -> DataFrame:
 
 
 def hour_of_day(raw: DataFrame) -> DataFrame:
+    """Hour of every booking's time text, NULL when the text is not a valid time."""
     return prepare(raw).select("booking_id", "time_text", "hour")
 
 
 def parse_date(raw: DataFrame) -> DataFrame:
+    """Calendar date of every booking's date text, NULL unless a real date."""
     return prepare(raw).select("booking_id", "date_text", "ride_date")
 
 
 def day_name(raw: DataFrame) -> DataFrame:
+    """Weekday name of every booking date."""
     return prepare(raw).select("booking_id", "ride_date", "day_of_week")
 
 
 def to_numeric(raw: DataFrame) -> DataFrame:
+    """Ride distance of every booking's distance text, NULL unless a decimal number."""
     return prepare(raw).select("booking_id", "ride_distance_text", "ride_distance")
 
 
