@@ -3,11 +3,14 @@
 All three start from the same compact table: one row per group and distinct
 value with its number of occurrences. Spark builds it with a partial
 aggregate before the shuffle, so repeated values (prices, minutes and
-kilometres with one or two decimals) collapse on the map side, and a group
-holding a third of all rows arrives as its distinct values only. Ranks come
-from a running sum over the sorted distinct values of each group; the window
-operator sorts and spills to disk, unlike an in-memory percentile buffer.
-Fences, whiskers and outliers follow from the same table, so the raw rows are
+kilometres with one or two decimals) collapse on the map side.
+
+Ranks are exact and never need a whole group in one task: each group's value
+range is cut into slices, the slice totals give each slice's offset (a window
+over at most ``SLICES`` rows per group), and values are ranked within their
+slice. A group holding a third of all rows is therefore spread over many
+tasks. Fences, whiskers, outliers and densities then follow from small
+per-group tables joined back to the distinct values, so the raw rows are
 scanned once.
 
 Quantiles interpolate linearly between sorted values at position p*(n-1).
@@ -27,51 +30,63 @@ _CNT = "_cnt"
 _UPTO = "_upto"
 _N = "_n"
 
+# Value-range slices per group when ranking; a hot group is ranked by this many tasks.
+SLICES = 64
+
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _frames(keys: list[str], value: str) -> tuple[Window, Window]:
-    spec = Window.partitionBy(*keys).orderBy(F.col(value).asc())
-    running = spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return running, whole
-
-
 def weighted_values(df: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-NULL value, with its count in ``_cnt``."""
     k = _keys(keys)
     return df.where(not_null(*k, value)).groupBy(*k, value).agg(F.count(F.lit(1)).alias(_CNT))
 
 
+def ranked_values(wv: DataFrame, keys: list[str], value: str, slices: int = SLICES) -> DataFrame:
+    """Add ``_upto`` (values up to and including this one in its group) and ``_n`` (group size).
+
+    The group's range [min, max] is cut into ``slices`` equal slices; slice
+    totals are summed in slice order into offsets, and each value's running
+    count inside its slice is added to its slice's offset.
+    """
+    x = F.col(value)
+    bounds = wv.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.sum(_CNT).alias(_N))
+    width = F.col("_hi") - F.col("_lo")
+    position = F.floor((x - F.col("_lo")) / width * F.lit(float(slices)))
+    sliced = wv.join(bounds, on=keys).withColumn(
+        "_slice", F.when(width > 0, F.least(position, F.lit(slices - 1))).otherwise(F.lit(0)).cast("int")
+    )
+    totals = sliced.groupBy(*keys, "_slice").agg(F.sum(_CNT).alias("_in_slice"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_slice", F.coalesce(F.sum("_in_slice").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys, "_slice").orderBy(x).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sliced.join(offsets, on=[*keys, "_slice"]).withColumn(_UPTO, F.col("_offset") + F.sum(_CNT).over(within))
+
+
 def _value_at_rank(rank: Column, value: str) -> Column:
     """The value whose block of sorted positions holds ``rank`` (0-based)."""
     return F.when((F.col(_UPTO) - F.col(_CNT) <= rank) & (rank < F.col(_UPTO)), F.col(value))
 
 
-def _with_quantiles(wv: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
-    """Add the group size ``_n`` and each quantile of ``probs`` to every value row."""
-    running, whole = _frames(keys, value)
-    ranked = wv.withColumns(
-        {_UPTO: F.sum(_CNT).over(running), _N: F.sum(_CNT).over(whole)}
-    )
-    picks = {}
+def _quantile_table(wv: DataFrame, keys: list[str], value: str, probs: dict[str, float], with_mean: bool) -> DataFrame:
+    """One row per group: ``n``, optionally ``mean``, and each quantile of ``probs``."""
+    ranked = ranked_values(wv, keys, value)
+    aggs = [F.first(_N).alias("n")]
+    if with_mean:
+        aggs.append((F.sum(F.col(value) * F.col(_CNT)) / F.sum(_CNT)).alias("mean"))
     for name, p in probs.items():
         pos = (F.col(_N) - F.lit(1)).cast("double") * F.lit(float(p))
-        lo = F.floor(pos)
-        hi = F.ceil(pos)
-        picks[f"_{name}_lo"] = F.max(_value_at_rank(lo, value)).over(whole)
-        picks[f"_{name}_hi"] = F.max(_value_at_rank(hi, value)).over(whole)
-        picks[f"_{name}_frac"] = pos - lo
-    ranked = ranked.withColumns(picks)
-    return ranked.withColumns(
-        {
-            name: F.col(f"_{name}_lo")
-            + F.col(f"_{name}_frac") * (F.col(f"_{name}_hi") - F.col(f"_{name}_lo"))
-            for name in probs
-        }
-    )
+        aggs.append(F.max(_value_at_rank(F.floor(pos), value)).alias(f"_{name}_lo"))
+        aggs.append(F.max(_value_at_rank(F.ceil(pos), value)).alias(f"_{name}_hi"))
+        aggs.append(F.first(pos - F.floor(pos)).alias(f"_{name}_frac"))
+    table = ranked.groupBy(*keys).agg(*aggs)
+    out = [*keys, F.col("n").cast("long").alias("n")] + (["mean"] if with_mean else [])
+    out += [
+        (F.col(f"_{n}_lo") + F.col(f"_{n}_frac") * (F.col(f"_{n}_hi") - F.col(f"_{n}_lo"))).alias(n) for n in probs
+    ]
+    return table.select(*out)
 
 
 def quantiles(
@@ -87,12 +102,7 @@ def quantiles(
     column per entry of ``probs``. Groups without values have no row.
     """
     k = _keys(keys)
-    ranked = _with_quantiles(weighted_values(df, k, value), k, value, probs)
-    aggs = [F.sum(_CNT).alias("n")]
-    if with_mean:
-        aggs.append((F.sum(F.col(value) * F.col(_CNT)) / F.sum(_CNT)).alias("mean"))
-    aggs += [F.first(name).alias(name) for name in probs]
-    return ranked.groupBy(*k).agg(*aggs)
+    return _quantile_table(weighted_values(df, k, value), k, value, probs, with_mean)
 
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -102,26 +112,33 @@ BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "outlie
 
 def box_from_weighted(wv: DataFrame, keys: list[str], value: str, fences: bool = False) -> DataFrame:
     """Box-plot statistics from a (keys, value, ``_cnt``) table; see :func:`box_stats`."""
-    ranked = _with_quantiles(wv, keys, value, QUARTILES)
+    quarts = _quantile_table(wv, keys, value, QUARTILES, with_mean=False)
     iqr = F.col("q3") - F.col("q1")
-    ranked = ranked.withColumns(
-        {
-            "low_fence": F.col("q1") - F.lit(1.5) * iqr,
-            "high_fence": F.col("q3") + F.lit(1.5) * iqr,
-        }
+    quarts = quarts.withColumns(
+        {"low_fence": F.col("q1") - F.lit(1.5) * iqr, "high_fence": F.col("q3") + F.lit(1.5) * iqr}
     )
     v = F.col(value)
     outside = (v < F.col("low_fence")) | (v > F.col("high_fence"))
-    out = ranked.groupBy(*keys).agg(
-        F.sum(_CNT).alias("n"),
-        F.first("q1").alias("q1"),
-        F.first("median").alias("median"),
-        F.first("q3").alias("q3"),
-        F.least(F.first("q1"), F.min(F.when(v >= F.col("low_fence"), v))).alias("whisker_low"),
-        F.greatest(F.first("q3"), F.max(F.when(v <= F.col("high_fence"), v))).alias("whisker_high"),
-        F.coalesce(F.sum(F.when(outside, F.col(_CNT))), F.lit(0)).cast("long").alias("outliers"),
-        F.first("low_fence").alias("low_fence"),
-        F.first("high_fence").alias("high_fence"),
+    ends = (
+        wv.join(quarts.select(*keys, "low_fence", "high_fence"), on=keys)
+        .groupBy(*keys)
+        .agg(
+            F.min(F.when(v >= F.col("low_fence"), v)).alias("_in_low"),
+            F.max(F.when(v <= F.col("high_fence"), v)).alias("_in_high"),
+            F.coalesce(F.sum(F.when(outside, F.col(_CNT))), F.lit(0)).cast("long").alias("outliers"),
+        )
+    )
+    out = quarts.join(ends, on=keys).select(
+        *keys,
+        "n",
+        "q1",
+        "median",
+        "q3",
+        F.least(F.col("q1"), F.col("_in_low")).alias("whisker_low"),
+        F.greatest(F.col("q3"), F.col("_in_high")).alias("whisker_high"),
+        "outliers",
+        "low_fence",
+        "high_fence",
     )
     cols = keys + BOX_COLUMNS + (["low_fence", "high_fence"] if fences else [])
     return out.select(*cols)
@@ -176,46 +193,44 @@ def group_density(
     """
     k = _keys(keys)
     wv = weighted_values(df, k, value)
-    whole = Window.partitionBy(*k)
     x = F.col(value)
     c = F.col(_CNT)
-    stats = wv.withColumns(
-        {
-            _N: F.sum(c).over(whole),
-            "_mean": F.sum(x * c).over(whole) / F.sum(c).over(whole),
-            "_min": F.min(x).over(whole),
-            "_max": F.max(x).over(whole),
-        }
+    first = wv.groupBy(*k).agg(
+        F.sum(c).alias(_N),
+        (F.sum(x * c) / F.sum(c)).alias("_mean"),
+        F.min(x).alias("_min"),
+        F.max(x).alias("_max"),
+    )
+    spread = (
+        wv.join(first.select(*k, "_mean"), on=k)
+        .groupBy(*k)
+        .agg(F.sum(c * (x - F.col("_mean")) * (x - F.col("_mean"))).alias("_ss"))
     )
-    stats = stats.withColumn(
-        "_sd",
-        F.sqrt(
-            F.try_divide(
-                F.sum(c * (x - F.col("_mean")) * (x - F.col("_mean"))).over(whole),
-                (F.col(_N) - F.lit(1)).cast("double"),
-            )
-        ),
+    stats = first.join(spread, on=k).withColumn(
+        "_sd", F.sqrt(F.try_divide(F.col("_ss"), (F.col(_N) - F.lit(1)).cast("double")))
     )
     stats = stats.withColumn("_h", F.col("_sd") * F.pow(F.col(_N).cast("double"), F.lit(-0.2)))
     has_curve = (F.col(_N) >= 2) & (F.col("_sd") > 0)
 
-    curve_rows = stats.where(has_curve)
-    grid = curve_rows.withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     h = F.col("_h")
+    grid = stats.where(has_curve).select(
+        *k, "_min", "_max", "_h", _N, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index")
+    )
     point = F.col("_min") - F.lit(2.0) * h + F.col("grid_index") * (
         F.col("_max") - F.col("_min") + F.lit(4.0) * h
     ) / F.lit(float(points - 1))
     grid = grid.withColumn("_p", point)
     z = (F.col("_p") - x) / h
     norm = F.col(_N) * h * F.lit(math.sqrt(2.0 * math.pi))
-    curves = grid.groupBy(*k, "grid_index").agg(
-        F.first("_p").alias(value),
-        (F.sum(c * F.exp(-(z * z) / F.lit(2.0))) / F.first(norm)).alias("density"),
+    curves = (
+        grid.join(wv, on=k)
+        .groupBy(*k, "grid_index")
+        .agg(
+            F.first("_p").alias(value),
+            (F.sum(c * F.exp(-(z * z) / F.lit(2.0))) / F.first(norm)).alias("density"),
+        )
     )
-    flat = (
-        stats.where(~has_curve)
-        .groupBy(*k)
-        .agg(F.min(x).alias(value))
-        .select(*k, F.lit(0).alias("grid_index"), value, F.lit(None).cast("double").alias("density"))
+    flat = stats.where(~has_curve).select(
+        *k, F.lit(0).alias("grid_index"), F.col("_min").alias(value), F.lit(None).cast("double").alias("density")
     )
     return curves.select(*k, F.col("grid_index").cast("int"), value, "density").unionByName(flat)
