@@ -8,7 +8,6 @@ it left off.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -127,9 +126,18 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     def first_arrival(key: tuple, batches, state: GroupState):
         if state.exists:
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        state.update((True,))
-        yield rows.sort_values("loaded_at", kind="stable").head(1)
+        # Fold over the key's Arrow batches keeping only the earliest row, so a hot
+        # booking_id costs one batch of memory, not all of its rows at once.
+        earliest = None
+        for rows in batches:
+            if rows.empty:
+                continue
+            candidate = rows.loc[[rows["loaded_at"].idxmin()]]
+            if earliest is None or candidate["loaded_at"].iloc[0] < earliest["loaded_at"].iloc[0]:
+                earliest = candidate
+        if earliest is not None:
+            state.update((True,))
+            yield earliest
 
     firsts = flagged.groupBy("booking_id").applyInPandasWithState(
         first_arrival,
