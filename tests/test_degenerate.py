@@ -94,3 +94,24 @@ def test_repartitioning_changes_nothing(spark, sf001):
     a = rows(vehicles.value_box_by_vehicle(prepare(raw)))
     b = rows(vehicles.value_box_by_vehicle(prepare(raw.repartition(13, F.rand(seed=3)))))
     assert a == b
+
+
+def test_quantiles_exact_for_a_hot_group_spanning_many_slices(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    # Made-up values: one group with thousands of distinct values and heavy repeats, one tiny group.
+    hot = np.concatenate([rng.normal(50, 20, 6000).round(2), np.full(3000, 42.0), rng.exponential(5, 1000).round(3)])
+    data = [("hot", float(v)) for v in hot] + [("cold", 1.0), ("cold", 3.0)]
+    df = spark.createDataFrame(data, "k string, v double").repartition(7)
+    got = {r.k: r for r in dist.quantiles(df, "k", "v", {"p01": 0.01, "q1": 0.25, "median": 0.5, "p99": 0.99}).collect()}
+    for name, p in (("p01", 1), ("q1", 25), ("median", 50), ("p99", 99)):
+        assert math.isclose(got["hot"][name], float(np.percentile(hot, p)), rel_tol=1e-12, abs_tol=1e-9)
+    assert got["hot"].n == len(hot)
+    assert (got["cold"].q1, got["cold"].median) == (1.5, 2.0)
+    box = {r.k: r for r in dist.box_stats(df, "k", "v").collect()}
+    q1, q3 = np.percentile(hot, [25, 75])
+    fence_lo, fence_hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    assert box["hot"].outliers == int(((hot < fence_lo) | (hot > fence_hi)).sum())
+    assert math.isclose(box["hot"].whisker_low, min(q1, hot[hot >= fence_lo].min()), rel_tol=1e-12)
+    assert math.isclose(box["hot"].whisker_high, max(q3, hot[hot <= fence_hi].max()), rel_tol=1e-12)
