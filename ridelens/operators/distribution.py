@@ -30,9 +30,12 @@ _CNT = "_cnt"
 _UPTO = "_upto"
 _N = "_n"
 
-# Value-range slices per group when ranking; a hot group is ranked by this many tasks.
+# Most value-range slices per group when ranking; a hot group is ranked by up to this many tasks.
 SLICES = 64
 
+# Distinct values one slice is meant to hold; a group with fewer values is ranked in one slice.
+VALUES_PER_SLICE = 20000
+
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -44,19 +47,32 @@ def weighted_values(df: DataFrame, keys: str | Sequence[str], value: str) -> Dat
     return df.where(not_null(*k, value)).groupBy(*k, value).agg(F.count(F.lit(1)).alias(_CNT))
 
 
-def ranked_values(wv: DataFrame, keys: list[str], value: str, slices: int = SLICES) -> DataFrame:
+def ranked_values(
+    wv: DataFrame,
+    keys: list[str],
+    value: str,
+    slices: int = SLICES,
+    values_per_slice: int = VALUES_PER_SLICE,
+) -> DataFrame:
     """Add ``_upto`` (values up to and including this one in its group) and ``_n`` (group size).
 
-    The group's range [min, max] is cut into ``slices`` equal slices; slice
-    totals are summed in slice order into offsets, and each value's running
-    count inside its slice is added to its slice's offset.
+    Each group's range [min, max] is cut into equal slices, one per
+    ``values_per_slice`` distinct values and at most ``slices``; slice totals
+    are summed in slice order into offsets, and each value's running count
+    inside its slice is added to its slice's offset.
     """
     x = F.col(value)
-    bounds = wv.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.sum(_CNT).alias(_N))
+    bounds = wv.groupBy(*keys).agg(
+        F.min(value).alias("_lo"),
+        F.max(value).alias("_hi"),
+        F.sum(_CNT).alias(_N),
+        F.count(F.lit(1)).alias("_distinct"),
+    )
+    parts = F.least(F.lit(slices), F.greatest(F.lit(1), F.ceil(F.col("_distinct") / F.lit(values_per_slice))))
     width = F.col("_hi") - F.col("_lo")
-    position = F.floor((x - F.col("_lo")) / width * F.lit(float(slices)))
+    position = F.floor((x - F.col("_lo")) / width * parts)
     sliced = wv.join(bounds, on=keys).withColumn(
-        "_slice", F.when(width > 0, F.least(position, F.lit(slices - 1))).otherwise(F.lit(0)).cast("int")
+        "_slice", F.when(width > 0, F.least(position, parts - F.lit(1))).otherwise(F.lit(0)).cast("int")
     )
     totals = sliced.groupBy(*keys, "_slice").agg(F.sum(_CNT).alias("_in_slice"))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,9 +86,16 @@ def _value_at_rank(rank: Column, value: str) -> Column:
     return F.when((F.col(_UPTO) - F.col(_CNT) <= rank) & (rank < F.col(_UPTO)), F.col(value))
 
 
-def _quantile_table(wv: DataFrame, keys: list[str], value: str, probs: dict[str, float], with_mean: bool) -> DataFrame:
+def _quantile_table(
+    wv: DataFrame,
+    keys: list[str],
+    value: str,
+    probs: dict[str, float],
+    with_mean: bool,
+    values_per_slice: int = VALUES_PER_SLICE,
+) -> DataFrame:
     """One row per group: ``n``, optionally ``mean``, and each quantile of ``probs``."""
-    ranked = ranked_values(wv, keys, value)
+    ranked = ranked_values(wv, keys, value, values_per_slice=values_per_slice)
     aggs = [F.first(_N).alias("n")]
     if with_mean:
         aggs.append((F.sum(F.col(value) * F.col(_CNT)) / F.sum(_CNT)).alias("mean"))
@@ -95,6 +118,7 @@ def quantiles(
     value: str,
     probs: dict[str, float],
     with_mean: bool = False,
+    values_per_slice: int = VALUES_PER_SLICE,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per non-NULL key.
 
@@ -102,7 +126,7 @@ def quantiles(
     column per entry of ``probs``. Groups without values have no row.
     """
     k = _keys(keys)
-    return _quantile_table(weighted_values(df, k, value), k, value, probs, with_mean)
+    return _quantile_table(weighted_values(df, k, value), k, value, probs, with_mean, values_per_slice)
 
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -110,9 +134,15 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"]
 
 
-def box_from_weighted(wv: DataFrame, keys: list[str], value: str, fences: bool = False) -> DataFrame:
+def box_from_weighted(
+    wv: DataFrame,
+    keys: list[str],
+    value: str,
+    fences: bool = False,
+    values_per_slice: int = VALUES_PER_SLICE,
+) -> DataFrame:
     """Box-plot statistics from a (keys, value, ``_cnt``) table; see :func:`box_stats`."""
-    quarts = _quantile_table(wv, keys, value, QUARTILES, with_mean=False)
+    quarts = _quantile_table(wv, keys, value, QUARTILES, False, values_per_slice)
     iqr = F.col("q3") - F.col("q1")
     quarts = quarts.withColumns(
         {"low_fence": F.col("q1") - F.lit(1.5) * iqr, "high_fence": F.col("q3") + F.lit(1.5) * iqr}
@@ -144,7 +174,13 @@ def box_from_weighted(wv: DataFrame, keys: list[str], value: str, fences: bool =
     return out.select(*cols)
 
 
-def box_stats(df: DataFrame, keys: str | Sequence[str], value: str, fences: bool = False) -> DataFrame:
+def box_stats(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    value: str,
+    fences: bool = False,
+    values_per_slice: int = VALUES_PER_SLICE,
+) -> DataFrame:
     """Box-plot statistics of ``value`` per non-NULL key.
 
     ``q1``, ``median`` and ``q3`` interpolate linearly. The fences lie 1.5
@@ -154,7 +190,7 @@ def box_stats(df: DataFrame, keys: str | Sequence[str], value: str, fences: bool
     returned as ``low_fence`` and ``high_fence``.
     """
     k = _keys(keys)
-    return box_from_weighted(weighted_values(df, k, value), k, value, fences)
+    return box_from_weighted(weighted_values(df, k, value), k, value, fences, values_per_slice)
 
 
 def box_outliers(df: DataFrame, box: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
