@@ -1,0 +1,18 @@
+"""Intermediate tables below the shared folder of the session."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ridelens.session import fresh_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written as Parquet to a new shared folder and read back.
+
+    Later steps then read only the columns they need, plan with the true size, and
+    survive lost executors without computing the rows again.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
