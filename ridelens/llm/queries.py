@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.decontamination import benchmark_leaks
@@ -20,8 +20,10 @@ from ridelens.llm.wordpieces import token_counts
 from ridelens.session import fresh_dir
 from ridelens.sources.tables import read_table
 
-#: The quarter of all ids that no quality label is learned from.
-HELD_OUT = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+def held_out() -> Column:
+    """Whether a document belongs to the quarter of all ids that no quality label is learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -49,9 +51,9 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document from rules learned on three quarters of the labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    score = fit_quality_rules(docs, read_table(spark, data_dir, "labels"), usable=~HELD_OUT)
+    score = fit_quality_rules(docs, read_table(spark, data_dir, "labels"), usable=~held_out())
     return score_quality(docs, score).select(
-        "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
 
 
