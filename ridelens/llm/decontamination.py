@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.tables import stored
+from ridelens.llm.tables import broadcast_up_to, stored
 
 #: A leak is a window of so many words of which at most ``MOST_SUBSTITUTED`` differ from the benchmark.
 WINDOW_WORDS = 13
@@ -73,7 +73,7 @@ def benchmark_leaks(
         "benchmark-seeds",
     )
     placed = _seeds(docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("doc_id"), _words(text).alias("words")))
-    hits = placed.join(F.broadcast(seeds) if seeds.count() <= BROADCAST_SEEDS else seeds, "seed")
+    hits = placed.join(broadcast_up_to(BROADCAST_SEEDS, seeds), "seed")
     enough = WINDOW_WORDS - MOST_SUBSTITUTED
     # The comparison stays above the join, whose row-by-row part then runs as compiled code.
     return (

@@ -19,16 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.links import sorted_groups
-from ridelens.llm.tables import stored
+from ridelens.llm.tables import broadcast_up_to, stored
 from ridelens.session import ensure_checkpoint_dir
 
 SIMILARITY = 0.8
 #: Lines of fewer distinct words recur by chance and are left alone.
 LEAST_WORDS = 5
 #: Words are counted in so many hash buckets, which bounds what each task is sent (4 bytes a bucket).
-COUNT_BITS = 20
-#: Ids of documents to read again are broadcast up to this many (8 MB), and joined by a shuffle beyond.
-BROADCAST_IDS = 1_000_000
+COUNT_BITS = 16
+#: Ids and words are broadcast up to this many (some 50 MB in memory), and joined by a shuffle beyond.
+BROADCAST_ROWS = 1_000_000
 #: Candidates kept per line and word at first; lines that none of them matches are compared with all.
 FIRST_CANDIDATES = 8
 
@@ -67,20 +67,20 @@ def word_counts(docs: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
-    found = docs.select("text").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[found["bucket"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
     return counts
 
 
 def _by_rarity(flat: np.ndarray, sizes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The lines' distinct words, rarest first within each line, as (line, word) arrays.
 
-    A word is its bucket's rank and 24 more bits of its hash.
+    A word is its bucket's rank and 28 more bits of its hash.
     """
     line = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
     bucket = (flat >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
-    word = (ranks[bucket] << np.uint64(24)) | (flat & np.uint64((1 << 24) - 1))
+    word = (ranks[bucket] << np.uint64(28)) | (flat & np.uint64((1 << 28) - 1))
     parts = []
     ends = np.cumsum(sizes)
     for first in range(0, len(sizes), 1 << 19):
@@ -121,7 +121,7 @@ def _prefixes(ranks: np.ndarray, similarity: float, least_words: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     ids.take(pa.array(text[kept])), pa.array(number[kept].astype(np.int32)), pa.array(sums[0]), pa.array(sums[1]),
-                    pa.array(sizes.astype(np.int32)), *map(pa.array, bits), pa.ListArray.from_arrays(pa.array(offsets), pa.array(word[in_head])),
+                    pa.array(sizes.astype(np.int32)), *map(pa.array, bits), pa.ListArray.from_arrays(pa.array(offsets), pa.array((mixed[in_head] >> np.uint64(32)).astype(np.uint32).view(np.int32))),
                 ],
                 ["doc_id", "line_no", "sum1", "sum2", "n", "bits1", "bits2", "head"],
             )
@@ -135,7 +135,7 @@ def _candidates(similarity: float, most: int | None):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in sorted_groups(batches, "word"):
             word, n, pos, doc, line = (table.column(c).to_numpy() for c in ("word", "n", "pos", "doc_id", "line_no"))
-            probe = table.column("probe").to_numpy(zero_copy_only=False)
+            probe = table.column("probe").to_numpy() if "probe" in table.column_names else True
             bits = np.stack([table.column(c).to_numpy().view(np.uint64) for c in ("bits1", "bits2")], axis=1)
             first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             place = np.arange(len(word)) - np.repeat(first, np.diff(np.r_[first, len(word)]))
@@ -187,7 +187,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
         pairs.select(F.col("match_doc_id").alias("doc_id"), F.col("match_line_no").alias("line_no"))
     ).distinct()
     ids = lines.select("doc_id").distinct()
-    read = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+    read = docs.join(broadcast_up_to(BROADCAST_ROWS, ids), "doc_id", "left_semi")
     words = (
         read.mapInArrow(_words_of, f"{LINE}, words array<bigint>")
         .join(lines, ["doc_id", "line_no"], "left_semi")
@@ -220,7 +220,7 @@ def repeated_lines(
     ranks = np.empty(len(order), np.uint64)
     ranks[order] = np.arange(len(order), dtype=np.uint64)
     lines = stored(
-        docs.mapInArrow(_prefixes(ranks, similarity, least_words), f"{LINE}, sum1 bigint, sum2 bigint, n int, bits1 bigint, bits2 bigint, head array<bigint>"),
+        docs.mapInArrow(_prefixes(ranks, similarity, least_words), f"{LINE}, sum1 bigint, sum2 bigint, n int, bits1 bigint, bits2 bigint, head array<int>"),
         "lines",
     )
     sets = stored(
@@ -235,14 +235,14 @@ def repeated_lines(
     ).select("doc_id", "line_no", "match_doc_id", "match_line_no", F.lit(1.0).alias("similarity"))
 
     heads = sets.select("doc_id", "line_no", "n", "bits1", "bits2", F.posexplode("head").alias("pos", "word"))
-    pairs = _pairs(heads.withColumn("probe", F.lit(True)), similarity, FIRST_CANDIDATES)
+    pairs = _pairs(heads, similarity, FIRST_CANDIDATES)
     near = _verified(docs, pairs, similarity).checkpoint()
     open_lines = pairs.where("more").select("doc_id", "line_no").distinct().join(near, ["doc_id", "line_no"], "left_anti").checkpoint()
     if not open_lines.isEmpty():
-        words = heads.join(open_lines, ["doc_id", "line_no"], "left_semi").select("word").distinct()
-        flags = open_lines.withColumn("probe", F.lit(True))
-        probes = heads.join(words, "word", "left_semi").join(flags, ["doc_id", "line_no"], "left").fillna(False, ["probe"])
-        pairs = _pairs(probes, similarity, None)
+        flags = broadcast_up_to(BROADCAST_ROWS, open_lines.withColumn("probe", F.lit(True)))
+        words = heads.join(flags, ["doc_id", "line_no"]).select("word").distinct().checkpoint()
+        probes = heads.join(broadcast_up_to(BROADCAST_ROWS, words), "word", "left_semi").join(flags, ["doc_id", "line_no"], "left")
+        pairs = _pairs(probes.fillna(False, ["probe"]), similarity, None)
         near = near.unionByName(_verified(docs, pairs, similarity))
     match = F.struct("match_doc_id", "match_line_no", "similarity")
     nearest = near.groupBy("doc_id", "line_no").agg(F.min(match).alias("match")).select("doc_id", "line_no", "match.*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelens.llm.decontamination import benchmark_leaks
 from ridelens.llm.fingerprints import near_duplicates
 from ridelens.llm.licences import licence_passages
-from ridelens.llm.line_dedup import without_repeated_lines
+from ridelens.llm.line_dedup import repeated_lines
 from ridelens.llm.main_text import with_main_text
 from ridelens.llm.packing import packed_documents
 from ridelens.llm.quality import THRESHOLD, fit_quality_rules, score_quality
@@ -38,9 +38,8 @@ def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the lines taken out that repeat an earlier line of the corpus."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return without_repeated_lines(docs)
+    """Every line that repeats an earlier line of the corpus, with the earlier line and their similarity."""
+    return repeated_lines(read_table(spark, data_dir, "documents"))
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

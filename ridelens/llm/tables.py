@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridelens.session import fresh_dir
 
@@ -16,3 +17,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_up_to(rows: int, df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if it was counted to have at most ``rows`` rows; joins shuffle it otherwise."""
+    return F.broadcast(df) if df.count() <= rows else df
