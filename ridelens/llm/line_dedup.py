@@ -3,7 +3,7 @@
 An exact set-similarity join. A line is the set of its words. Words are ordered by
 rarity over the whole corpus; two sets with a Jaccard similarity of at least t then
 share a word among the first n - ceil(t n) + 1 words of each, so only these prefixes
-are joined. Sizes, positions and a 128-bit word bitmap rule out most candidates before
+are joined. Sizes, positions and 128 parity bits rule out most candidates before
 the lines' words are read again and their similarity is computed exactly.
 """
 
@@ -26,7 +26,8 @@ SIMILARITY = 0.8
 #: Lines of fewer distinct words recur by chance and are left alone.
 LEAST_WORDS = 5
 #: Words are counted in so many hash buckets, which bounds what each task is sent (4 bytes a bucket).
-COUNT_BITS = 16
+COUNT_BITS = 18
+REST_BITS = 44 - COUNT_BITS
 #: Ids and words are broadcast up to this many (some 50 MB in memory), and joined by a shuffle beyond.
 BROADCAST_ROWS = 1_000_000
 #: Candidates kept per line and word at first; lines that none of them matches are compared with all.
@@ -76,11 +77,11 @@ def word_counts(docs: DataFrame) -> np.ndarray:
 def _by_rarity(flat: np.ndarray, sizes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The lines' distinct words, rarest first within each line, as (line, word) arrays.
 
-    A word is its bucket's rank and 28 more bits of its hash.
+    A word is its bucket's rank and ``REST_BITS`` more bits of its hash, 44 bits in all.
     """
     line = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
     bucket = (flat >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
-    word = (ranks[bucket] << np.uint64(28)) | (flat & np.uint64((1 << 28) - 1))
+    word = (ranks[bucket] << np.uint64(REST_BITS)) | (flat & np.uint64((1 << REST_BITS) - 1))
     parts = []
     ends = np.cumsum(sizes)
     for first in range(0, len(sizes), 1 << 19):
@@ -92,7 +93,7 @@ def _by_rarity(flat: np.ndarray, sizes: np.ndarray, ranks: np.ndarray) -> tuple[
 
 
 def _prefixes(ranks: np.ndarray, similarity: float, least_words: int):
-    """Per line: two order-free sums that identify its word set, its size, bitmap and rarest words."""
+    """Per line: two order-free sums that identify its word set, its size, parity bits and rarest words."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _sliced(batches):
@@ -114,7 +115,7 @@ def _prefixes(ranks: np.ndarray, similarity: float, least_words: int):
             sums = [np.add.reduceat(x, starts).view(np.int64) for x in (mixed, mixed * mixed)]
             bit = np.uint64(1) << (mixed >> np.uint64(58))
             upper = (mixed & np.uint64(1)).astype(bool)
-            bits = [np.bitwise_or.reduceat(np.where(side, bit, np.uint64(0)), starts).view(np.int64) for side in (upper, ~upper)]
+            bits = [np.bitwise_xor.reduceat(np.where(side, bit, np.uint64(0)), starts).view(np.int64) for side in (upper, ~upper)]
             head = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
             in_head = np.arange(len(word)) - np.repeat(starts, sizes) < np.repeat(head, sizes)
             offsets = np.r_[0, np.cumsum(head)].astype(np.int32)
