@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z, as $ also matches before a final line break.
 # Time of day as hour:minute:second with one- or two-digit fields, e.g. 8:5:3.
-TIME_PATTERN = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+TIME_PATTERN = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 # Calendar date as a four-digit year and one- or two-digit month and day.
-DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # An integer numeral with an optional sign.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 
 # Full English weekday names, Monday first: labels and order of the weekday axis.
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]

@@ -23,7 +23,7 @@ from ridelens.plans import (
     single_operators,
     vehicles,
 )
-from ridelens.plans.rides import prepare, prepared_rides
+from ridelens.plans.rides import prepare, write_prepared_rides
 from ridelens.session import fresh_dir
 from ridelens.sources import exports
 from ridelens.sources.tables import booking_changes, booking_csv_lines, ride_bookings
@@ -37,8 +37,10 @@ def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared rides table: key columns plus the parsed and derived columns analyses use."""
-    return prepared_rides(ride_bookings(spark, data_dir))
+    """Write the prepared rides table (key, parsed and derived columns) and return it."""
+    path = fresh_dir(spark, "prepared-rides")
+    write_prepared_rides(ride_bookings(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 # Profiles of the raw table
@@ -328,21 +330,29 @@ def validate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per quarantined booking row (repeats kept): booking_id, loaded_at and reasons."""
-    return quality.quarantine_bookings(ride_bookings(spark, data_dir))
+    """Write the clean and the quarantined bookings; return the latter's booking_id, loaded_at and reasons."""
+    base = fresh_dir(spark, "quarantine")
+    quality.write_quarantine_split(ride_bookings(spark, data_dir), f"{base}/clean", f"{base}/quarantined")
+    return spark.read.parquet(f"{base}/quarantined").select("booking_id", "loaded_at", "reasons")
 
 
 # Current bookings and the change feed
 
 
 def dedupe_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per booking_id: the version with the greatest ``loaded_at``, columns unchanged."""
-    return changes.dedupe_bookings(ride_bookings(spark, data_dir))
+    """Write one row per booking_id, the version with the greatest ``loaded_at``, and return the table."""
+    path = fresh_dir(spark, "deduplicated-bookings")
+    changes.write_deduplicated_bookings(ride_bookings(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 def apply_booking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated bookings with the change feed applied."""
-    return changes.current_bookings(ride_bookings(spark, data_dir), booking_changes(spark, data_dir))
+    """Write the current bookings and, beside them, the changes to unknown bookings; return the former."""
+    base = fresh_dir(spark, "current-bookings")
+    changes.write_current_bookings(
+        ride_bookings(spark, data_dir), booking_changes(spark, data_dir), f"{base}/bookings", f"{base}/orphan-changes"
+    )
+    return spark.read.parquet(f"{base}/bookings")
 
 
 def booking_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,14 +363,20 @@ def booking_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # Raw export files
 
 
+def _loaded_exports(spark: SparkSession, data_dir: str) -> str:
+    base = fresh_dir(spark, "csv-exports")
+    exports.write_csv_exports(booking_csv_lines(spark, data_dir), f"{base}/bookings", f"{base}/quarantined")
+    return base
+
+
 def load_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed booking table of all well-formed data lines, keyed by (file_name, line_no)."""
-    return exports.load_csv_exports(booking_csv_lines(spark, data_dir))
+    """Write the typed bookings of all export lines and the quarantined lines; return the bookings."""
+    return spark.read.parquet(f"{_loaded_exports(spark, data_dir)}/bookings")
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-blank data lines that cannot become a booking row, with the reason."""
-    return exports.quarantine_csv_lines(booking_csv_lines(spark, data_dir))
+    """Write the same two tables; return the lines that cannot become a booking row, with the reason."""
+    return spark.read.parquet(f"{_loaded_exports(spark, data_dir)}/quarantined")
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -246,7 +246,8 @@ def group_density(
         "_sd", F.sqrt(F.try_divide(F.col("_ss"), (F.col(_N) - F.lit(1)).cast("double")))
     )
     stats = stats.withColumn("_h", F.col("_sd") * F.pow(F.col(_N).cast("double"), F.lit(-0.2)))
-    has_curve = (F.col(_N) >= 2) & (F.col("_sd") > 0)
+    # A weighted mean of equal values can miss them by a rounding error, so the extremes decide.
+    has_curve = F.col("_min") < F.col("_max")
 
     h = F.col("_h")
     grid = stats.where(has_curve).select(

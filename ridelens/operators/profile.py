@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     ByteType,
     DateType,
@@ -20,15 +21,17 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
+    MapType,
     ShortType,
     StringType,
     StructField,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
 
 from ridelens.functions import is_missing, rounded_percent
-from ridelens.operators.approx import approx_distinct
+from ridelens.operators.approx import approx_distinct, nested_as_text
 
 
 def quoted(name: str) -> Column:
@@ -93,6 +96,8 @@ def value_as_text(f: StructField) -> Column:
     c = quoted(f.name)
     if isinstance(f.dataType, (DoubleType, FloatType)):
         c = F.when(F.isnan(c), F.lit(None)).when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
+    if isinstance(f.dataType, (ArrayType, MapType, StructType)):
+        return nested_as_text(c)
     return c.cast("string")
 
 

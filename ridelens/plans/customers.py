@@ -108,7 +108,9 @@ def customer_value_rank(raw: DataFrame, k: int = 20) -> DataFrame:
 
     The k-th largest total is found with a distributed top-k; every customer at
     or above it has a rank of at most k. Ranks are then computed over the
-    distinct totals of those customers, of which there are at most k.
+    distinct totals of those customers, of which there are at most k. Totals are
+    summed as decimals: they are compared for equality, and sums of doubles depend
+    on the order in which partial sums meet.
     """
     values = (
         raw.where(
@@ -118,7 +120,7 @@ def customer_value_rank(raw: DataFrame, k: int = 20) -> DataFrame:
             & ~F.isnan("booking_value")
         )
         .groupBy("customer_id")
-        .agg(F.sum("booking_value").alias("completed_value"))
+        .agg(F.sum(F.col("booking_value").cast("decimal(28,8)")).alias("completed_value"))
     )
     cut = values.orderBy(F.col("completed_value").desc()).limit(k).agg(F.min("completed_value")).scalar()
     kept = values.where(F.col("completed_value") >= cut)
@@ -131,7 +133,7 @@ def customer_value_rank(raw: DataFrame, k: int = 20) -> DataFrame:
     )
     return (
         kept.join(F.broadcast(ranks), on="completed_value")
-        .select("customer_id", "completed_value", "value_rank")
+        .select("customer_id", F.col("completed_value").cast("double").alias("completed_value"), "value_rank")
         .orderBy("value_rank", "customer_id")
     )
 

@@ -244,37 +244,40 @@ def daily_vehicle_counts(rides: DataFrame) -> tuple[DataFrame, Column]:
     return daily, hi
 
 
-def seasonal_forecast(daily: DataFrame, end: Column, horizon: int = 28, weeks: int = 4) -> DataFrame:
+def seasonal_forecast(daily: DataFrame, end: Column, horizon: int = 28) -> DataFrame:
     """Forecast each type's bookings for the ``horizon`` days after ``end``, the last date of the series.
 
-    Each future day gets the mean of the same weekday over the last ``weeks``
-    weeks, scaled by the ratio of the last ``weeks`` weeks to the ``weeks``
-    weeks before them (the recent trend, capped to [0.5, 2]).
+    Each future day gets the mean of its weekday over the whole series, scaled by the
+    linear trend of the weekly totals at that day's week (never below zero). Weeks
+    are counted back from ``end``; an incomplete first week takes no part in the trend.
     """
-    days_back = F.datediff(end, F.col("ride_date"))
-    recent = daily.where(days_back < 7 * weeks)
-    earlier = daily.where((days_back >= 7 * weeks) & (days_back < 14 * weeks))
-    level = recent.groupBy("vehicle_type", F.weekday("ride_date").alias("_wd")).agg(F.avg("rides").alias("_level"))
-    trend = (
-        recent.groupBy("vehicle_type").agg(F.sum("rides").alias("_r"))
-        .join(earlier.groupBy("vehicle_type").agg(F.sum("rides").alias("_e")), on="vehicle_type", how="left")
-        .select(
-            "vehicle_type",
-            F.least(F.lit(2.0), F.greatest(F.lit(0.5), F.coalesce(F.try_divide(F.col("_r"), F.col("_e")), F.lit(1.0))))
-            .alias("_trend"),
-        )
+    weeks_back = F.floor(F.datediff(end, F.col("ride_date")) / 7)
+    level = daily.groupBy("vehicle_type", F.weekday("ride_date").alias("_wd")).agg(F.avg("rides").alias("_level"))
+    weekly = (
+        daily.groupBy("vehicle_type", weeks_back.cast("double").alias("_week"))
+        .agg(F.sum("rides").cast("double").alias("_total"), F.count(F.lit(1)).alias("_days"))
+        .where(F.col("_days") == 7)
+    )
+    trend = weekly.groupBy("vehicle_type").agg(
+        F.regr_slope("_total", "_week").alias("_slope"), F.avg("_week").alias("_mid"), F.avg("_total").alias("_mean")
+    )
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_ahead")
+    future = level.select("vehicle_type").distinct().select("vehicle_type", ahead).select(
+        "vehicle_type",
+        F.date_add(end, F.col("_ahead")).alias("ride_date"),
+        (-F.ceil(F.col("_ahead") / 7)).cast("double").alias("_week"),
     )
-    future = level.select("vehicle_type").distinct().select(
-        "vehicle_type", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon))).alias("ride_date")
-    ).withColumn("_wd", F.weekday("ride_date"))
+    shift = F.try_divide(F.col("_slope") * (F.col("_week") - F.col("_mid")), F.col("_mean"))
+    scale = F.greatest(F.lit(0.0), F.lit(1.0) + F.coalesce(shift, F.lit(0.0)))
     return (
-        future.join(level, on=["vehicle_type", "_wd"], how="left")
+        future.withColumn("_wd", F.weekday("ride_date"))
+        .join(level, on=["vehicle_type", "_wd"], how="left")
         .join(trend, on="vehicle_type", how="left")
         .select(
             "vehicle_type",
             "ride_date",
             day_name("ride_date").alias("day_of_week"),
-            (F.coalesce(F.col("_level"), F.lit(0.0)) * F.coalesce(F.col("_trend"), F.lit(1.0))).alias("forecast_rides"),
+            (F.coalesce(F.col("_level"), F.lit(0.0)) * scale).alias("forecast_rides"),
         )
         .orderBy("vehicle_type", "ride_date")
     )

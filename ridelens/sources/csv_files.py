@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,15 +24,37 @@ from ridelens.functions import DECIMAL_PATTERN, INTEGER_PATTERN, to_number
 from ridelens.operators.profile import quoted
 from ridelens.sources.exports import BOOLEAN_SPELLINGS, MISSING_SPELLINGS
 
+# Name of the field after the declared ones.
+SURPLUS = "_surplus"
+
 
 def read_csv_files(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """Scan header CSV files with every column as text.
 
-    With ``columns``, the schema is declared and rows whose field count does
-    not match are dropped; otherwise the first file's header names the columns.
+    With ``columns``, the schema is declared: short lines are padded with NULL, and
+    lines with a further field that isn't empty are left to :func:`overlong_csv_rows`, so the two account
+    for every line. Otherwise the first file's header names the columns.
     Empty fields stay empty strings so that :func:`null_tokens` decides what is missing.
     """
-    reader = (
+    if columns is not None:
+        return _declared(spark, paths, columns).where(F.col(SURPLUS).isNull()).drop(SURPLUS)
+    return _reader(spark).csv(list(paths) if not isinstance(paths, str) else paths)
+
+
+def overlong_csv_rows(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The rows with more fields than ``columns``, with their first surplus field as ``_surplus``."""
+    return _declared(spark, paths, columns).where(F.col(SURPLUS).isNotNull())
+
+
+def _declared(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """All rows under the declared columns and one more, which only overlong lines fill."""
+    schema = StructType([StructField(c, StringType()) for c in [*columns, SURPLUS]])
+    reader = _reader(spark).schema(schema).option("mode", "PERMISSIVE").option("enforceSchema", True)
+    return reader.csv(list(paths) if not isinstance(paths, str) else paths)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -41,10 +63,6 @@ def read_csv_files(spark: SparkSession, paths: str | Sequence[str], columns: Seq
         .option("emptyValue", "")
         .option("inferSchema", False)
     )
-    if columns is not None:
-        schema = StructType([StructField(c, StringType()) for c in columns])
-        reader = reader.schema(schema).option("mode", "DROPMALFORMED").option("enforceSchema", True)
-    return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
 
 def null_tokens(df: DataFrame, tokens: Sequence[str] = MISSING_SPELLINGS) -> DataFrame:
