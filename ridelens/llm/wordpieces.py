@@ -41,13 +41,14 @@ class PieceCounter:
     def __init__(self, vocabulary: Iterable[str]):
         self.next: list[dict[str, int]] = [{}]
         tokens = set()
-        for token in vocabulary:
+        for token in (*vocabulary, END):
             node = 0
             for c in [*token.removesuffix(END), *([END] if token.endswith(END) else [])]:
                 node = self.next[node].setdefault(c, len(self.next))
                 if node == len(self.next):
                     self.next.append({})
             tokens.add(node)
+        bare = self.next[0][END]  # what is left if the last token doesn't take the mark; it counts for nothing
         self.fail: list[int] = [-1] * len(self.next)
         self.pops = [0] * len(self.next)
         level = [0]
@@ -57,7 +58,7 @@ class PieceCounter:
                 for c, node in self.next[parent].items():
                     below.append(node)
                     if node in tokens:
-                        self.fail[node], self.pops[node] = 0, 1
+                        self.fail[node], self.pops[node] = 0, int(node != bare)
                         continue
                     at, popped = self.fail[parent], self.pops[parent]
                     while at >= 0 and c not in self.next[at]:
