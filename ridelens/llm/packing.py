@@ -60,13 +60,13 @@ class ChunkTokenizer:
     def _learn(self, chunks: list[str]) -> None:
         """Ids of chunks: alone for those that start a text, and else from one call on all of them joined."""
         first = [c for c in chunks if c[0] == "\r"]
-        for chunk, found in zip(first, self.tokenizer.encode_batch([c[1:] for c in first], add_special_tokens=False)):
+        for chunk, found in zip(first, self.tokenizer.encode_batch_fast([c[1:] for c in first], add_special_tokens=False)):
             self.known[chunk] = np.array(found.ids, "<u4").tobytes()
         rest = [c for c in chunks if c[0] != "\r"]
         for at in range(0, len(rest), 20_000):
             part = rest[at:at + 20_000]
             spaced = [c if c[0] == "\n" else " " + c for c in part]
-            ids = np.array(self.tokenizer.encode("".join(spaced), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(spaced)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([len(c.encode()) for c in spaced])) + 1
             raw, start = ids.tobytes(), 0
             for chunk, end in zip(part, (4 * ends).tolist()):

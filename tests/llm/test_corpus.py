@@ -139,7 +139,7 @@ def test_longest_match_counts_equal_built_pieces():
     for _ in range(2000):
         rest, n = [*(rng.choice("etaoinshr") for _ in range(rng.randint(1, 12))), wordpieces.END], 0
         word = "".join(rest[:-1])
-        while rest:
+        while rest and rest != [wordpieces.END]:
             size = next(k for k in range(len(rest), 0, -1) if "".join(rest[:k]) in vocabulary)
             rest, n = rest[size:], n + 1
         assert counter.count(word) == n
