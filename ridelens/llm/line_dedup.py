@@ -146,10 +146,13 @@ def _candidates(similarity: float, most: int | None):
             while len(active):
                 other = active - back
                 both = n[active] + n[other]
-                need = np.ceil(both * similarity / (1 + similarity) - 1e-9)
-                reach = np.minimum(n[active] - pos[active], n[other] - pos[other]) + np.minimum(pos[active], pos[other])
-                fits = (reach >= need) & (np.minimum(n[active], n[other]) >= need) & (np.bitwise_count(bits[active] ^ bits[other]).sum(axis=1) <= both - 2 * need)
-                a, b = active[fits], other[fits]
+                need = both * similarity / (1 + similarity) - 1e-9
+                alike = np.flatnonzero(np.minimum(n[active], n[other]) >= need)
+                a, b, both, need = active[alike], other[alike], both[alike], np.ceil(need[alike])
+                fits = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= both - 2 * need
+                a, b, need = a[fits], b[fits], need[fits]
+                fits = np.minimum(n[a] - pos[a], n[b] - pos[b]) + np.minimum(pos[a], pos[b]) >= need
+                a, b = a[fits], b[fits]
                 left[a] -= 1
                 if len(a):
                     yield pa.RecordBatch.from_arrays(
