@@ -94,6 +94,11 @@ def ctat_box_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.ctat_box_by_hour(_rides(spark, data_dir))
 
 
+def hourly_value_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of the booking value per hour."""
+    return hourly.hourly_value_box(_rides(spark, data_dir))
+
+
 def top_pickups_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand for the k busiest pickup locations overall, as a dense matrix."""
     return hourly.top_pickups_by_hour(_rides(spark, data_dir))
@@ -240,6 +245,11 @@ def route_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.route_top_pairs(_rides(spark, data_dir))
 
 
+def pickup_drop_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings, value and cancellation share of every pickup-to-drop route."""
+    return locations.pickup_drop_flows(_rides(spark, data_dir))
+
+
 # Customers
 
 

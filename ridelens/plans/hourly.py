@@ -45,6 +45,11 @@ def ctat_box_by_hour(rides: DataFrame) -> DataFrame:
     return box_stats(rides, "hour", "avg_ctat").orderBy("hour")
 
 
+def hourly_value_box(rides: DataFrame) -> DataFrame:
+    """Box-plot statistics of the booking value per hour, to see when prices spread."""
+    return box_stats(rides, "hour", "booking_value").orderBy("hour")
+
+
 def _top_places_by_hour(rides: DataFrame, place: str, k: int = 10) -> DataFrame:
     # Places are ranked over all rows, before rows without an hour are dropped,
     # so fewer than k places can remain in the matrix.
@@ -128,6 +133,8 @@ SELECT hour, avg(avg_ctat) AS avg_ctat FROM rides WHERE hour IS NOT NULL GROUP B
 
 CTAT_BOX_BY_HOUR_SQL = "WITH" + RIDES_CTE_SQL + "," + box_sql("rides", "hour", "avg_ctat", "hour")
 
+HOURLY_VALUE_BOX_SQL = "WITH" + RIDES_CTE_SQL + "," + box_sql("rides", "hour", "booking_value", "hour")
+
 _TOP_PLACE_BY_HOUR_SQL = "WITH" + RIDES_CTE_SQL + """,
 _top AS (SELECT {place} FROM rides WHERE {place} IS NOT NULL GROUP BY {place}
          ORDER BY count(*) DESC, {place} ASC LIMIT 10),

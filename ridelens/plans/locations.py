@@ -85,6 +85,24 @@ def route_top_pairs(rides: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def pickup_drop_flows(rides: DataFrame) -> DataFrame:
+    """Bookings, value and cancellation share of every route that occurs, to find the loss-making ones."""
+    counts = (
+        rides.where(not_null("pickup_location", "drop_location"))
+        .groupBy("pickup_location", "drop_location")
+        .agg(
+            F.count(F.lit(1)).alias("rides"),
+            F.count_if(F.col("cancelled_flag") == 0).alias("completed_rides"),
+            F.sum("booking_value").alias("total_value"),
+        )
+    )
+    lost = F.col("rides") - F.col("completed_rides")
+    return counts.select(
+        "pickup_location", "drop_location", "rides", "completed_rides",
+        (F.lit(100.0) * lost / F.col("rides")).alias("cancel_rate_pct"), "total_value",
+    )
+
+
 # Reference SQL (DuckDB) stating each result over the stored tables.
 
 _TOP_PICKUPS_CTE = """,
@@ -132,3 +150,9 @@ SELECT pickup_location, drop_location, count(*) AS rides, avg(booking_value) AS
 FROM rides WHERE pickup_location IS NOT NULL AND drop_location IS NOT NULL
 GROUP BY ALL ORDER BY rides DESC, pickup_location, drop_location LIMIT 20
 """
+
+PICKUP_DROP_FLOWS_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT pickup_location, drop_location, count(*) AS rides, count(*) FILTER (WHERE cancelled_flag = 0) AS completed_rides,
+       100.0::DOUBLE * count(*) FILTER (WHERE cancelled_flag <> 0) / count(*) AS cancel_rate_pct, sum(booking_value) AS total_value
+FROM rides WHERE pickup_location IS NOT NULL AND drop_location IS NOT NULL GROUP BY ALL
+"""
