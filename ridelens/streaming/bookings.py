@@ -10,21 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import StructType
 
 from ridelens.plans.daily import ON_TIME_HOURS
 from ridelens.plans.rides import prepare
 from ridelens.streaming.sinks import latest_per_key, read_epochs, start_update_query
 
 
-def booking_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Booking rows read as a stream from a landing folder of Parquet files, oldest files first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def booking_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Booking rows read as a stream from a landing folder of Parquet files, oldest files first.
+
+    A micro-batch takes ``files_per_batch`` files at most, or all that have landed.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def hourly_counts(stream: DataFrame) -> DataFrame:
@@ -113,52 +114,19 @@ def closed_daily_rides(spark: SparkSession, table_dir: str) -> DataFrame:
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each booking_id once: the row with its smallest ``loaded_at``, kept in restartable state.
 
-    The state per booking_id is one flag; within a micro-batch the earliest
-    landed row of a new id is emitted, and later arrivals are dropped, however
-    late. The state store keeps the flags on disk across restarts. Rows pass
-    through pandas, which reads NaN as missing, so NaN in double columns is
-    flagged before and restored after.
+    The state holds the first row of each id and the time of the micro-batch that
+    brought it. Only ids whose first micro-batch is the current one are passed on, so
+    later arrivals are dropped, however late. A batch that runs again after a
+    failure keeps its time and passes on the same ids.
     """
-    doubles = [f.name for f in stream.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
-    flags = {f"_nan_{c}": F.isnan(F.col(c)) for c in doubles}
-    flagged = stream.withColumns(flags)
-
-    def first_arrival(key: tuple, batches, state: GroupState):
-        if state.exists:
-            return
-        # Fold over the key's Arrow batches keeping only the earliest row, so a hot
-        # booking_id costs one batch of memory, not all of its rows at once.
-        earliest = None
-        for rows in batches:
-            if rows.empty:
-                continue
-            candidate = rows.loc[[rows["loaded_at"].idxmin()]]
-            if earliest is None or candidate["loaded_at"].iloc[0] < earliest["loaded_at"].iloc[0]:
-                earliest = candidate
-        if earliest is not None:
-            state.update((True,))
-            yield earliest
-
-    firsts = flagged.groupBy("booking_id").applyInPandasWithState(
-        first_arrival,
-        outputStructType=flagged.schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    firsts = (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy("booking_id")
+        .agg(F.min_by(F.struct(*stream.columns), "loaded_at").alias("_row"), F.min("_batch").alias("_first_batch"))
     )
-    restored = {c: F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)) for c in doubles}
-    return firsts.withColumns(restored).select(*stream.columns)
+    return firsts.where(F.col("_first_batch") == F.current_timestamp()).select("_row.*")
 
 
 def run_first_arrivals(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
-    """Append first arrivals to a Parquet table; the file sink commits each batch exactly once."""
-    query = (
-        first_arrivals(stream)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Append each micro-batch's first arrivals to the table as its own ``epoch``, exactly once."""
+    start_update_query(first_arrivals(stream), table_dir, checkpoint_dir).awaitTermination()
