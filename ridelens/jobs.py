@@ -192,6 +192,36 @@ def rating_correlation_by_vehicle(spark: SparkSession, data_dir: str) -> DataFra
     return vehicles.rating_correlation_by_vehicle(_rides(spark, data_dir))
 
 
+def reason_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reasons of bookings not completed per hour, as a dense matrix with shares."""
+    return hourly.reason_by_hour(_rides(spark, data_dir))
+
+
+def customer_rating_by_driver_rating_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each customer rating within each driver rating."""
+    return vehicles.customer_rating_by_driver_rating_share(_rides(spark, data_dir))
+
+
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation between every two numeric measures of a booking."""
+    return vehicles.measure_correlations(_rides(spark, data_dir))
+
+
+def ride_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures for every combination of hour, weekday, vehicle type and pickup location."""
+    return vehicles.ride_kpi_cube(_rides(spark, data_dir))
+
+
+def active_customers_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers active in the last day, week and four weeks, for every calendar day."""
+    return customers.active_customers_rolling(_rides(spark, data_dir))
+
+
+def rebooking_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed bookings per hour that the customer replaces within an hour."""
+    return customers.rebooking_after_cancellation(_rides(spark, data_dir))
+
+
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense cross-table of customer rating against driver rating."""
     return vehicles.rating_matrix(_rides(spark, data_dir))

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.operators.grouping import not_null
+from ridelens.session import broadcast_up_to, stored
 
 _CNT = "_cnt"
 _UPTO = "_upto"
@@ -36,6 +37,9 @@ SLICES = 64
 # Distinct values one slice is meant to hold; a group with fewer values is ranked in one slice.
 VALUES_PER_SLICE = 20000
 
+# Groups whose fences are broadcast (a few numbers each); more are joined by a shuffle.
+BROADCAST_GROUPS = 100_000
+
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -196,11 +200,12 @@ def box_stats(
 def box_outliers(df: DataFrame, box: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
     """The rows of ``df`` whose ``value`` lies strictly beyond its group's fences.
 
-    ``box`` holds one row per group (from :func:`box_stats` with ``fences``);
-    Spark's adaptive planner broadcasts it when it is small.
+    ``box`` holds one row per group (from :func:`box_stats` with ``fences``). It is
+    computed and stored first; up to ``BROADCAST_GROUPS`` groups are broadcast, so the
+    rows of a large group stay where they are.
     """
     k = _keys(keys)
-    fences = box.select(*k, "low_fence", "high_fence")
+    fences = broadcast_up_to(BROADCAST_GROUPS, stored(box.select(*k, "low_fence", "high_fence"), "fences"))
     v = F.col(value)
     return (
         df.where(not_null(*k, value))

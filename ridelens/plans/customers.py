@@ -8,10 +8,11 @@ together, so the hot customer never lands in one task with all its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.operators.grouping import not_null
+from ridelens.plans.daily import daily_counts
 from ridelens.plans.rides import RIDES_CTE_SQL
 
 
@@ -138,6 +139,66 @@ def customer_value_rank(raw: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def active_customers_rolling(rides: DataFrame) -> DataFrame:
+    """Customers active in the last day, week and four weeks, for every calendar day.
+
+    Each booking date covers the days until the customer's next one, at most 28, so
+    a customer counts once a day and the days since the last booking say in which
+    windows. Counting needs no distinct step after that.
+    """
+    dates = customer_ride_dates(rides)
+    upcoming = F.lead("ride_date").over(Window.partitionBy("customer_id").orderBy("ride_date"))
+    covered = F.least(F.lit(28), F.coalesce(F.datediff(upcoming, "ride_date"), F.lit(28)))
+    active = (
+        dates.select("ride_date", covered.alias("_days"))
+        .select("ride_date", F.explode(F.sequence(F.lit(0), F.col("_days") - 1)).alias("_since"))
+        .groupBy(F.date_add("ride_date", F.col("_since")).alias("ride_date"))
+        .agg(
+            F.count_if(F.col("_since") < 1).alias("active_1d"),
+            F.count_if(F.col("_since") < 7).alias("active_7d"),
+            F.count(F.lit(1)).alias("active_28d"),
+        )
+    )
+    days = daily_counts(rides).select("ride_date")
+    return days.join(active, on="ride_date", how="left").fillna(0).orderBy("ride_date")
+
+
+def rebooking_after_cancellation(rides: DataFrame, seconds: int = 3600) -> DataFrame:
+    """How many failed bookings the customer replaces within an hour, per hour of the failed booking.
+
+    Bookings of a customer within one second are reduced to their smallest and
+    largest id, which tell whether a booking with another id follows. A window holds
+    the seconds of two such spans at most, however many bookings a customer has.
+    """
+    timed = rides.where(not_null("customer_id", "booking_ts")).select(
+        "customer_id", "booking_id", "hour", "cancelled_flag",
+        F.unix_seconds(F.col("booking_ts").cast("timestamp")).alias("_at"),
+    )
+    done = F.when(F.col("cancelled_flag") == 0, F.col("booking_id"))
+    ids = {"_any_lo": F.min("booking_id"), "_any_hi": F.max("booking_id"), "_done_lo": F.min(done), "_done_hi": F.max(done)}
+    moments = timed.groupBy("customer_id", "_at").agg(*[c.alias(name) for name, c in ids.items()])
+    span = F.floor(F.col("_at") / F.lit(seconds))
+    spread = moments.withColumn("_span", F.explode(F.array(span, span - 1)))
+    later = Window.partitionBy("customer_id", "_span").orderBy("_at").rangeBetween(1, seconds)
+    following = spread.select(
+        "customer_id", "_at", "_span",
+        *[(F.min(name) if name.endswith("lo") else F.max(name)).over(later).alias(name) for name in ids],
+    ).where(F.col("_span") == span)
+    own = F.col("booking_id")
+
+    def replaced(kind: str) -> Column:
+        return F.count_if((F.col(f"_{kind}_lo") != own) | (F.col(f"_{kind}_hi") != own))
+
+    return (
+        timed.where(F.col("cancelled_flag") == 1)
+        .join(following, on=["customer_id", "_at"])
+        .groupBy("hour")
+        .agg(F.count(F.lit(1)).alias("failed"), replaced("any").alias("rebooked"), replaced("done").alias("recovered"))
+        .withColumn("lost_pct", (F.col("failed") - F.col("recovered")) * F.lit(100.0) / F.col("failed"))
+        .orderBy("hour")
+    )
+
+
 # Reference SQL (DuckDB) stating each result over the stored tables.
 
 TOP_CUSTOMERS_SQL = """
@@ -182,3 +243,26 @@ _v AS (SELECT customer_id, sum(booking_value) AS completed_value FROM rides
 _r AS (SELECT *, CAST(rank() OVER (ORDER BY completed_value DESC) AS INTEGER) AS value_rank FROM _v)
 SELECT customer_id, completed_value, value_rank FROM _r WHERE value_rank <= 20
 """
+
+ACTIVE_CUSTOMERS_ROLLING_SQL = "WITH" + RIDES_CTE_SQL + """,
+_days AS (SELECT CAST(unnest(generate_series(min(ride_date), max(ride_date), INTERVAL 1 DAY)) AS DATE) AS d FROM rides),
+_a AS (SELECT DISTINCT customer_id, ride_date FROM rides WHERE customer_id IS NOT NULL AND ride_date IS NOT NULL)
+SELECT d AS ride_date, count(DISTINCT customer_id) FILTER (WHERE ride_date = d) AS active_1d,
+       count(DISTINCT customer_id) FILTER (WHERE ride_date > d - 7) AS active_7d,
+       count(DISTINCT customer_id) AS active_28d
+FROM _days LEFT JOIN _a ON ride_date <= d AND ride_date > d - 28 GROUP BY d
+"""
+
+REBOOKING_AFTER_CANCELLATION_SQL = "WITH" + RIDES_CTE_SQL + """,
+_t AS (SELECT row_number() OVER () AS i, customer_id, booking_id, hour, cancelled_flag, booking_ts FROM rides
+       WHERE customer_id IS NOT NULL AND booking_ts IS NOT NULL),
+_f AS (SELECT f.i, any_value(f.hour) AS hour, count(r.i) > 0 AS rebooked,
+              count(r.i) FILTER (WHERE r.cancelled_flag = 0) > 0 AS recovered
+       FROM _t f LEFT JOIN _t r ON r.customer_id = f.customer_id AND r.booking_id <> f.booking_id
+            AND r.booking_ts > f.booking_ts AND r.booking_ts <= f.booking_ts + INTERVAL 1 HOUR
+       WHERE f.cancelled_flag = 1 GROUP BY f.i)
+SELECT hour, count(*) AS failed, count(*) FILTER (WHERE rebooked) AS rebooked,
+       count(*) FILTER (WHERE recovered) AS recovered,
+       100.0::DOUBLE * count(*) FILTER (WHERE NOT recovered) / count(*) AS lost_pct
+FROM _f GROUP BY hour
+"""

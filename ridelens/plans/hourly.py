@@ -7,9 +7,10 @@ analyses grouped by hour and still count everywhere else.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridelens.functions.parsing import weekday_name
-from ridelens.operators.crosstab import densify, share_within, sparse_counts
+from ridelens.operators.crosstab import crosstab, densify, share_within, sparse_counts
 from ridelens.operators.distribution import box_stats
 from ridelens.operators.grouping import (
     group_mean,
@@ -113,6 +114,15 @@ def vehicle_share_by_hour(rides: DataFrame) -> DataFrame:
     return share_within(dense, "hour").select("hour", "vehicle_type", "pct").orderBy("hour", "vehicle_type")
 
 
+def reason_by_hour(rides: DataFrame) -> DataFrame:
+    """Why rides fail at each hour: reasons of bookings not completed, as a dense matrix; each hour sums to 100."""
+    failed = rides.where(F.col("cancelled_flag") == 1)
+    dense = crosstab(failed, "incomplete_rides_reason", "hour")
+    return share_within(dense, "hour").select("hour", "incomplete_rides_reason", "rides", "pct").orderBy(
+        "hour", "incomplete_rides_reason"
+    )
+
+
 # Reference SQL (DuckDB) stating each result over the stored tables.
 RIDES_PER_HOUR_SQL = "WITH" + RIDES_CTE_SQL + """
 SELECT hour, count(*) AS rides FROM rides WHERE hour IS NOT NULL GROUP BY hour
@@ -185,3 +195,14 @@ _d AS (SELECT h.hour, v.vehicle_type, COALESCE(_c.n, 0) AS n
        LEFT JOIN _c ON _c.hour = h.hour AND _c.vehicle_type = v.vehicle_type)
 SELECT hour, vehicle_type, 100.0::DOUBLE * n / sum(n) OVER (PARTITION BY hour) AS pct FROM _d
 """
+
+REASON_BY_HOUR_SQL = "WITH" + RIDES_CTE_SQL + """,
+_t AS (SELECT hour, incomplete_rides_reason AS reason FROM rides
+       WHERE cancelled_flag = 1 AND hour IS NOT NULL AND incomplete_rides_reason IS NOT NULL),
+_c AS (SELECT hour, reason, count(*) AS n FROM _t GROUP BY ALL),
+_d AS (SELECT x.hour, y.reason, COALESCE(_c.n, 0) AS n
+       FROM (SELECT DISTINCT hour FROM _t) x CROSS JOIN (SELECT DISTINCT reason FROM _t) y
+       LEFT JOIN _c ON _c.hour = x.hour AND _c.reason = y.reason)
+SELECT hour, reason AS incomplete_rides_reason, CAST(n AS BIGINT) AS rides,
+       100.0::DOUBLE * n / sum(n) OVER (PARTITION BY hour) AS pct FROM _d
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ from ridelens.plans.rides import RIDES_CTE_SQL, box_sql
 # Measures whose whole-table fences and outliers are reported.
 MEASURES = ["avg_ctat", "booking_value", "ride_distance"]
 
+# Measures whose correlations are reported, in the order of the pairs.
+CORRELATED_MEASURES = ["avg_ctat", "booking_value", "customer_rating", "driver_rating", "ride_distance"]
+
+# Dimensions of the dashboard's cube.
+CUBE_DIMENSIONS = ["hour", "day_of_week", "vehicle_type", "pickup_location"]
+
 
 def status_share_by_vehicle(rides: DataFrame) -> DataFrame:
     """Status mix of each vehicle type; each vehicle's column sums to 100."""
@@ -168,6 +176,64 @@ def outlier_rows(rides: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def customer_rating_by_driver_rating_share(rides: DataFrame) -> DataFrame:
+    """How customers rate the drivers of each rating; each driver rating sums to 100."""
+    shares = share_within(rating_matrix(rides), "driver_rating")
+    return shares.select("driver_rating", "customer_rating", "pct").orderBy("driver_rating", "customer_rating")
+
+
+def measure_correlations(rides: DataFrame) -> DataFrame:
+    """Pearson correlation of every two booking measures over the rows that have both.
+
+    NULL when fewer than two rows have both or when either measure does not vary
+    there. All pairs come from one aggregate over one scan.
+    """
+    aggs, pairs = [], []
+    for i, (a, b) in enumerate(combinations(CORRELATED_MEASURES, 2)):
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        aggs += [F.count_if(both).alias(f"n{i}"), F.corr(a, b).alias(f"r{i}")]
+        varies = F.lit(True)
+        for side, measure in enumerate((a, b)):
+            shared = F.when(both, F.col(measure))
+            aggs += [F.min(shared).alias(f"lo{i}_{side}"), F.max(shared).alias(f"hi{i}_{side}")]
+            varies = varies & (F.col(f"lo{i}_{side}") < F.col(f"hi{i}_{side}"))
+        r = F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"r{i}"))))
+        pairs.append(
+            F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), F.col(f"n{i}").alias("n"), r.alias("correlation"))
+        )
+    return rides.agg(*aggs).select(F.inline(F.array(*pairs)))
+
+
+def ride_kpi_cube(rides: DataFrame) -> DataFrame:
+    """Demand, cancellations, value, arrival time and customers for every combination of the dashboard's dimensions.
+
+    A NULL dimension means all its values; rows that lack a value are left out of
+    the combinations with that dimension. Bookings are first summed per customer
+    and full combination, so the subtotals are built from those sums.
+    """
+    sums = rides.groupBy(*CUBE_DIMENSIONS, "customer_id").agg(
+        F.count(F.lit(1)).alias("_rides"),
+        F.sum("cancelled_flag").alias("_cancelled"),
+        F.sum("booking_value").alias("_value"),
+        F.count("booking_value").alias("_values"),
+        F.sum("avg_ctat").alias("_ctat"),
+        F.count("avg_ctat").alias("_ctats"),
+    )
+    cells = sums.cube(*CUBE_DIMENSIONS).agg(
+        F.sum("_rides").alias("rides"),
+        (F.sum("_cancelled") * F.lit(100.0) / F.sum("_rides")).alias("cancel_rate_pct"),
+        F.sum("_value").alias("total_value"),
+        F.try_divide(F.sum("_value"), F.sum("_values")).alias("avg_value"),
+        F.try_divide(F.sum("_ctat"), F.sum("_ctats")).alias("avg_ctat"),
+        F.count_distinct("customer_id").alias("customers"),
+        *[F.grouping(d).alias(f"_all_{d}") for d in CUBE_DIMENSIONS],
+    )
+    known = F.lit(True)
+    for d in CUBE_DIMENSIONS:
+        known = known & ((F.col(f"_all_{d}") == 1) | F.col(d).isNotNull())
+    return cells.where(known & F.col("rides").isNotNull()).drop(*[f"_all_{d}" for d in CUBE_DIMENSIONS])
+
+
 # Reference SQL (DuckDB) stating each result over the stored tables.
 
 _DENSE_SHARE_SQL = "WITH" + RIDES_CTE_SQL + """,
@@ -278,3 +344,26 @@ SELECT _m2.measure, _m2.vehicle_type, booking_id, value,
 FROM _m2 JOIN _f ON _m2.measure = _f.measure AND _m2.vehicle_type = _f.vehicle_type
 WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
 """
+
+CUSTOMER_RATING_BY_DRIVER_RATING_SHARE_SQL = f"""
+SELECT driver_rating, customer_rating, 100.0::DOUBLE * rides / sum(rides) OVER (PARTITION BY driver_rating) AS pct
+FROM ({RATING_MATRIX_SQL})
+"""
+
+MEASURE_CORRELATIONS_SQL = "WITH" + RIDES_CTE_SQL + " UNION ALL ".join(
+    f"""
+SELECT '{a}' AS measure_a, '{b}' AS measure_b, count(*) AS n,
+       CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS correlation
+FROM rides WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
+    for a, b in combinations(CORRELATED_MEASURES, 2)
+)
+
+RIDE_KPI_CUBE_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT hour, day_of_week, vehicle_type, pickup_location, count(*) AS rides,
+       100.0::DOUBLE * sum(cancelled_flag) / count(*) AS cancel_rate_pct, sum(booking_value) AS total_value,
+       avg(booking_value) AS avg_value, avg(avg_ctat) AS avg_ctat, count(DISTINCT customer_id) AS customers
+FROM rides GROUP BY CUBE (hour, day_of_week, vehicle_type, pickup_location)
+HAVING (grouping(hour) = 1 OR hour IS NOT NULL) AND (grouping(day_of_week) = 1 OR day_of_week IS NOT NULL)
+   AND (grouping(vehicle_type) = 1 OR vehicle_type IS NOT NULL)
+   AND (grouping(pickup_location) = 1 OR pickup_location IS NOT NULL)
+"""

@@ -79,3 +79,14 @@ def test_no_cross_join_or_python(spark, sf001, name):
     plan = df._jdf.queryExecution().optimizedPlan().toString() + _plan(df)
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "Join Cross"):
         assert node not in plan, node
+
+
+@pytest.mark.parametrize("name", ["outlier_rows", "box_outliers", "approx_value_box_by_vehicle"])
+def test_rows_meet_their_fences_without_a_shuffle(spark, sf001, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
