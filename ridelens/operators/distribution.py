@@ -5,13 +5,12 @@ value with its number of occurrences. Spark builds it with a partial
 aggregate before the shuffle, so repeated values (prices, minutes and
 kilometres with one or two decimals) collapse on the map side.
 
-Ranks are exact and never need a whole group in one task: each group's value
-range is cut into slices, the slice totals give each slice's offset (a window
-over at most ``SLICES`` rows per group), and values are ranked within their
-slice. A group holding a third of all rows is therefore spread over many
-tasks. Fences, whiskers, outliers and densities then follow from small
-per-group tables joined back to the distinct values, so the raw rows are
-scanned once.
+Ranks are exact and never need a whole group in one task: the table is dealt
+out by range of group and value, in parts of about equal numbers of distinct
+values, and stored with the number of each part. The totals of the parts give
+each part's offset, and only the parts that hold a wanted rank are sorted.
+Fences, whiskers, outliers and densities follow from small per-group tables
+joined back to the stored values, so the raw rows are scanned once.
 
 Quantiles interpolate linearly between sorted values at position p*(n-1).
 """
@@ -30,12 +29,7 @@ from ridelens.session import broadcast_up_to, stored
 _CNT = "_cnt"
 _UPTO = "_upto"
 _N = "_n"
-
-# Most value-range slices per group when ranking; a hot group is ranked by up to this many tasks.
-SLICES = 64
-
-# Distinct values one slice is meant to hold; a group with fewer values is ranked in one slice.
-VALUES_PER_SLICE = 20000
+_SLICE = "_slice"
 
 # Groups whose fences are broadcast (a few numbers each); more are joined by a shuffle.
 BROADCAST_GROUPS = 100_000
@@ -51,38 +45,10 @@ def weighted_values(df: DataFrame, keys: str | Sequence[str], value: str) -> Dat
     return df.where(not_null(*k, value)).groupBy(*k, value).agg(F.count(F.lit(1)).alias(_CNT))
 
 
-def ranked_values(
-    wv: DataFrame,
-    keys: list[str],
-    value: str,
-    slices: int = SLICES,
-    values_per_slice: int = VALUES_PER_SLICE,
-) -> DataFrame:
-    """Add ``_upto`` (values up to and including this one in its group) and ``_n`` (group size).
-
-    Each group's range [min, max] is cut into equal slices, one per
-    ``values_per_slice`` distinct values and at most ``slices``; slice totals
-    are summed in slice order into offsets, and each value's running count
-    inside its slice is added to its slice's offset.
-    """
-    x = F.col(value)
-    bounds = wv.groupBy(*keys).agg(
-        F.min(value).alias("_lo"),
-        F.max(value).alias("_hi"),
-        F.sum(_CNT).alias(_N),
-        F.count(F.lit(1)).alias("_distinct"),
-    )
-    parts = F.least(F.lit(slices), F.greatest(F.lit(1), F.ceil(F.col("_distinct") / F.lit(values_per_slice))))
-    width = F.col("_hi") - F.col("_lo")
-    position = F.floor((x - F.col("_lo")) / width * parts)
-    sliced = wv.join(bounds, on=keys).withColumn(
-        "_slice", F.when(width > 0, F.least(position, parts - F.lit(1))).otherwise(F.lit(0)).cast("int")
-    )
-    totals = sliced.groupBy(*keys, "_slice").agg(F.sum(_CNT).alias("_in_slice"))
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_slice", F.coalesce(F.sum("_in_slice").over(earlier), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*keys, "_slice").orderBy(x).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(offsets, on=[*keys, "_slice"]).withColumn(_UPTO, F.col("_offset") + F.sum(_CNT).over(within))
+def in_slices(wv: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The (keys, value, ``_cnt``) table stored in order of group and value, with ``_slice`` numbering its parts."""
+    ranged = wv.repartitionByRange(*keys, value).withColumn(_SLICE, F.spark_partition_id())
+    return stored(ranged, "distinct-values")
 
 
 def _value_at_rank(rank: Column, value: str) -> Column:
@@ -91,18 +57,33 @@ def _value_at_rank(rank: Column, value: str) -> Column:
 
 
 def _quantile_table(
-    wv: DataFrame,
-    keys: list[str],
-    value: str,
-    probs: dict[str, float],
-    with_mean: bool,
-    values_per_slice: int = VALUES_PER_SLICE,
+    sliced: DataFrame, keys: list[str], value: str, probs: dict[str, float], with_mean: bool
 ) -> DataFrame:
-    """One row per group: ``n``, optionally ``mean``, and each quantile of ``probs``."""
-    ranked = ranked_values(wv, keys, value, values_per_slice=values_per_slice)
+    """One row per group: ``n``, optionally ``mean``, and each quantile of ``probs``, from :func:`in_slices`."""
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*keys, _SLICE).agg(
+        F.sum(_CNT).alias("_in_slice"), F.sum(F.col(value) * F.col(_CNT)).alias("_slice_sum")
+    )
+    slices = totals.select(
+        *keys,
+        _SLICE,
+        "_in_slice",
+        F.coalesce(F.sum("_in_slice").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_in_slice").over(group).alias(_N),
+        (F.sum("_slice_sum").over(group) / F.sum("_in_slice").over(group)).alias("_mean"),
+    )
+    wanted = F.lit(False)
+    for p in probs.values():
+        pos = (F.col(_N) - F.lit(1)).cast("double") * F.lit(float(p))
+        wanted = wanted | ((F.ceil(pos) >= F.col("_offset")) & (F.floor(pos) < F.col("_offset") + F.col("_in_slice")))
+    within = Window.partitionBy(*keys, _SLICE).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = sliced.join(slices.where(wanted), on=[*keys, _SLICE]).withColumn(
+        _UPTO, F.col("_offset") + F.sum(_CNT).over(within)
+    )
     aggs = [F.first(_N).alias("n")]
     if with_mean:
-        aggs.append((F.sum(F.col(value) * F.col(_CNT)) / F.sum(_CNT)).alias("mean"))
+        aggs.append(F.first("_mean").alias("mean"))
     for name, p in probs.items():
         pos = (F.col(_N) - F.lit(1)).cast("double") * F.lit(float(p))
         aggs.append(F.max(_value_at_rank(F.floor(pos), value)).alias(f"_{name}_lo"))
@@ -122,7 +103,6 @@ def quantiles(
     value: str,
     probs: dict[str, float],
     with_mean: bool = False,
-    values_per_slice: int = VALUES_PER_SLICE,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per non-NULL key.
 
@@ -130,7 +110,7 @@ def quantiles(
     column per entry of ``probs``. Groups without values have no row.
     """
     k = _keys(keys)
-    return _quantile_table(weighted_values(df, k, value), k, value, probs, with_mean, values_per_slice)
+    return _quantile_table(in_slices(weighted_values(df, k, value), k, value), k, value, probs, with_mean)
 
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -143,10 +123,10 @@ def box_from_weighted(
     keys: list[str],
     value: str,
     fences: bool = False,
-    values_per_slice: int = VALUES_PER_SLICE,
 ) -> DataFrame:
     """Box-plot statistics from a (keys, value, ``_cnt``) table; see :func:`box_stats`."""
-    quarts = _quantile_table(wv, keys, value, QUARTILES, False, values_per_slice)
+    wv = in_slices(wv, keys, value)
+    quarts = _quantile_table(wv, keys, value, QUARTILES, False)
     iqr = F.col("q3") - F.col("q1")
     quarts = quarts.withColumns(
         {"low_fence": F.col("q1") - F.lit(1.5) * iqr, "high_fence": F.col("q3") + F.lit(1.5) * iqr}
@@ -183,7 +163,6 @@ def box_stats(
     keys: str | Sequence[str],
     value: str,
     fences: bool = False,
-    values_per_slice: int = VALUES_PER_SLICE,
 ) -> DataFrame:
     """Box-plot statistics of ``value`` per non-NULL key.
 
@@ -194,7 +173,7 @@ def box_stats(
     returned as ``low_fence`` and ``high_fence``.
     """
     k = _keys(keys)
-    return box_from_weighted(weighted_values(df, k, value), k, value, fences, values_per_slice)
+    return box_from_weighted(weighted_values(df, k, value), k, value, fences)
 
 
 def box_outliers(df: DataFrame, box: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
@@ -233,7 +212,7 @@ def group_density(
     Returns keys, ``grid_index``, ``value`` (the grid point) and ``density``.
     """
     k = _keys(keys)
-    wv = weighted_values(df, k, value)
+    wv = stored(weighted_values(df, k, value), "distinct-values")
     x = F.col(value)
     c = F.col(_CNT)
     first = wv.groupBy(*k).agg(

@@ -104,14 +104,20 @@ def test_quantiles_exact_for_a_hot_group_spanning_many_slices(spark):
     hot = np.concatenate([rng.normal(50, 20, 6000).round(2), np.full(3000, 42.0), rng.exponential(5, 1000).round(3)])
     data = [("hot", float(v)) for v in hot] + [("cold", 1.0), ("cold", 3.0)]
     df = spark.createDataFrame(data, "k string, v double").repartition(7)
-    # A small slice size makes the hot group span all 64 slices, as a far larger group would.
+    # Without merging of small partitions the hot group spans many slices, as a far larger group would.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
     probs = {"p01": 0.01, "q1": 0.25, "median": 0.5, "p99": 0.99}
-    got = {r.k: r for r in dist.quantiles(df, "k", "v", probs, values_per_slice=50).collect()}
+    got = {r.k: r for r in dist.quantiles(df, "k", "v", probs).collect()}
     for name, p in (("p01", 1), ("q1", 25), ("median", 50), ("p99", 99)):
         assert math.isclose(got["hot"][name], float(np.percentile(hot, p)), rel_tol=1e-12, abs_tol=1e-9)
     assert got["hot"].n == len(hot)
     assert (got["cold"].q1, got["cold"].median) == (1.5, 2.0)
-    box = {r.k: r for r in dist.box_stats(df, "k", "v", values_per_slice=50).collect()}
+    box = {r.k: r for r in dist.box_stats(df, "k", "v").collect()}
+    values = dist.weighted_values(df, "k", "v")
+    sizes = [r["count"] for r in dist.in_slices(values, ["k"], "v").groupBy("_slice").count().collect()]
+    spark.conf.unset(merging)
+    assert len(sizes) > 4 and max(sizes) < 2 * sum(sizes) / len(sizes)
     q1, q3 = np.percentile(hot, [25, 75])
     fence_lo, fence_hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     assert box["hot"].outliers == int(((hot < fence_lo) | (hot > fence_hi)).sum())
