@@ -17,7 +17,7 @@ from ridelens.llm.fingerprints import near_duplicates
 from ridelens.llm.line_dedup import without_repeated_lines
 from ridelens.llm.packing import packed_documents
 from ridelens.llm.quality import THRESHOLD, fit_quality_rules, score_quality
-from ridelens.llm.tables import stored
+from ridelens.session import stored
 from ridelens.sources.tables import read_table
 
 

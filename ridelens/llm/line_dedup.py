@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.links import sorted_groups
-from ridelens.llm.tables import broadcast_up_to, stored
-from ridelens.session import ensure_checkpoint_dir
+from ridelens.session import broadcast_up_to, ensure_checkpoint_dir, stored
 
 SIMILARITY = 0.8
 #: Lines of fewer distinct words recur by chance and are left alone.

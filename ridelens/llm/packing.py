@@ -21,8 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.tables import stored
-from ridelens.session import ensure_checkpoint_dir
+from ridelens.session import ensure_checkpoint_dir, stored
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.tables import stored
-from ridelens.session import ensure_checkpoint_dir
+from ridelens.session import ensure_checkpoint_dir, stored
 
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
