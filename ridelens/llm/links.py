@@ -45,12 +45,15 @@ def compare_in_buckets(
     ``compare(left, right)`` the rows of two blocks of it; both return a batch with
     the columns of ``links``, a DDL schema. A bucket of more than ``BLOCK_ROWS``
     rows is dealt out by row hash as pairs of blocks, which other tasks compare, so
-    no bucket is one task's work and every pair of rows is compared.
+    no bucket is one task's work and every pair of rows is compared. On the way the
+    other columns are numbered, so they may have any name.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    payload = [c for c in rows.columns if c != "bucket"]
+    given = [c for c in rows.columns if c != "bucket"]
+    payload = [f"given_{k}" for k in range(len(given))]
     names = [f.split()[0] for f in links.split(",")]
-    spill = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "bucket")
+    ordered = rows.select("bucket", *[F.col(c).alias(n) for c, n in zip(given, payload)])
+    spill = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ordered.schema if f.name != "bucket")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in sorted_groups(batches, "bucket"):
@@ -64,7 +67,7 @@ def compare_in_buckets(
                         empty = [pa.nulls(batch.num_rows, found_schema.field(n).type) for n in names]
                         yield pa.RecordBatch.from_arrays([*empty, *batch.columns], schema=scan_schema)
                 else:
-                    found = compare(group, None)
+                    found = compare(group.rename_columns(["bucket", *given]), None)
                     if found.num_rows:
                         empty = [pa.nulls(found.num_rows, f.type) for f in scan_schema][len(names):]
                         yield pa.RecordBatch.from_arrays([*found.columns, *empty], schema=scan_schema)
@@ -74,9 +77,9 @@ def compare_in_buckets(
             keys = table.column("pair").to_numpy()
             starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
             for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
-                group = table.slice(start, end - start).drop(["pair"])
+                group = table.slice(start, end - start)
                 side = group.column("side").to_numpy()
-                left, right = (group.filter(pa.array(side == k)).drop(["side"]) for k in (0, 1))
+                left, right = (group.filter(pa.array(side == k)).select(payload).rename_columns(given) for k in (0, 1))
                 found = compare(left, right if right.num_rows else None) if left.num_rows else None
                 if found is not None and found.num_rows:
                     yield found
@@ -85,7 +88,6 @@ def compare_in_buckets(
     from pyspark.sql.types import StructType
 
     found_schema = to_arrow_schema(StructType.fromDDL(links))
-    ordered = rows.select("bucket", *payload)
     scan_schema = pa.schema([*found_schema, *to_arrow_schema(ordered.schema)])
     first = (
         ordered.repartition("bucket").sortWithinPartitions("bucket")

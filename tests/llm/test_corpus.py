@@ -212,6 +212,21 @@ def test_vectors_link_as_brute_force_does(spark):
     assert all((got[k].n_links, got[k].component_id, got[k].kept) == (0, k, True) for k in range(900, 906))
 
 
+def test_vectors_of_one_crowded_list_are_all_compared(spark):
+    rng = np.random.default_rng(9)
+    around = np.eye(1, 8)[0] + rng.normal(size=(4500, 8)) * 0.01
+    rows = [(k, [float(x) for x in p], 1) for k, p in enumerate([*around, *around[:1].repeat(5000, axis=0)])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
+    # Two pivots at most describe every vector, so that all share a list.
+    pivots = vectors.PIVOTS
+    vectors.PIVOTS = 2
+    try:
+        got = vectors.near_vectors(table).collect()
+    finally:
+        vectors.PIVOTS = pivots
+    assert len(got) == len(rows) and all((r.n_links, r.component_id) == (len(rows) - 1, 0) for r in got)
+
+
 def test_quality_rules_hold_on_documents_they_never_saw(spark):
     rng = random.Random(6)
     good = [(k, sentence(rng, 60).capitalize() + ".", 1) for k in range(300)]
