@@ -19,7 +19,7 @@ from ridelens.llm.links import compare_in_buckets, components, spanning
 from ridelens.session import broadcast_up_to, ensure_checkpoint_dir, stored
 
 SIMILARITY = 0.98
-#: Reference points, chosen far apart from a sample of the vectors, and how many of them describe a vector.
+#: Reference points per length, chosen far apart from a sample of about so many vectors, and how many of them describe a vector.
 PIVOTS = 256
 SAMPLE = 4096
 NEAREST = 5
@@ -44,6 +44,21 @@ def choose_pivots(sample: np.ndarray) -> np.ndarray:
     return sample[chosen]
 
 
+def pivots_by_length(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Pivots for every length of ``embedding`` that occurs, from a sample of each."""
+
+    def choose(table: pa.Table) -> pa.Table:
+        sample = table.sort_by("place").column("embedding").combine_chunks()
+        points = choose_pivots(_normal(sample.chunk(0) if isinstance(sample, pa.ChunkedArray) else sample))
+        return pa.table({"size": pa.array([points.shape[1]], pa.int32()), "points": pa.array([points.ravel()], pa.list_(pa.float64()))})
+
+    sized = vectors.select(F.size("embedding").alias("size"), "embedding", F.xxhash64("vec_id", "embedding").alias("place"))
+    n = sized.groupBy("size").agg(F.count("*").alias("n"))
+    share = F.pmod(F.col("place"), F.lit(1 << 30)) / (1 << 30)
+    sample = sized.join(F.broadcast(n), "size").where(share * F.col("n") < SAMPLE).select("size", "embedding", "place")
+    return {r.size: np.array(r.points).reshape(-1, r.size) for r in sample.groupBy("size").applyInArrow(choose, "size int, points array<double>").collect()}
+
+
 def _listed(pivots: dict[int, np.ndarray]):
     """A row per vector and pair of its nearest pivots; vectors with fewer than two pivots share one list."""
 
@@ -134,13 +149,9 @@ def near_vectors(
     alike = stored(
         rows.where(usable).distinct().groupBy("label", "embedding", "own").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors"
     )
-    sample = alike.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow().column(0).combine_chunks()
-    sizes = np.diff(sample.offsets.to_numpy())
-    pivots = {n: choose_pivots(_normal(sample.filter(pa.array(sizes == n)))) for n in np.unique(sizes).tolist()}
-    known = alike.where(F.size("embedding").isin(list(pivots)))
-    dtype = {f.name: f.dataType.simpleString() for f in known.schema}
-    listed = known.mapInArrow(
-        _listed(pivots), f"pair bigint, near array<int>, vec_id {dtype['vec_id']}, copies bigint, label {dtype['label']}, embedding {dtype['embedding']}"
+    dtype = {f.name: f.dataType.simpleString() for f in alike.schema}
+    listed = alike.mapInArrow(
+        _listed(pivots_by_length(alike)), f"pair bigint, near array<int>, vec_id {dtype['vec_id']}, copies bigint, label {dtype['label']}, embedding {dtype['embedding']}"
     )
     bucketed = listed.select(F.xxhash64("pair", "label", F.size("embedding")).alias("bucket"), "pair", "near", "vec_id", "copies", "embedding")
     found = compare_in_buckets(bucketed, _linked(similarity), "a bigint, b bigint, n bigint").checkpoint()

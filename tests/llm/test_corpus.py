@@ -214,19 +214,27 @@ def test_vectors_link_as_brute_force_does(spark):
 
 def test_vectors_of_one_crowded_list_are_all_compared(spark):
     rng = np.random.default_rng(9)
-    around = np.eye(1, 8)[0] + rng.normal(size=(4500, 8)) * 0.01
+    around = np.eye(1, 8)[0] + rng.normal(size=(4500, 8)) * 0.0001
     rows = [(k, [float(x) for x in p], 1) for k, p in enumerate([*around, *around[:1].repeat(5000, axis=0)])]
-    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
-    # Two pivots at most describe every vector, so that all share a list.
-    pivots = vectors.PIVOTS
-    vectors.PIVOTS = 2
-    try:
-        got = vectors.near_vectors(table).collect()
-    finally:
-        vectors.PIVOTS = pivots
+    # Vectors of another label become the pivots, so that the close ones all share a list.
+    others = [(10000 + k, [float(x) for x in p], 2) for k, p in enumerate(rng.normal(size=(600, 8)))]
+    table = spark.createDataFrame(rows + others, "vec_id bigint, embedding array<float>, label int")
+    got = vectors.near_vectors(table).where("vec_id < 10000").collect()
     assert len(got) == len(rows) and all((r.n_links, r.component_id) == (len(rows) - 1, 0) for r in got)
 
 
+def test_vectors_of_rare_lengths_are_linked_in_large_tables(spark):
+    rng = np.random.default_rng(10)
+    rows = [(k, [float(x) for x in p], 1) for k, p in enumerate(rng.normal(size=(3 * vectors.SAMPLE, 8)))]
+    first = len(rows)
+    for size in range(9, 29):
+        point = [float(x) for x in rng.normal(size=size)]
+        rows += [(len(rows), point, 1), (len(rows) + 1, [point[0] + 0.001, *point[1:]], 1)]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int"), similarity=0.999)
+    rare = {r.vec_id: (r.n_links, r.component_id) for r in got.where(f"vec_id >= {first}").collect()}
+    assert rare == {k: (1, k - (k - first) % 2) for k in range(first, len(rows))}
+
+
 def test_quality_rules_hold_on_documents_they_never_saw(spark):
     rng = random.Random(6)
     good = [(k, sentence(rng, 60).capitalize() + ".", 1) for k in range(300)]
