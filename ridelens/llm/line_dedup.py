@@ -22,8 +22,6 @@ from ridelens.llm.links import sorted_groups
 from ridelens.session import broadcast_up_to, ensure_checkpoint_dir, stored
 
 SIMILARITY = 0.8
-#: Lines of fewer distinct words recur by chance and are left alone.
-LEAST_WORDS = 5
 #: Words are counted in so many hash buckets, which bounds what each task is sent (4 bytes a bucket).
 COUNT_BITS = 18
 REST_BITS = 44 - COUNT_BITS
@@ -41,11 +39,14 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     lines = pc.split_pattern(pc.fill_null(texts, ""), "\n")
     offsets = lines.offsets.to_numpy()
     per_text = np.diff(offsets)
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(lines.flatten()))
+    trimmed = pc.ascii_trim_whitespace(lines.flatten())
+    words = pc.ascii_split_whitespace(trimmed)
     sizes = np.diff(words.offsets.to_numpy())
     coded = words.flatten().dictionary_encode()
     hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
     flat = hashes[coded.indices.to_numpy()] if len(coded) else np.zeros(0, np.uint64)
+    blank = pc.equal(trimmed, "").to_numpy(zero_copy_only=False)  # split into one empty word
+    flat, sizes = flat[np.repeat(~blank, sizes)], np.where(blank, 0, sizes)
     text = np.repeat(np.arange(len(per_text)), per_text)
     return text, np.arange(len(text)) - np.repeat(offsets[:-1] - offsets[0], per_text), sizes, flat
 
@@ -91,7 +92,7 @@ def _by_rarity(flat: np.ndarray, sizes: np.ndarray, ranks: np.ndarray) -> tuple[
     return tuple(np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 2
 
 
-def _prefixes(ranks: np.ndarray, similarity: float, least_words: int):
+def _prefixes(ranks: np.ndarray, similarity: float):
     """Per line: two order-free sums that identify its word set, its size, parity bits and rarest words."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,11 +101,9 @@ def _prefixes(ranks: np.ndarray, similarity: float, least_words: int):
             text, number, sizes, flat = _word_hashes(batch.column("text"))
             line, word = _by_rarity(flat, sizes, ranks)
             n = np.bincount(line, minlength=len(sizes))
-            kept = np.flatnonzero(n >= max(1, least_words))
+            kept = np.flatnonzero(n)
             if not len(kept):
                 continue
-            wanted = n[line] >= max(1, least_words)
-            line, word = line[wanted], word[wanted]
             sizes = n[kept]
             starts = np.r_[0, np.cumsum(sizes)[:-1]]
             mixed = (word.astype(np.uint64) + np.uint64(1)) * _MIX
@@ -206,16 +205,16 @@ def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
 
 
 def repeated_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, least_words: int = LEAST_WORDS
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
     """Every line with a similar earlier line: ``doc_id``, ``line_no`` (from 0) and one earlier match.
 
     Lines are ordered by document id and line number. A line counts as repeated if
     any earlier line, itself repeated or not, has a Jaccard similarity of at least
     ``similarity`` between the sets of words, which are runs without ASCII white
-    space. Lines of fewer than ``least_words`` distinct words, documents without
-    text and documents without an id take no part; rows that repeat an id are
-    taken as one document, of which one row's text counts.
+    space. Lines without words, documents without text and documents without an id
+    take no part; rows that repeat an id are taken as one document, of which one
+    row's text counts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
@@ -223,7 +222,7 @@ def repeated_lines(
     ranks = np.empty(len(order), np.uint64)
     ranks[order] = np.arange(len(order), dtype=np.uint64)
     lines = stored(
-        docs.mapInArrow(_prefixes(ranks, similarity, least_words), f"{LINE}, sum1 bigint, sum2 bigint, n int, bits1 bigint, bits2 bigint, head array<int>"),
+        docs.mapInArrow(_prefixes(ranks, similarity), f"{LINE}, sum1 bigint, sum2 bigint, n int, bits1 bigint, bits2 bigint, head array<int>"),
         "lines",
     )
     sets = stored(
@@ -253,7 +252,7 @@ def repeated_lines(
 
 
 def without_repeated_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, least_words: int = LEAST_WORDS
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
     """The rows of ``docs`` with repeated lines taken out of their text, and ``lines_removed`` added.
 
@@ -261,7 +260,7 @@ def without_repeated_lines(
     lines becomes empty; a null text stays null. Other columns are kept as they are.
     """
     gone = (
-        repeated_lines(docs, doc_id, text, similarity, least_words)
+        repeated_lines(docs, doc_id, text, similarity)
         .groupBy(F.col("doc_id").alias("_gone_id")).agg(F.collect_set("line_no").alias("_gone"))
     )
     joined = docs.join(gone, docs[doc_id] == gone["_gone_id"], "left")

@@ -81,7 +81,7 @@ def test_near_duplicates_match_brute_force(docs, texts):
 
 def test_repeated_lines_match_brute_force(docs, texts):
     sets = [(k, n, set(line.split())) for k, t in enumerate(texts) for n, line in enumerate((t or "").split("\n"))]
-    sets = [x for x in sets if len(x[2]) >= 5]
+    sets = [x for x in sets if x[2]]
     expected = {x[:2] for k, x in enumerate(sets) if any(len(x[2] & y[2]) >= 0.8 * len(x[2] | y[2]) - 1e-9 for y in sets[:k])}
     assert {(r.doc_id, r.line_no) for r in repeated_lines(docs).collect()} == expected
     cleaned = {r.doc_id: r for r in without_repeated_lines(docs).collect()}
