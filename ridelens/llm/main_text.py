@@ -23,25 +23,32 @@ HEAD_ONLY = set("meta title style script link base noscript template".split())
 #: Elements that stay within a line of text; all others start a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements, and words of class, id and role, that mark boilerplate.
+#: Elements, and whole names in class, id and role, that mark boilerplate.
 AGAINST = set(
     "nav footer aside form header menu navbar navigation breadcrumb breadcrumbs sidebar masthead banner contentinfo complementary search "
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr notice notices alert popup modal "
     "overlay newsletter subscribe subscription signup login share sharing social related recommended widget pagination pager toolbar copyright legal "
-    "comment comments commentlist respond reply replies disqus discussion".split()
+    "comment comments commentlist respond reply replies disqus discussion "
+    "site-header site-footer page-header page-footer site-navigation main-navigation main-nav nav-menu main-menu nav-links "
+    "left-sidebar right-sidebar sidebar-left sidebar-right widget-area ad-container ad-wrapper ad-slot ad-banner cookie-banner cookie-notice "
+    "cookie-consent newsletter-signup share-buttons social-links social-share related-posts related-articles disqus_thread "
+    "comment-list comment-body comment-content comments-area comments-section comment-respond".split()
 )
-IN_FAVOUR = {"article", "main", "content", "post", "entry", "story"}
+IN_FAVOUR = set("article main content post entry story main-content page-content post-content post-body entry-content article-content article-body story-body".split())
+#: What a mark of boilerplate costs the text it encloses, and the words from where on that can shrink to nothing.
+MARK_COST, LONG_TEXT = 6.0, 100
 #: What it costs to label neighbouring blocks differently, within one element and across elements.
 SAME_PARENT, OTHER_PARENT = 1.0, 0.15
 
 
 class _Blocks(HTMLParser):
-    """Cuts a page into blocks of (text, share of it in links, evidence of the enclosing elements, parent)."""
+    """Cuts a page into blocks of (text, share of it in links, whether it is in favoured elements, innermost mark, parent)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int]] = [("", 0, 0)]  # name, evidence, number
-        self.blocks: list[tuple[str, float, int, int]] = []
+        self.open: list[tuple[str, tuple[bool, int], int]] = [("", (False, 0), 0)]  # name, evidence, number
+        self.blocks: list[tuple[str, float, bool, int, int]] = []
+        self.marks = [0]  # the mark around each mark of boilerplate; the first stands for none
         self.text: list[str] = []
         self.linked = self.elements = 0
 
@@ -49,7 +56,7 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             parent = next(x[2] for x in reversed(self.open) if x[0] not in INLINE and x[0] not in ("p", "h1", "h2", "h3", "h4", "h5", "h6"))
-            self.blocks.append((text, self.linked / len(text), self.open[-1][1], parent))
+            self.blocks.append((text, self.linked / len(text), *self.open[-1][1], parent))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -66,16 +73,18 @@ class _Blocks(HTMLParser):
             self.elements += 1
             self.open.append((tag, self.evidence(tag, dict(attrs)), self.elements))
 
-    def evidence(self, tag: str, attrs: dict[str, str | None]) -> int:
-        above = self.open[-1][1]
-        if above < 0 or tag in ("html", "body"):
-            return above
-        words = {tag, *re.findall("[a-z]+", " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower())}
-        if tag == "header" and above > 0:
+    def evidence(self, tag: str, attrs: dict[str, str | None]) -> tuple[bool, int]:
+        """Whether the innermost sign is in favour of content, and the innermost mark of boilerplate."""
+        favoured, mark = self.open[-1][1]
+        if tag in INLINE or tag in ("html", "body"):
+            return favoured, mark
+        words = {tag, *" ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower().split()}
+        if tag == "header" and favoured:
             words.discard(tag)  # an article's own heading
         if words & AGAINST or "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "").lower():
-            return -1
-        return 1 if words & IN_FAVOUR else above
+            self.marks.append(mark)
+            return False, len(self.marks) - 1
+        return favoured or bool(words & ({"article", "main"} if mark else IN_FAVOUR)), mark
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -91,10 +100,27 @@ class _Blocks(HTMLParser):
             self.linked += len(data.strip()) if "a" in names else 0
 
 
-def _lean(text: str, linked: float, evidence: int) -> float:
+def _mark_costs(page: _Blocks) -> list[float]:
+    """What each mark costs the blocks inside: less, the more of the page's unlinked text it encloses beyond half.
+
+    An element that holds nearly all of a long text is a frame around the page, whatever its name says.
+    """
+    words = [0.0] * len(page.marks)
+    for text, linked, _, mark, _ in page.blocks:
+        words[mark] += (text.count(" ") + 1) * max(0.0, 1 - linked)
+    for mark in range(len(words) - 1, 0, -1):
+        words[page.marks[mark]] += words[mark]
+    costs = [0.0]
+    for mark in range(1, len(words)):
+        relief = max(0.0, 2 * words[mark] / words[0] - 1) * min(1.0, words[mark] / LONG_TEXT) if words[0] else 0.0
+        costs.append(max(costs[page.marks[mark]], MARK_COST * (1 - relief)))
+    return costs
+
+
+def _lean(text: str, linked: float, favoured: bool, cost: float) -> float:
     """How much rather a block is content, judged by itself; negative for boilerplate."""
     words = text.count(" ") + 1
-    return min(words, 40) / 10 - 0.8 + 0.8 * (text[-1] in ".!?:\"'") - 4 * linked + (-6, 0, 3)[evidence + 1]
+    return min(words, 40) / 10 - 0.8 + 0.8 * (text[-1] in ".!?:\"'") - 4 * linked + 3 * favoured - cost
 
 
 def minimum_cut(leans: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -145,13 +171,14 @@ def extract(html: str | None) -> str:
     page.close()
     page.cut()
     blocks = page.blocks
-    edges = [(k, k + 1, SAME_PARENT if a[3] == b[3] else OTHER_PARENT) for k, (a, b) in enumerate(zip(blocks, blocks[1:]))]
+    edges = [(k, k + 1, SAME_PARENT if a[-1] == b[-1] else OTHER_PARENT) for k, (a, b) in enumerate(zip(blocks, blocks[1:]))]
     last: dict[int, int] = {}
     for k, block in enumerate(blocks):
-        if last.get(block[3], k - 1) < k - 1:
-            edges.append((last[block[3]], k, SAME_PARENT))
-        last[block[3]] = k
-    content = minimum_cut([_lean(*block[:3]) for block in blocks], edges)
+        if last.get(block[-1], k - 1) < k - 1:
+            edges.append((last[block[-1]], k, SAME_PARENT))
+        last[block[-1]] = k
+    costs = _mark_costs(page)
+    content = minimum_cut([_lean(*block[:3], costs[block[3]]) for block in blocks], edges)
     return "\n\n".join(block[0] for block, kept in zip(blocks, content) if kept)
 
 

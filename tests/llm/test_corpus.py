@@ -196,6 +196,18 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert main_text.extract(None) == main_text.extract("") == main_text.extract("<nav>menu</nav>") == ""
 
 
+@pytest.mark.parametrize("frame", [
+    "<div class='content has-sidebar'>{}</div>", "<article class='post category-legal'>{}</article>", "<form id='aspnetForm'>{}</form>",
+    "<div class='sidebar'><article>{}</article></div>", "<div id='overlay'>{}</div>",
+])
+def test_main_text_survives_marks_on_the_frame_of_a_page(frame):
+    rng = random.Random(7)
+    article = [sentence(rng, n) + "." for n in (30, 12, 45, 25, 40)]
+    comments = "".join(f"<p>{sentence(rng, 12)}.</p>" for _ in range(4))
+    inside = "<nav><a href=/>Home</a></nav>" + "".join(f"<p>{p}</p>" for p in article) + f"<div id=comments>{comments}</div><footer>All rights reserved.</footer>"
+    assert main_text.extract(f"<body>{frame.format(inside)}</body>") == "\n\n".join(article)
+
+
 def test_vectors_link_as_brute_force_does(spark):
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(30, 16))
