@@ -90,6 +90,16 @@ def test_repeated_lines_match_brute_force(docs, texts):
         assert cleaned[k].text == kept
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    from corpus_pipeline import drop_near_duplicates
+
+    rng = random.Random(11)
+    first, second, third = (sentence(rng, 80) for _ in range(3))
+    rows = [(1, first), (1, first), (None, first), (2, first), (2, second), (None, third), (None, third)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert len(kept) == 3 and {tuple(r) for r in kept} == {(1, first), (2, second), (None, third)}
+
+
 def test_leaks_are_found_through_substitutions(spark):
     rng = random.Random(3)
     items = [(k, sentence(rng, 30)) for k in range(20)] + [(98, None), (99, "too short")]
