@@ -1,17 +1,19 @@
 """Licence texts and notices inside documents, by the Dice coefficient of their word pairs.
 
-Each passage of a document is compared with templates. Two sets of pairs can only be
-similar enough if their sizes are alike, so a passage's number of pairs rules out most
-templates before any pair is looked at, and texts without any of a few telling words
-of the templates are passed over. Everything is column expressions.
+A licence can stand anywhere in a document. Some pairs of each template, of which every
+similar passage holds at least one, show where it may begin and end; the words between
+are compared with the template. Texts without any of a few telling words of the
+templates are passed over. Everything is column expressions.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from functools import reduce
 from operator import or_
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +39,35 @@ You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2
 writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
 either express or implied. See the License for the specific language governing permissions and limitations under the License."""
 
-#: Templates by SPDX identifier: full texts of short licences, and the notices that name a licence.
+_BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution. """
+_BSD_3 = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission. """
+_BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING,
+BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED
+AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _gnu_header(name: str, version: str, later: bool) -> str:
+    """The usual notice at the top of a source file."""
+    terms = f"either version {version} of the License, or (at your option) any later version" if later else f"version {version} of the License"
+    return (
+        f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by the "
+        f"Free Software Foundation; {terms}. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+        f"without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."
+    )
+
+
+def _full_text(name: str) -> str:
+    return (Path(__file__).parent / "licence_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+#: Templates by SPDX identifier: full texts, the usual file headers, and the notices that name a licence.
 TEMPLATES = (
     ("MIT", _MIT),
     ("MIT", "Released under the MIT License."),
@@ -55,13 +85,46 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("BSD-2-Clause", _BSD_2 + _BSD_END),
+    ("BSD-3-Clause", _BSD_2 + _BSD_3 + _BSD_END),
+    *[
+        (f"{short}-{version}{'.0' if len(version) == 1 else ''}-{'or-later' if later else 'only'}", _gnu_header(name, version, later))
+        for short, name, versions in (
+            ("GPL", "General Public License", "23"), ("LGPL", "Lesser General Public License", ("2.1", "3")), ("AGPL", "Affero General Public License", "3")
+        )
+        for version in versions for later in (True, False)
+    ],
+    ("Apache-2.0", _full_text("Apache-2.0")),
+    ("GPL-2.0-only", _full_text("GPL-2")),
+    ("GPL-3.0-only", _full_text("GPL-3")),
+    ("LGPL-2.1-only", _full_text("LGPL-2.1")),
+    ("LGPL-3.0-only", _full_text("LGPL-3")),
+    ("MPL-2.0", _full_text("MPL-2.0")),
 )
+#: A place where a template may begin is one number: the template's, times this, plus the position shifted to stay positive.
+_PLACES, _SHIFT = 1 << 40, 1 << 24
 
 
 def word_pairs(text: str) -> list[str]:
-    """Different pairs of neighbouring words, lower-cased and without punctuation."""
+    """Pairs of neighbouring words in order, lower-cased and without punctuation."""
     words = re.findall(r"[^\W_]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def anchors(templates: list[list[str]], similarity: float) -> dict[str, list[int]]:
+    """Pairs that show where a template may begin, with the number of that place for a pair at position 0.
+
+    Of each template more pairs are taken than a similar passage can lack, rare and long ones first.
+    """
+    found: dict[str, list[int]] = {}
+    for k, pairs in enumerate(templates):
+        often = Counter(pairs)
+        n = int(len(often) * (1 - similarity / (2 - similarity)) + 1e-9) + 1
+        chosen = set(sorted(often, key=lambda pair: (often[pair], -len(pair), pair))[:n])
+        for at, pair in enumerate(pairs):
+            if pair in chosen:
+                found.setdefault(pair, []).append(k * _PLACES + _SHIFT - at)
+    return found
 
 
 def telling_words(templates: list[list[str]], similarity: float) -> list[str]:
@@ -81,15 +144,12 @@ def telling_words(templates: list[list[str]], similarity: float) -> list[str]:
     return chosen
 
 
-def _closest(pairs: Column, templates: list[tuple[str, list[str]]], similarity: float) -> Column:
-    """The best (similarity, licence) of the templates whose size allows one; null if none is similar enough."""
-    n = F.size(pairs)
-    scores = []
-    for licence, known in templates:
-        fits = (n >= len(known) * similarity / (2 - similarity)) & (n <= len(known) * (2 - similarity) / similarity)
-        dice = 2 * F.size(F.array_intersect(pairs, F.array(*map(F.lit, known)))) / (n + len(known))
-        scores.append(F.when(fits, F.struct(dice.alias("similarity"), F.lit(licence).alias("licence"))))
-    return F.array_max(F.array(*scores))
+def _apart(found: Column) -> Column:
+    """The passages without those that overlap one with more in common with its template."""
+    best_first = F.reverse(F.array_sort(found))
+    none = F.slice(best_first, 1, 0)
+    overlaps = lambda a, b: (a["first"] <= b["last"]) & (b["first"] <= a["last"])
+    return F.aggregate(best_first, none, lambda kept, x: F.when(F.exists(kept, lambda y: overlaps(x, y)), kept).otherwise(F.concat(kept, F.array(x))))
 
 
 def licence_passages(
@@ -97,31 +157,50 @@ def licence_passages(
 ) -> DataFrame:
     """Licences that passages of each document state: ``doc_id``, ``licence``, ``similarity`` and ``n_passages``.
 
-    Passages are the lines, the paragraphs between empty lines, and the whole text. A
-    passage counts for the template closest to it, if the Dice coefficient of their
-    different word pairs is at least ``similarity``; equally close ones go to the
-    identifier last in the alphabet. Null and empty texts state nothing, a passage
-    that is both line and paragraph counts once, and repeated rows add up.
+    A passage is any run of words about as long as a template, wherever it stands. It
+    counts if the Dice coefficient of their different word pairs is at least
+    ``similarity``. Of passages that overlap, the one with most pairs in common with its
+    template counts, then the closest, then the identifier last in the alphabet. Null
+    and empty texts state nothing, and repeated rows add up.
     """
     known = [(licence, word_pairs(words)) for licence, words in templates]
-    longest = max(len(pairs) for _, pairs in known) * (2 - similarity) / similarity
-    least = min(len(pairs) for _, pairs in known) * similarity / (2 - similarity)
+    places = anchors([pairs for _, pairs in known], similarity)
+    marks = telling_words([sorted(set(pairs)) for _, pairs in known], similarity)
     column = F.col(text)
-    marks = telling_words([pairs for _, pairs in known], similarity)
-    marked = lambda words: reduce(or_, [F.contains(F.lower(words), F.lit(mark)) for mark in marks])
-    passages = F.array_distinct(F.concat(F.split(column, "\n"), F.split(column, "\n[ \t\r]*\n"), F.array(column)))
-    words = F.split(F.trim(F.regexp_replace(F.lower("passage"), "[^\\p{L}\\p{N}]+", " ")), " ")
-    pairs = F.array_distinct(F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b)))
+    marked = reduce(or_, [F.contains(F.lower(column), F.lit(mark)) for mark in marks])
+    table = [{"licence": licence, "size": len(pairs), "pairs": sorted(set(pairs))} for licence, pairs in known]
+    template = F.get(F.from_json(F.lit(json.dumps(table)), "array<struct<licence:string,size:int,pairs:array<string>>>"), F.col("template"))
+    begins = F.from_json(F.lit(json.dumps(places)), "map<string,array<bigint>>")
+    words = F.split(F.trim(F.regexp_replace(F.lower(column), "[^\\p{L}\\p{N}]+", " ")), " ")
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
+    hits = F.filter(F.transform("pairs", lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))), lambda x: x["pair"].isin(list(places)))
+    starts = F.array_distinct(F.flatten(F.transform("hits", lambda x: F.transform(F.element_at(begins, x["pair"]), lambda place: place + x["at"]))))
+    # Words put in or left out move the end of a passage against its beginning, by so much at most.
+    slack = F.ceil(F.col("size") * (2 - 2 * similarity) / similarity)
+    near = F.filter("starts", lambda x: F.abs(x - F.col("start")) <= F.col("slack"))
+    ends = F.array_distinct(F.array(F.col("start"), F.array_min(near), F.array_max(near)))
+    first = F.greatest(F.col("start") % _PLACES - _SHIFT, F.lit(0))
+    last = F.least(F.col("end") % _PLACES - _SHIFT + F.col("size"), F.size("pairs")) - 1
+    common = F.size(F.array_intersect("passage", "known.pairs"))
+    dice = 2 * F.col("common") / (F.size("passage") + F.size("known.pairs"))
     return (
-        docs.where(marked(column))
-        .select(F.col(doc_id).alias("doc_id"), F.explode(passages).alias("passage"))
-        .where(marked(F.col("passage")))
-        .select("doc_id", words.alias("words"))
-        .where(F.size("words") > least)
-        .select("doc_id", F.filter(pairs, lambda pair: pair.isNotNull()).alias("pairs"))
-        .where(F.size("pairs") <= longest)
-        .select("doc_id", _closest(F.col("pairs"), known, similarity).alias("best"))
-        .where(F.col("best.similarity") >= similarity)
+        docs.where(marked)
+        .select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"), words.alias("words"))
+        .select("doc_id", "row", pairs.alias("pairs"))
+        .withColumn("pairs", F.filter("pairs", lambda pair: pair.isNotNull()))
+        .withColumn("hits", hits).where(F.size("hits") > 0)
+        .select("doc_id", "row", "pairs", starts.alias("starts"))
+        .select("*", F.explode("starts").alias("start"))
+        .withColumn("template", F.floor(F.col("start") / _PLACES).cast("int"))
+        .withColumn("size", template["size"]).withColumn("slack", slack)
+        .select("doc_id", "row", "pairs", "template", "size", "start", F.explode(ends).alias("end"))
+        .select("doc_id", "row", "pairs", "template", first.cast("int").alias("first"), last.cast("int").alias("last"))
+        .where("last >= first")
+        .select("doc_id", "row", "first", "last", template.alias("known"), F.array_distinct(F.slice("pairs", F.col("first") + 1, F.col("last") - F.col("first") + 1)).alias("passage"))
+        .withColumn("common", common).withColumn("similarity", dice)
+        .where(F.col("similarity") >= similarity)
+        .groupBy("row", "doc_id").agg(F.collect_set(F.struct("common", "similarity", "known.licence", "first", "last")).alias("found"))
+        .select("doc_id", F.explode(_apart(F.col("found"))).alias("best"))
         .groupBy("doc_id", F.col("best.licence").alias("licence"))
         .agg(F.max("best.similarity").alias("similarity"), F.count("*").alias("n_passages"))
     )

@@ -277,6 +277,24 @@ def test_licences_are_named_by_the_closest_template(spark):
     assert {(r.doc_id, r.licence) for r in got} == {(1, "MIT"), (2, "CC-BY-NC-4.0")}
 
 
+def test_licences_are_found_anywhere_in_a_document(spark):
+    texts = dict(reversed(licences.TEMPLATES))
+    rng = random.Random(12)
+    around = lambda words, n=40: f"{sentence(rng, n)}\n\n{words}\n\n{sentence(rng, n)}"
+    mit = licences.TEMPLATES[0][1].replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    longer = mit.replace("conditions:", "conditions, " + sentence(rng, 12) + ":")
+    header = next(words for name, words in licences.TEMPLATES if name == "GPL-2.0-or-later")
+    full = licences.TEMPLATES[-5][1]
+    cases = [
+        (around(mit), "MIT", 1), (around(longer), "MIT", 1), ("Foo is released under the MIT License.", "MIT", 1), (around(around(mit) + mit), "MIT", 2),
+        (around(header), "GPL-2.0-or-later", 1), (around(full), "GPL-2.0-only", 1), (around(texts["ISC"].replace(". ", ".\n\n")), "ISC", 1),
+        (around(licences._BSD_2 + "\n\n" + licences._BSD_END), "BSD-2-Clause", 1),
+    ]
+    table = spark.createDataFrame([(k, c[0]) for k, c in enumerate(cases)], "doc_id bigint, text string")
+    got = {(r.doc_id, r.licence, r.n_passages) for r in licences.licence_passages(table).collect()}
+    assert got == {(k, *c[1:]) for k, c in enumerate(cases)}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     tokenizers = os.environ["TOKENIZER_DIR"]
