@@ -9,21 +9,24 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.decontamination import benchmark_leaks
 from ridelens.llm.fingerprints import near_duplicates
+from ridelens.llm.languages import fit_languages, with_language
 from ridelens.llm.licences import licence_passages
 from ridelens.llm.line_dedup import repeated_lines
 from ridelens.llm.main_text import with_main_text
 from ridelens.llm.packing import packed_documents
+from ridelens.llm.phrases import phrases
 from ridelens.llm.quality import THRESHOLD, fit_quality_rules, score_quality
 from ridelens.llm.vectors import near_vectors
 from ridelens.llm.warc import read_archives, write_archives
+from ridelens.llm.whitening import whitened_vectors
 from ridelens.llm.wordpieces import token_counts
 from ridelens.session import fresh_dir
 from ridelens.sources.tables import read_table
 
 
-def held_out() -> Column:
-    """Whether a document belongs to the quarter of all ids that no quality label is learned from."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+def held_out(parts: int = 4, part: int = 2) -> Column:
+    """Whether a document belongs to the one of ``parts`` equal parts of all ids that nothing is learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -83,3 +86,19 @@ def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that the documents' passages state."""
     return licence_passages(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four axes of greatest variance, uncorrelated and with variance 1; null where a deviation passes 64 bits."""
+    return whitened_vectors(read_table(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the documents that name one."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", held_out(3, 1))
+    return with_language(docs, fit_languages(docs.where("not held_out"))).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words stand together most for how often they occur."""
+    return phrases(read_table(spark, data_dir, "documents"))
