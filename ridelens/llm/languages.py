@@ -1,7 +1,8 @@
 """Telling languages apart by the letter sequences that texts share.
 
 Two texts are alike when they share many n-grams of letters, of one to three letters at
-once, however often each occurs (a blended spectrum presence kernel). A bounded sample
+once, however often each occurs (a blended spectrum presence kernel). A text counts
+window by window, so the language that most of it is in outweighs a quotation. A bounded sample
 of labelled texts, the landmarks, stands for the training data: ridge regression on the
 likeness to the landmarks gives every language a score (the Nyström approximation of
 kernel ridge regression, one language against the rest).
@@ -28,9 +29,9 @@ TRAINING_ROWS = 4096
 PENALTY = 1e-3
 UNKNOWN = "und"
 ANY_LETTER = r"\p{L}"
-#: Texts compared with all landmarks at once, and letters of a text looked at at once.
-BLOCK_TEXTS = 128
-BLOCK_LETTERS = 1 << 20
+#: Letters whose n-grams count once together, and characters looked at at once.
+WINDOW = 256
+BLOCK_CHARACTERS = 1 << 18
 #: An n-gram is a number with 21 bits a letter, as code points need.
 BITS = 21
 
@@ -41,33 +42,64 @@ def letter_codes() -> np.ndarray:
     return np.array([ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in range(sys.maxunicode + 1)], np.int64)
 
 
-def n_grams(text: str) -> Iterator[np.ndarray]:
-    """All n-grams of the text's letters as numbers, block by block.
+def blocks(texts: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """The texts in blocks of bounded size, long ones cut, each with the places of its parts in ``texts``."""
+    owners, parts, size = [], [], 0
+    for owner, text in enumerate(texts):
+        for at in range(0, len(text), BLOCK_CHARACTERS):
+            part = text[at:at + BLOCK_CHARACTERS]
+            if parts and size + len(part) > BLOCK_CHARACTERS:
+                yield np.array(owners), parts
+                owners, parts, size = [], [], 0
+            owners.append(owner)
+            parts.append(part)
+            size += len(part)
+    if parts:
+        yield np.array(owners), parts
 
-    Any run of other characters counts as one space, and so do the ends of the text and of a block.
+
+def n_grams(parts: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The part that each window belongs to, and for every length the windows and numbers of all n-grams of letters.
+
+    Any run of other characters counts as one space, and so does the end of a part.
+    """
+    codes = letter_codes()[np.frombuffer((" ".join(parts) + " ").encode("utf-32-le", "replace"), np.uint32)]
+    part = np.repeat(np.arange(len(parts)), [len(p) + 1 for p in parts])
+    kept = np.r_[True, ((codes[1:] | codes[:-1]) != 0) | (part[1:] != part[:-1])]
+    codes, part = codes[kept], part[kept]
+    starts = np.searchsorted(part, np.arange(len(parts)))
+    first = (np.arange(len(part)) - starts[part]) % WINDOW == 0
+    window = np.cumsum(first) - 1
+    found, grams = [(window[codes != 0], codes[codes != 0])], codes
+    for letters in range(1, LETTERS):
+        grams = (grams[:-1] << BITS) | codes[letters:]
+        whole = part[letters:] == part[:-letters]
+        found.append((window[:-letters][whole], grams[whole]))
+    return part[first], found
+
+
+def likeness(texts: list[str], known: pd.Index, to: np.ndarray) -> np.ndarray:
+    """Every text's n-grams times the matrix ``to``, which has a row for every ``known`` n-gram.
+
+    The presence of n-grams in each window is scaled to length 1, so that long windows
+    aren't like everything, and the windows of a text are averaged.
     """
-    for at in range(0, len(text), BLOCK_LETTERS):
-        codes = letter_codes()[np.frombuffer(f" {text[at:at + BLOCK_LETTERS]} ".encode("utf-32-le", "replace"), np.uint32)]
-        codes = codes[np.r_[True, (codes[1:] | codes[:-1]) != 0]]
-        grams = codes
-        yield grams[grams != 0]
-        for letters in range(1, LETTERS):
-            grams = (grams[:-1] << BITS) | codes[letters:]
-            yield grams
-
-
-def presence(texts: list[str], known: np.ndarray) -> np.ndarray:
-    """A row per text that says which of the ``known`` n-grams (sorted) it has."""
-    held = np.zeros((len(texts), len(known)), np.float32)
-    for row, text in zip(held, texts):
-        for grams in n_grams(text):
-            at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-            row[at[known[at] == grams]] = 1
-    return held
+    total, weight = np.zeros((len(texts), to.shape[1])), np.zeros(len(texts))
+    for owners, parts in blocks(texts):
+        part, found = n_grams(parts)
+        held = np.zeros((len(part), len(known)), np.float32)
+        for window, grams in found:
+            at = known.get_indexer(grams)
+            held[window[at >= 0], at[at >= 0]] = 1
+        size = np.bincount(found[0][0], minlength=len(part))
+        length = np.sqrt(np.maximum(held @ np.ones(len(known), np.float32), 1))
+        np.add.at(total, owners[part], (held @ to) * (size / length)[:, None])
+        np.add.at(weight, owners[part], size)
+    return total / np.maximum(weight, 1)[:, None]
 
 
 def scaled(rows: np.ndarray) -> np.ndarray:
-    """Presence rows at length 1, so that long texts aren't like everything."""
+    """Presence rows at length 1."""
     return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True, dtype=np.float32), 1))
 
 
@@ -84,18 +116,16 @@ class LanguageModel:
 def _distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch.column("text").to_pylist():
-            found = functools.reduce(np.union1d, n_grams(text))
-            yield pa.RecordBatch.from_arrays([pa.array([found], pa.list_(pa.int64()))], ["grams"])
+            found = [grams for _, parts in blocks([text]) for _, grams in n_grams(parts)[1]]
+            yield pa.RecordBatch.from_arrays([pa.array([np.unique(np.concatenate(found))], pa.list_(pa.int64()))], ["grams"])
 
 
 def _likeness(known: np.ndarray, landmarks: np.ndarray) -> Callable:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = scaled(landmarks).T
+        index, marks = pd.Index(known), scaled(landmarks).T
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK_TEXTS):
-                part = batch.slice(at, BLOCK_TEXTS)
-                alike = scaled(presence(part.column("text").to_pylist(), known)) @ marks
-                yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(list(alike), pa.list_(pa.float32()))], ["lang", "alike"])
+            alike = likeness(batch.column("text").to_pylist(), index, marks)
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(list(alike), pa.list_(pa.float64()))], ["lang", "alike"])
 
     return compare
 
@@ -125,7 +155,7 @@ def fit_languages(
     chosen = [np.array(r.grams) for r in sample(landmarks).mapInArrow(_distinct_grams, "grams array<bigint>").collect()]
     known = np.unique(np.concatenate(chosen))
     marks = np.array([np.isin(known, grams) for grams in chosen])
-    learned = sample(training_rows).mapInArrow(_likeness(known, marks), "lang string, alike array<float>").collect()
+    learned = sample(training_rows).mapInArrow(_likeness(known, marks), "lang string, alike array<double>").collect()
     alike = np.array([r.alike for r in learned], np.float64)
     own = np.array([[r.lang == x for x in languages] for r in learned], np.float64)
     # Likeness to the landmarks, in coordinates in which the landmarks' own likeness is the inner product.
@@ -150,13 +180,11 @@ def with_language(docs: DataFrame, model: LanguageModel | None, text: str = "tex
 
     @F.pandas_udf("lang string, score double")
     def likeliest(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        marks = scaled(model.landmarks).T
-        names = np.array(model.languages, object)
+        known, names = pd.Index(model.known), np.array(model.languages, object)
+        weights = scaled(model.landmarks).T @ model.weights
         for series in texts:
-            blocks = [series.iloc[at:at + BLOCK_TEXTS].fillna("").tolist() for at in range(0, len(series), BLOCK_TEXTS)]
-            found = [scaled(presence(block, model.known)) @ marks @ model.weights for block in blocks]
-            scores = np.concatenate([*found, np.zeros((0, len(names)))])
-            yield pd.DataFrame({"lang": names[scores.argmax(axis=1)], "score": scores.max(axis=1).clip(0, 1).astype(float)})
+            scores = likeness(series.fillna("").tolist(), known, weights)
+            yield pd.DataFrame({"lang": names[scores.argmax(axis=1)], "score": scores.max(axis=1).clip(0, 1)})
 
     readable = F.coalesce(F.col(text).rlike(ANY_LETTER), F.lit(False))
     found = docs.withColumn("_found", F.struct(readable.alias("readable"), likeliest(F.col(text)).alias("of")))
