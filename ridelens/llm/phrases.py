@@ -25,7 +25,7 @@ LIMIT = 2000
 #: Share of a phrase's occurrences inside one longer phrase from which it is left out.
 INSIDE_PCT = 50
 #: Text is looked at in chunks of about so many bytes, cut between pieces.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 #: Side of a tile of the pair table, and pairs from which a tile is counted by direct addressing.
 SIDE = 1 << 10
 DENSE_PAIRS = 1 << 16
@@ -79,22 +79,26 @@ def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
-def _chunks(texts: list[str | None]) -> Iterator[bytes]:
-    """The texts one after the other as separate pieces, in chunks that end between pieces."""
-    data = "\n".join(t for t in texts if t).encode("utf-8", "replace")
-    at = 0
-    while at < len(data):
-        end = PIECE_END.search(data, at + CHUNK_BYTES)
-        yield data[at:end.end() if end else len(data)]
-        at = end.end() if end else len(data)
+def _chunks(texts: pa.Array) -> Iterator[bytes]:
+    """The texts one after the other as separate pieces, in chunks of bounded size that end between pieces."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        last = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + CHUNK_BYTES)) + 1
+        data = "\n".join(t for t in texts[first:last].to_pylist() if t).encode("utf-8", "replace")
+        at = 0
+        while at < len(data):
+            end = PIECE_END.search(data, at + CHUNK_BYTES)
+            yield data[at:end.end() if end else len(data)]
+            at = end.end() if end else len(data)
+        first = last
 
 
 def _word_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunks as places in their own list of different words, -1 between pieces, with each word's count."""
     for batch in batches:
         for lang in pc.unique(batch.column("lang")).to_pylist():
-            texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text").to_pylist()
-            for data in _chunks(texts):
+            for data in _chunks(batch.column("text").filter(pc.equal(batch.column("lang"), lang))):
                 words, breaks = split_words(data)
                 if len(words):
                     coded = words.dictionary_encode()
