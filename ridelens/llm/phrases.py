@@ -25,7 +25,7 @@ LIMIT = 2000
 #: Share of a phrase's occurrences inside one longer phrase from which it is left out.
 INSIDE_PCT = 50
 #: Text is looked at in chunks of about so many bytes, cut between pieces.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 21
 #: Side of a tile of the pair table, and pairs from which a tile is counted by direct addressing.
 SIDE = 1 << 10
 DENSE_PAIRS = 1 << 16
