@@ -13,6 +13,8 @@ from ridelens.operators import profile
 from ridelens.plans import (
     approximate,
     changes,
+    churn,
+    current,
     customers,
     daily,
     hourly,
@@ -21,10 +23,11 @@ from ridelens.plans import (
     quality,
     report,
     single_operators,
+    star_schema,
     vehicles,
 )
 from ridelens.plans.rides import prepare, write_prepared_rides
-from ridelens.session import fresh_dir
+from ridelens.session import fresh_dir, stored
 from ridelens.sources import exports
 from ridelens.sources.tables import booking_changes, booking_csv_lines, ride_bookings
 
@@ -395,6 +398,45 @@ def apply_booking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/bookings")
 
 
+def label_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels so alike that one may be a typo of the other."""
+    return quality.label_typos(ride_bookings(spark, data_dir))
+
+
+def place_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places by how much traffic keeps flowing into them along all routes."""
+    return locations.place_importance(_rides(spark, data_dir))
+
+
+def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's chance of not booking in the four weeks after the data ends."""
+    return churn.customer_churn_model(_rides(spark, data_dir))[0]
+
+
+def value_quantiles_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write daily summaries of booking value; return percentiles for every run of months from them alone."""
+    return approximate.value_quantiles_by_months(stored(approximate.daily_value_summaries(_rides(spark, data_dir)), "daily-values"))
+
+
+def build_current_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current bookings from landed rows, export files and changes, with all side reports; return them."""
+    path = current.write_current_table(
+        ride_bookings(spark, data_dir), booking_changes(spark, data_dir), booking_csv_lines(spark, data_dir), fresh_dir(spark, "current-table")
+    )
+    return spark.read.parquet(path)
+
+
+def booking_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every past state of each booking with its period of validity, and return the table."""
+    start = stored(current.starting_bookings(ride_bookings(spark, data_dir), exports.load_csv_exports(booking_csv_lines(spark, data_dir))), "starting-bookings")
+    return stored(current.booking_versions(start, booking_changes(spark, data_dir)), "booking-versions")
+
+
+def build_ride_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bookings as facts with dimension tables whose keys never change; return the facts."""
+    return spark.read.parquet(star_schema.write_star_schema(ride_bookings(spark, data_dir), fresh_dir(spark, "star-schema")))
+
+
 def booking_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed volumes per operation: rows, distinct changes, re-deliveries, orphans and bookings touched."""
     return changes.booking_change_audit(booking_changes(spark, data_dir), ride_bookings(spark, data_dir))

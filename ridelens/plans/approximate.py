@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridelens.operators.approx import approx_box_stats, approx_distinct_by, approx_quantiles, heavy_hitters
 
@@ -28,3 +29,43 @@ def approx_value_box_by_vehicle(rides: DataFrame) -> DataFrame:
 def approx_top_pickups(raw: DataFrame, support: float = 0.01) -> DataFrame:
     """Pickup locations holding at least about ``support`` of the bookings, with their counts."""
     return heavy_hitters(raw, "pickup_location", support).orderBy("pickup_location")
+
+
+# Percentiles of any period from daily summaries.
+
+#: Size of a day's sketch; percentiles then miss their rank by well under 1 % of the rows.
+SKETCH_SIZE = 1000
+SHARES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
+
+
+def daily_value_summaries(rides: DataFrame) -> DataFrame:
+    """One quantile sketch of booking value per vehicle type and ride date, with the number of values."""
+    known = rides.where("vehicle_type is not null and ride_date is not null and booking_value is not null")
+    return known.groupBy("vehicle_type", "ride_date").agg(
+        F.count("*").alias("n"), F.kll_sketch_agg_double("booking_value", F.lit(SKETCH_SIZE)).alias("sketch")
+    )
+
+
+def merged_summaries(summaries: DataFrame, *keys: str) -> DataFrame:
+    """Summaries combined per key, as if made from all their values at once."""
+    return summaries.groupBy(*keys).agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def percentiles(summaries: DataFrame) -> DataFrame:
+    """The summaries with approximate percentiles, each one of the values, instead of the sketch."""
+    found = [F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in SHARES.items()]
+    return summaries.select(*[c for c in summaries.columns if c != "sketch"], *found)
+
+
+def value_quantiles_between(summaries: DataFrame, first: str, last: str) -> DataFrame:
+    """Percentiles of booking value per vehicle type for the days from ``first`` to ``last``, from the daily summaries."""
+    return percentiles(merged_summaries(summaries.where(F.col("ride_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))), "vehicle_type"))
+
+
+def value_quantiles_by_months(summaries: DataFrame) -> DataFrame:
+    """Percentiles of booking value per vehicle type for every run of calendar months, from the daily summaries."""
+    monthly = merged_summaries(summaries.withColumn("month", F.trunc("ride_date", "month")), "vehicle_type", "month")
+    months = monthly.select("month").distinct()
+    periods = months.withColumnRenamed("month", "first_month").join(months.withColumnRenamed("month", "last_month"), F.col("first_month") <= F.col("last_month"))
+    covered = monthly.join(F.broadcast(periods), F.col("month").between(F.col("first_month"), F.col("last_month")))
+    return percentiles(merged_summaries(covered, "vehicle_type", "first_month", "last_month"))

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from ridelens.operators.crosstab import crosstab, share_within
 from ridelens.operators.distribution import QUARTILES, quantiles
+from ridelens.operators.flow import importance
 from ridelens.operators.grouping import group_rides_and_rate, keep_top_values, not_null
 from ridelens.plans.rides import RIDES_CTE_SQL
+from ridelens.session import stored
 
 
 def cancel_rate_by_pickup(rides: DataFrame) -> DataFrame:
@@ -21,6 +23,22 @@ def cancel_rate_by_pickup(rides: DataFrame) -> DataFrame:
     return group_rides_and_rate(rides, "pickup_location").orderBy("pickup_location")
 
 
+def place_importance(rides: DataFrame) -> DataFrame:
+    """Places by how much completed traffic keeps flowing into them along all routes.
+
+    A vehicle that always takes the next ride from where it is, and now and then starts
+    anywhere, spends this share of its time at each place.
+    """
+    moves = rides.where("cancelled_flag = 0 and pickup_location is not null and drop_location is not null")
+    routes = stored(moves.groupBy(F.col("pickup_location").alias("start"), F.col("drop_location").alias("end")).agg(F.count("*").alias("weight")), "routes")
+    both = routes.select(F.inline(F.array(
+        F.struct(F.col("start").alias("place"), F.col("weight").alias("out"), F.lit(0).cast("bigint").alias("into")),
+        F.struct(F.col("end").alias("place"), F.lit(0).cast("bigint").alias("out"), F.col("weight").alias("into")),
+    )))
+    counts = both.groupBy("place").agg(F.sum("out").alias("rides_out"), F.sum("into").alias("rides_in"))
+    return counts.join(importance(routes).withColumnRenamed("node", "place"), "place")
+
+
 def pickup_status_share(rides: DataFrame, k: int = 10) -> DataFrame:
     """Status mix of each of the k busiest pickup locations; each location sums to 100."""
     top = keep_top_values(rides, "pickup_location", k)
