@@ -131,6 +131,7 @@ def box_from_weighted(
     quarts = quarts.withColumns(
         {"low_fence": F.col("q1") - F.lit(1.5) * iqr, "high_fence": F.col("q3") + F.lit(1.5) * iqr}
     )
+    quarts = broadcast_up_to(BROADCAST_GROUPS, stored(quarts, "quartiles"))
     v = F.col(value)
     outside = (v < F.col("low_fence")) | (v > F.col("high_fence"))
     ends = (
@@ -221,6 +222,7 @@ def group_density(
         F.min(x).alias("_min"),
         F.max(x).alias("_max"),
     )
+    first = broadcast_up_to(BROADCAST_GROUPS, stored(first, "group-means"))
     spread = (
         wv.join(first.select(*k, "_mean"), on=k)
         .groupBy(*k)
@@ -240,11 +242,11 @@ def group_density(
     point = F.col("_min") - F.lit(2.0) * h + F.col("grid_index") * (
         F.col("_max") - F.col("_min") + F.lit(4.0) * h
     ) / F.lit(float(points - 1))
-    grid = grid.withColumn("_p", point)
+    grid = broadcast_up_to(BROADCAST_GROUPS, stored(grid.withColumn("_p", point), "density-grids"))
     z = (F.col("_p") - x) / h
     norm = F.col(_N) * h * F.lit(math.sqrt(2.0 * math.pi))
     curves = (
-        grid.join(wv, on=k)
+        wv.join(grid, on=k)
         .groupBy(*k, "grid_index")
         .agg(
             F.first("_p").alias(value),

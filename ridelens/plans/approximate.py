@@ -65,7 +65,8 @@ def value_quantiles_between(summaries: DataFrame, first: str, last: str) -> Data
 def value_quantiles_by_months(summaries: DataFrame) -> DataFrame:
     """Percentiles of booking value per vehicle type for every run of calendar months, from the daily summaries."""
     monthly = merged_summaries(summaries.withColumn("month", F.trunc("ride_date", "month")), "vehicle_type", "month")
-    months = monthly.select("month").distinct()
-    periods = months.withColumnRenamed("month", "first_month").join(months.withColumnRenamed("month", "last_month"), F.col("first_month") <= F.col("last_month"))
-    covered = monthly.join(F.broadcast(periods), F.col("month").between(F.col("first_month"), F.col("last_month")))
+    # Each month's summary goes to every run of months that it lies in.
+    months = summaries.agg(F.collect_set(F.trunc("ride_date", "month"))).scalar()
+    covered = monthly.withColumn("first_month", F.explode(F.filter(months, lambda m: m <= F.col("month"))))
+    covered = covered.withColumn("last_month", F.explode(F.filter(months, lambda m: m >= F.col("month"))))
     return percentiles(merged_summaries(covered, "vehicle_type", "first_month", "last_month"))

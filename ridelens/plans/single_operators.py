@@ -17,6 +17,7 @@ from ridelens.operators import crosstab as ct
 from ridelens.operators import distribution as dist
 from ridelens.operators import grouping as grp
 from ridelens.operators import profile as prof
+from ridelens.operators.numbering import numbered
 from ridelens.plans.rides import BOOKING_COLUMNS, COMPLETED, RIDES_CTE_SQL, box_sql, prepare
 
 
@@ -152,8 +153,8 @@ def crosstab_row_pct(raw: DataFrame) -> DataFrame:
 def sort_by_measure(raw: DataFrame) -> DataFrame:
     """Pickup locations by bookings, most first, ties by name, with their position."""
     counts = grp.value_counts(raw, "pickup_location", "rides")
-    order = Window.orderBy(F.col("rides").desc(), F.col("pickup_location").asc())
-    return grp.sort_by_measure(counts.withColumn("position", F.row_number().over(order)), "rides", "pickup_location")
+    placed = numbered(counts, F.col("rides").desc(), F.col("pickup_location").asc())
+    return grp.sort_by_measure(placed.withColumn("position", F.col("position").cast("int")), "rides", "pickup_location")
 
 
 def sort_by_key(raw: DataFrame) -> DataFrame:
@@ -211,6 +212,12 @@ def percent(raw: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) stating each result over the stored tables.
 
+PROJECT_COLUMNS_SQL = "WITH" + RIDES_CTE_SQL + """
+SELECT booking_id, hour AS "Hour", ride_date AS "Date", day_of_week AS "DayOfWeek", cancelled_flag AS "Cancelled Flag",
+       ride_distance AS "Ride Distance", booking_value AS "Price", incomplete_flag AS "Incomplete Flag"
+FROM rides
+"""
+
 FILTER_NOT_EQUAL_SQL = "SELECT * FROM ride_bookings WHERE booking_status IS DISTINCT FROM 'Completed'"
 
 FLAG_NOT_EQUAL_SQL = """

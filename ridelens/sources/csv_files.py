@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,32 +24,42 @@ from ridelens.functions import DECIMAL_PATTERN, INTEGER_PATTERN, to_number
 from ridelens.operators.profile import quoted
 from ridelens.sources.exports import BOOLEAN_SPELLINGS, MISSING_SPELLINGS
 
-# Name of the field after the declared ones.
-SURPLUS = "_surplus"
+# Column with the whole text of lines whose number of fields isn't the declared one.
+ODD_LINE = "_line"
 
 
 def read_csv_files(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """Scan header CSV files with every column as text.
 
     With ``columns``, the schema is declared: short lines are padded with NULL, and
-    lines with a further field that isn't empty are left to :func:`overlong_csv_rows`, so the two account
-    for every line. Otherwise the first file's header names the columns.
+    lines with further fields, empty or not, are left to :func:`overlong_csv_rows`, so the
+    two account for every line. Otherwise the first file's header names the columns.
     Empty fields stay empty strings so that :func:`null_tokens` decides what is missing.
     """
     if columns is not None:
-        return _declared(spark, paths, columns).where(F.col(SURPLUS).isNull()).drop(SURPLUS)
+        return _declared(spark, paths, columns).where(~_overlong(columns)).drop(ODD_LINE)
     return _reader(spark).csv(list(paths) if not isinstance(paths, str) else paths)
 
 
 def overlong_csv_rows(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The rows with more fields than ``columns``, with their first surplus field as ``_surplus``."""
-    return _declared(spark, paths, columns).where(F.col(SURPLUS).isNotNull())
+    """The rows with more fields than ``columns``, with their whole text as ``_line``."""
+    return _declared(spark, paths, columns).where(_overlong(columns))
+
+
+def _overlong(columns: Sequence[str]) -> Column:
+    """Whether a line has more fields than ``columns``: it has as many commas outside quotes."""
+    commas = F.regexp_count(F.regexp_replace(ODD_LINE, '"[^"]*("|$)', ""), F.lit(","))
+    # Spark reads the text of a line only together with one of its fields.
+    read = F.coalesce(quoted(columns[0]), F.col(ODD_LINE)).isNotNull()
+    return F.coalesce((commas >= len(columns)) & read, F.lit(False))
 
 
 def _declared(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """All rows under the declared columns and one more, which only overlong lines fill."""
-    schema = StructType([StructField(c, StringType()) for c in [*columns, SURPLUS]])
+    """All rows under the declared columns, and the text of lines with more or fewer fields."""
+    schema = StructType([StructField(c, StringType()) for c in [*columns, ODD_LINE]])
     reader = _reader(spark).schema(schema).option("mode", "PERMISSIVE").option("enforceSchema", True)
+    # Fields can only be counted if all of them are read.
+    reader = reader.option("columnNameOfCorruptRecord", ODD_LINE).option("columnPruning", False)
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
 

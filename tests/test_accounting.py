@@ -13,14 +13,25 @@ from ridelens.sources.csv_files import overlong_csv_rows, read_csv_files
 from ridelens.sources.exports import infer_csv_column_types
 
 
+def test_lines_with_surplus_fields_are_set_apart_even_if_empty(spark, tmp_path):
+    # Made-up lines: the third, fourth and last have more than two fields.
+    lines = ["a,b", "1,2", "7,8,,9", "7,8,", "3", '"4,5",6', '"x ""y"", z",,,', ",", ""]
+    (tmp_path / "some.csv").write_text("\n".join(lines))
+    kept = read_csv_files(spark, str(tmp_path), ["a", "b"])
+    assert [tuple(r) for r in kept.collect()] == [("1", "2"), ("3", None), ("4,5", "6"), (None, None)]
+    assert kept.count() == 4 and [r.b for r in kept.select("b").collect()] == ["2", None, "6", None]
+    apart = overlong_csv_rows(spark, str(tmp_path), ["a", "b"])
+    assert apart.count() == 3 and [r._line for r in apart.collect()] == ["7,8,,9", "7,8,", '"x ""y"", z",,,']
+
+
 def test_short_lines_are_padded_and_long_ones_set_apart(spark, tmp_path):
     path = os.path.join(tmp_path, "odd.csv")
     with open(path, "w", encoding="utf-8") as file:
         file.write("a,b,c\n1,2,3\n4,5\n6,7,8,9\n10,11,12,\n")
     kept = read_csv_files(spark, path, ["a", "b", "c"])
-    assert kept.count() == 3
-    assert sorted(map(tuple, kept.collect())) == [("1", "2", "3"), ("10", "11", "12"), ("4", "5", None)]
-    assert [r.a for r in overlong_csv_rows(spark, path, ["a", "b", "c"]).collect()] == ["6"]
+    assert kept.count() == 2
+    assert sorted(map(tuple, kept.collect())) == [("1", "2", "3"), ("4", "5", None)]
+    assert [r.a for r in overlong_csv_rows(spark, path, ["a", "b", "c"]).collect()] == ["6", "10"]
 
 
 @pytest.mark.parametrize("value", [0.1, 3.0, 1e-9])
