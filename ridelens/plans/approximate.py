@@ -67,6 +67,6 @@ def value_quantiles_by_months(summaries: DataFrame) -> DataFrame:
     monthly = merged_summaries(summaries.withColumn("month", F.trunc("ride_date", "month")), "vehicle_type", "month")
     # Each month's summary goes to every run of months that it lies in.
     months = summaries.agg(F.collect_set(F.trunc("ride_date", "month"))).scalar()
-    covered = monthly.withColumn("first_month", F.explode(F.filter(months, lambda m: m <= F.col("month"))))
-    covered = covered.withColumn("last_month", F.explode(F.filter(months, lambda m: m >= F.col("month"))))
+    covered = monthly.withColumn("months", months).withColumn("first_month", F.explode(F.filter("months", lambda m: m <= F.col("month"))))
+    covered = covered.withColumn("last_month", F.explode(F.filter("months", lambda m: m >= F.col("month"))))
     return percentiles(merged_summaries(covered, "vehicle_type", "first_month", "last_month"))
