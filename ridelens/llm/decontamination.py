@@ -84,7 +84,13 @@ def benchmark_leaks(
     )
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no passage of the benchmark, as they are."""
-    leaks = benchmark_leaks(docs, benchmark, doc_id, text).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, docs[doc_id].eqNullSafe(leaks["_leak"]), "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no passage of the benchmark, as they are.
+
+    Each row's own text decides, whatever its id; equal texts are looked at once.
+    """
+    texts = docs.select(F.xxhash64(text).alias("_hash1"), F.xxhash64(F.lit(1), text).alias("_hash2"), F.col(text).alias("text"))
+    texts = texts.select(F.struct("_hash1", "_hash2").alias("key"), "text")
+    leaks = benchmark_leaks(texts, benchmark, "key").select("doc_id._hash1", "doc_id._hash2").distinct()
+    own = (F.xxhash64(docs[text]) == leaks["_hash1"]) & (F.xxhash64(F.lit(1), docs[text]) == leaks["_hash2"])
+    return docs.join(leaks, own, "left_anti")

@@ -257,16 +257,18 @@ def without_repeated_lines(
     """The rows of ``docs`` with repeated lines taken out of their text, and ``lines_removed`` added.
 
     See ``repeated_lines`` for what counts as repeated. A text that loses all its
-    lines becomes empty; a null text stays null. Other columns are kept as they are.
+    lines becomes empty; a null text stays null. Other columns are kept as they are, but
+    for an own ``lines_removed``, which is replaced. Rows that share an id stay whole.
     """
+    shared = docs.groupBy(F.col(doc_id).cast("bigint").alias("doc_id")).count().where("count > 1").select("doc_id")
     gone = (
-        repeated_lines(docs, doc_id, text, similarity)
+        repeated_lines(docs, doc_id, text, similarity).join(shared, "doc_id", "left_anti")
         .groupBy(F.col("doc_id").alias("_gone_id")).agg(F.collect_set("line_no").alias("_gone"))
     )
     joined = docs.join(gone, docs[doc_id] == gone["_gone_id"], "left")
     kept = F.filter(F.split(docs[text], "\n", -1), lambda line, at: ~F.array_contains("_gone", at))
     cleaned = F.when(F.col("_gone").isNull(), docs[text]).otherwise(F.array_join(kept, "\n"))
     return joined.select(
-        *[cleaned.alias(c) if c == text else docs[c] for c in docs.columns],
+        *[cleaned.alias(c) if c == text else docs[c] for c in docs.columns if c != "lines_removed"],
         F.greatest(F.size("_gone"), F.lit(0)).alias("lines_removed"),
     )

@@ -86,8 +86,9 @@ def fit_quality_rules(
 
     ``usable`` is a condition on the id that a label needs to be learned from. At
     most ``training_rows`` labels are used. Null labels and ids, and labels of
-    unknown documents, are left out; with no label left the score is 0.5, and with
-    labels of one kind it is that kind's.
+    unknown documents, are left out; with no label left the score is 0.5, with
+    labels of one kind it is that kind's, and where no statistic tells the kinds apart it
+    is the share of label 1.
     """
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("double").alias("label")).where("doc_id is not null and label in (0, 1)")
     chosen = (known if usable is None else known.where(usable)).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(training_rows)
@@ -101,6 +102,9 @@ def fit_quality_rules(
             return lambda values: F.lit(float(only))
         trees = RandomForestClassifier(labelCol="label", numTrees=12, maxDepth=3, featureSubsetStrategy="onethird", seed=7).fit(rows).trees
         rules = sorted({rule for tree in trees for rule in _paths(tree._java_obj.rootNode())})
+        if not rules:
+            share = kinds.get(1.0, 0) / sum(kinds.values())
+            return lambda values: F.lit(share)
         names = [f"rule{k}" for k in range(len(rules))]
         held = rows.select("label", *[_holds(rule, F.col("values")).cast("double").alias(name) for name, rule in zip(names, rules)])
         held = VectorAssembler(inputCols=names, outputCol="rules").transform(held).select("label", "rules")

@@ -41,7 +41,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     digests = stored(rows.select("page_id", base32_sha1(F.col("payload")).alias("digest")), "page-digests")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     again = stored(
-        digests.join(first, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct(), "page-revisits"
+        digests.join(first, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct(), "page-revisits"
     )
     header = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("payload").cast("string"), F.lit(END)
@@ -62,7 +62,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
         F.col("block"),
     )
     (
-        rows.withColumn("digest", base32_sha1(F.col("payload"))).join(again, "page_id", "left")
+        rows.withColumn("digest", base32_sha1(F.col("payload"))).join(again, ["page_id", "digest"], "left")
         .withColumn("block", block).select(record.alias("value"))
         .write.option("lineSep", END).text(path)
     )
