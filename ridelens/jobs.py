@@ -225,6 +225,11 @@ def rebooking_after_cancellation(spark: SparkSession, data_dir: str) -> DataFram
     return customers.rebooking_after_cancellation(_rides(spark, data_dir))
 
 
+def customer_route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of pickup places that many customers book one after another."""
+    return customers.customer_route_patterns(_rides(spark, data_dir))
+
+
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense cross-table of customer rating against driver rating."""
     return vehicles.rating_matrix(_rides(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.operators.grouping import not_null
+from ridelens.operators.sequences import frequent_sequences
 from ridelens.plans.daily import daily_counts
 from ridelens.plans.rides import RIDES_CTE_SQL
 
@@ -199,6 +200,66 @@ def rebooking_after_cancellation(rides: DataFrame, seconds: int = 3600) -> DataF
     )
 
 
+def rebooking_outcomes(rides: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Every failed booking row with the first time its customer booked again within the hour.
+
+    ``rebooked_at`` is the earliest later booking with another id, ``recovered_at`` the
+    earliest completed one; each is NULL if there is none. A customer's bookings within one
+    second are reduced to their smallest and largest id. If the next second holds nothing but
+    the failed booking's own id, the answer is where the run of seconds with only that id
+    ends, so each row looks at two places, however many bookings follow.
+    """
+    timed = rides.where(not_null("customer_id", "booking_ts")).select(
+        "booking_id", "customer_id", "loaded_at", "booking_ts", "cancelled_flag",
+        (F.unix_date("ride_date").cast("long") * 86400 + F.col("hour") * 3600 + F.col("minute") * 60 + F.col("second")).alias("_at"),
+    )
+    done = F.when(F.col("cancelled_flag") == 0, F.col("booking_id"))
+    moments = timed.groupBy("customer_id", "_at").agg(
+        F.min("booking_ts").alias("_ts"),
+        F.min("booking_id").alias("_any_lo"), F.max("booking_id").alias("_any_hi"), F.min(done).alias("_done_lo"), F.max(done).alias("_done_hi"),
+    )
+    span = F.floor(F.col("_at") / F.lit(seconds))
+    spread = moments.withColumn("_span", F.explode(F.array(span, span - 1)))
+    keys = Window.partitionBy("customer_id", "_span")
+    earlier = keys.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    later = keys.orderBy(F.col("_at").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    kinds = ("any", "done")
+
+    def moment(kind: str, *more: Column) -> Column:
+        only = F.when(F.col(f"_{kind}_lo") == F.col(f"_{kind}_hi"), F.col(f"_{kind}_lo"))
+        return F.when(F.col(f"_{kind}_lo").isNotNull(), F.struct("_at", "_ts", only.alias("only"), *more))
+
+    def run_start(kind: str) -> Column:
+        same = F.col(f"_{kind}.only") == F.col(f"_{kind}_before.only")
+        return F.when(~F.coalesce(same, F.lit(False)), F.col(f"_{kind}"))
+
+    steps = spread.withColumns({f"_{k}": moment(k) for k in kinds})
+    steps = steps.withColumns({f"_{k}_before": F.last(f"_{k}", ignorenulls=True).over(earlier) for k in kinds})
+    steps = steps.withColumns({f"_{k}_run": F.last(run_start(k), ignorenulls=True).over(later) for k in kinds})
+    steps = steps.withColumns({f"_{k}_next": F.last(moment(k, F.col(f"_{k}_run").alias("run")), ignorenulls=True).over(later) for k in kinds})
+    following = steps.where(F.col("_span") == span).select("customer_id", "_at", *[f"_{k}_next" for k in kinds])
+
+    def first_other(kind: str) -> Column:
+        own = F.coalesce(F.col(f"_{kind}_next.only") == F.col("booking_id"), F.lit(False))
+        at, ts = (F.when(own, F.col(f"_{kind}_next.run.{c}")).otherwise(F.col(f"_{kind}_next.{c}")) for c in ("_at", "_ts"))
+        return F.when(at <= F.col("_at") + seconds, ts)
+
+    return (
+        timed.where(F.col("cancelled_flag") == 1)
+        .join(following, on=["customer_id", "_at"])
+        .select(
+            "booking_id", "customer_id", "loaded_at", F.col("booking_ts").alias("booked_at"),
+            first_other("any").alias("rebooked_at"), first_other("done").alias("recovered_at"),
+        )
+    )
+
+
+def customer_route_patterns(rides: DataFrame) -> DataFrame:
+    """Sequences of pickup places that at least 5 customers and 1 % of them book one after another."""
+    found = frequent_sequences(rides, "customer_id", "pickup_location", "booking_ts")
+    return found.select(F.col("items").alias("places"), F.col("actors").alias("customers"), "share_pct").orderBy(F.col("customers").desc(), "places")
+
+
 # Reference SQL (DuckDB) stating each result over the stored tables.
 
 TOP_CUSTOMERS_SQL = """
@@ -266,3 +327,14 @@ SELECT hour, count(*) AS failed, count(*) FILTER (WHERE rebooked) AS rebooked,
        100.0::DOUBLE * count(*) FILTER (WHERE NOT recovered) / count(*) AS lost_pct
 FROM _f GROUP BY hour
 """
+
+REBOOKING_OUTCOMES_SQL = "WITH" + RIDES_CTE_SQL + """,
+_t AS (SELECT row_number() OVER () AS i, booking_id, customer_id, loaded_at, booking_ts, cancelled_flag FROM rides
+       WHERE customer_id IS NOT NULL AND booking_ts IS NOT NULL)
+SELECT any_value(f.booking_id) AS booking_id, any_value(f.customer_id) AS customer_id, any_value(f.loaded_at) AS loaded_at,
+       any_value(f.booking_ts) AS booked_at, min(r.booking_ts) AS rebooked_at,
+       min(r.booking_ts) FILTER (WHERE r.cancelled_flag = 0) AS recovered_at
+FROM _t f LEFT JOIN _t r ON r.customer_id = f.customer_id AND r.booking_id <> f.booking_id
+     AND r.booking_ts > f.booking_ts AND r.booking_ts <= f.booking_ts + INTERVAL 1 HOUR
+WHERE f.cancelled_flag = 1 GROUP BY f.i
+"""

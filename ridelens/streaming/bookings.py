@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from ridelens.plans.daily import ON_TIME_HOURS
 from ridelens.plans.rides import prepare
-from ridelens.streaming.sinks import latest_per_key, read_epochs, start_update_query
+from ridelens.streaming.sinks import epoch_writer, latest_per_key, read_epochs, start_update_query
 
 
 def booking_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -83,8 +83,21 @@ def daily_on_time_counts(stream: DataFrame) -> DataFrame:
 DAILY_SCHEMA = "ride_date date, rides bigint, late_rows bigint, last_loaded_at timestamp_ntz"
 
 
+def _closed_table(table_dir: str) -> str:
+    return table_dir.rstrip("/") + "_closed"
+
+
 def run_daily_on_time_counts(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
-    start_update_query(daily_on_time_counts(stream), table_dir, checkpoint_dir).awaitTermination()
+    """Keep the counts per date up to date, and append each date to a table of closed dates once."""
+    write_counts, write_closed = epoch_writer(table_dir), epoch_writer(_closed_table(table_dir))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        write_counts(batch, epoch_id)
+        spark = batch.sparkSession
+        earlier = closed_daily_rides(spark, table_dir).where(F.col("epoch") < epoch_id)
+        write_closed(_past_cutoff(spark, table_dir).join(earlier, "ride_date", "left_anti"), epoch_id)
+
+    start_update_query(daily_on_time_counts(stream), table_dir, checkpoint_dir, write=write).awaitTermination()
 
 
 def _daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -97,7 +110,7 @@ def stream_daily_rides_late_cutoff(spark: SparkSession, table_dir: str) -> DataF
     return _daily_counts(spark, table_dir).select("ride_date", "rides", "late_rows").orderBy("ride_date")
 
 
-def closed_daily_rides(spark: SparkSession, table_dir: str) -> DataFrame:
+def _past_cutoff(spark: SparkSession, table_dir: str) -> DataFrame:
     """The dates whose allowed lateness has passed, with their final on-time counts.
 
     Rows land in ``loaded_at`` order, so the latest landing time seen is the
@@ -108,7 +121,15 @@ def closed_daily_rides(spark: SparkSession, table_dir: str) -> DataFrame:
     counts = _daily_counts(spark, table_dir)
     clock = counts.agg(F.max("last_loaded_at")).scalar()
     closes = F.col("ride_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(1), F.lit(ON_TIME_HOURS))
-    return counts.where(closes < clock).select("ride_date", "rides", "late_rows").orderBy("ride_date")
+    return counts.where(closes < clock).select("ride_date", "rides")
+
+
+def closed_daily_rides(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Final on-time bookings of each closed date, with the micro-batch (``epoch``) that closed it.
+
+    Each date occurs once, from the first micro-batch after its allowed lateness has passed.
+    """
+    return read_epochs(spark, _closed_table(table_dir), "ride_date date, rides bigint")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -34,12 +34,16 @@ def start_update_query(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    write: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start a streaming aggregation in update mode, writing changed keys per epoch."""
+    """Start a streaming query in update mode, writing changed keys per epoch.
+
+    ``write`` takes the place of the plain epoch writer for tables that need more than that.
+    """
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(epoch_writer(table_dir))
+        .foreachBatch(write or epoch_writer(table_dir))
     )
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)

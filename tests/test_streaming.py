@@ -74,8 +74,13 @@ def test_late_cutoff_counts(spark):
     streams.run_daily_on_time_counts(_stream(spark, landing), table, checkpoint)
     got = rows(streams.stream_daily_rides_late_cutoff(spark, table))
     assert got == [(dt.date(2023, 12, 28), 0, 1), (dt.date(2024, 1, 1), 4, 1)]
-    # The last row landed on 2024-01-06: both dates closed two days after their end.
-    assert rows(streams.closed_daily_rides(spark, table)) == got
+    # The last row landed on 2024-01-06: both dates closed two days after their end, in the second run.
+    closed = [(dt.date(2023, 12, 28), 0, 1), (dt.date(2024, 1, 1), 4, 1)]
+    assert rows(streams.closed_daily_rides(spark, table)) == closed
+    _land(spark, landing, [("b5", "2024-01-01", "08:00:00", "Completed", T(2024, 1, 7)), ("b6", "2024-01-07", "08:00:00", "Completed", T(2024, 1, 7, 9))])
+    streams.run_daily_on_time_counts(_stream(spark, landing), table, checkpoint)
+    assert rows(streams.closed_daily_rides(spark, table)) == closed
+    assert (dt.date(2024, 1, 1), 4, 2) in rows(streams.stream_daily_rides_late_cutoff(spark, table))
 
 
 # Made-up export files: a header with a byte-order mark, a quoted comma, a blank line,
