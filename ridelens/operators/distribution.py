@@ -213,7 +213,19 @@ def group_density(
     Returns keys, ``grid_index``, ``value`` (the grid point) and ``density``.
     """
     k = _keys(keys)
-    wv = stored(weighted_values(df, k, value), "distinct-values")
+    return _density_table(stored(weighted_values(df, k, value), "distinct-values"), k, value, points)
+
+
+def group_violin(df: DataFrame, keys: str | Sequence[str], value: str, points: int = 100) -> DataFrame:
+    """The density curve of :func:`group_density` with each group's quartiles, from one scan of the rows."""
+    k = _keys(keys)
+    sliced = in_slices(weighted_values(df, k, value), k, value)
+    quartiles = _quantile_table(sliced, k, value, QUARTILES, False).drop("n")
+    return _density_table(sliced, k, value, points).join(quartiles, on=k)
+
+
+def _density_table(wv: DataFrame, k: list[str], value: str, points: int) -> DataFrame:
+    """Density curves from a stored (keys, value, ``_cnt``) table; see :func:`group_density`."""
     x = F.col(value)
     c = F.col(_CNT)
     first = wv.groupBy(*k).agg(

@@ -14,7 +14,7 @@ from ridelens.operators.distribution import (
     box_from_weighted,
     box_outliers,
     box_stats,
-    group_density,
+    group_violin,
     quantiles,
     weighted_values,
 )
@@ -41,10 +41,8 @@ def status_share_by_vehicle(rides: DataFrame) -> DataFrame:
 
 def distance_violin_by_vehicle(rides: DataFrame, points: int = 100) -> DataFrame:
     """Kernel density and quartiles of ride distance per vehicle type."""
-    density = group_density(rides, "vehicle_type", "ride_distance", points)
-    quarts = quantiles(rides, "vehicle_type", "ride_distance", QUARTILES).drop("n")
     return (
-        density.join(quarts, on="vehicle_type", how="inner")
+        group_violin(rides, "vehicle_type", "ride_distance", points)
         .select("vehicle_type", "grid_index", "ride_distance", "density", "q1", "median", "q3")
         .orderBy("vehicle_type", "grid_index")
     )
