@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from ridelens.session import broadcast_up_to, stored
-
+from ridelens.session import stored
 
 #: A leak is a window of so many words of which at most ``MOST_SUBSTITUTED`` differ from the benchmark.
 WINDOW_WORDS = 13
@@ -20,6 +19,8 @@ MOST_SUBSTITUTED = 2
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
 #: Seeds of the benchmark are broadcast up to this many (some 50 MB), and joined by a shuffle beyond.
 BROADCAST_SEEDS = 100_000
+#: Texts are cut into parts of so many words, which overlap by a window, so that no row grows with its text.
+PART_WORDS = 1000
 
 
 def _words(text: str) -> Column:
@@ -27,11 +28,27 @@ def _words(text: str) -> Column:
     return F.split(F.lower(F.col(text)), "[^\\p{L}\\p{N}]+")
 
 
-def _seeds(texts: DataFrame) -> DataFrame:
-    """A row per place and mask, with the seed's hash and the place ``at`` of its span."""
+def _parts(texts: DataFrame) -> DataFrame:
+    """The ``words`` of each text in parts, with a window more on both sides.
+
+    ``skipped`` words of the text come before a part's words, and its own places start at ``begin``.
+    """
+
+    def part(start: Column) -> Column:
+        skipped = F.greatest(start - WINDOW_WORDS, F.lit(0))
+        words = F.slice("words", skipped + 1, F.lit(PART_WORDS + 2 * WINDOW_WORDS))
+        return F.struct(skipped.alias("skipped"), (start - skipped).alias("begin"), words.alias("words"))
+
+    starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(PART_WORDS))
+    others = [c for c in texts.columns if c != "words"]
+    return texts.select(*others, F.explode(F.transform(starts, part)).alias("part")).select(*others, "part.*")
+
+
+def _seeds(parts: DataFrame) -> DataFrame:
+    """A row per place and mask, with the seed's hash and the place ``at`` of its span among the part's words."""
     shortest = min(mask[-1] for mask in MASKS)
-    last = F.greatest(F.size("words") - 1 - shortest, F.lit(0))
-    placed = texts.withColumn("at", F.explode(F.sequence(F.lit(0), last)))
+    last = F.greatest(F.least(F.col("begin") + PART_WORDS, F.size("words") - shortest) - 1, F.col("begin"))
+    placed = parts.withColumn("at", F.explode(F.sequence(F.col("begin"), last)))
     hashes = [
         F.when(F.col("at") + mask[-1] < F.size("words"), F.xxhash64(F.lit(k), *[F.get("words", F.col("at") + p) for p in mask]))
         for k, mask in enumerate(MASKS)
@@ -66,20 +83,26 @@ def benchmark_leaks(
     Every such window is found. Null and empty texts hold nothing, and items of fewer
     than 11 words are too short to tell a leak from chance. Repeated rows give one row.
     """
-    items = _seeds(benchmark.where(F.col(item_text).isNotNull()).select(F.col(item_id).alias("item_id"), _words(item_text).alias("words")))
+    items = _seeds(_parts(benchmark.where(F.col(item_text).isNotNull()).select(F.col(item_id).alias("item_id"), _words(item_text).alias("words"))))
     around = F.greatest(F.col("at") - WINDOW_WORDS, F.lit(0))
     seeds = stored(
         items.select("seed", "item_id", F.slice("words", around + 1, F.lit(2 * WINDOW_WORDS + 1)).alias("item_words"), (F.col("at") - around).alias("item_at")),
         "benchmark-seeds",
     )
-    placed = _seeds(docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("doc_id"), _words(text).alias("words")))
-    hits = placed.join(broadcast_up_to(BROADCAST_SEEDS, seeds), "seed")
+    parts = _parts(docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("doc_id"), _words(text).alias("words")))
+    if seeds.count() <= BROADCAST_SEEDS:
+        hits = _seeds(parts).join(F.broadcast(seeds), "seed")
+    else:
+        # Only seeds and places are shuffled; the words of a part join its hits, which equal parts share.
+        parts = parts.withColumn("part1", F.xxhash64("begin", "words")).withColumn("part2", F.xxhash64(F.lit(1), "begin", "words"))
+        places = _seeds(parts).select("seed", "part1", "part2", "at")
+        hits = parts.join(places.join(seeds, "seed").drop("seed").distinct(), ["part1", "part2"])
     enough = WINDOW_WORDS - MOST_SUBSTITUTED
     # The comparison stays above the join, whose row-by-row part then runs as compiled code.
     return (
-        hits.select("doc_id", "item_id", "at", _agreeing("words", "at", "item_words", "item_at").alias("agreeing"))
+        hits.select("doc_id", "item_id", (F.col("skipped") + F.col("at")).alias("place"), _agreeing("words", "at", "item_words", "item_at").alias("agreeing"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max("agreeing").alias("agreeing_words"), F.min(F.when(F.col("agreeing") >= enough, F.col("at"))).alias("first_word"))
+        .agg(F.max("agreeing").alias("agreeing_words"), F.min(F.when(F.col("agreeing") >= enough, F.col("place"))).alias("first_word"))
         .where(F.col("agreeing_words") >= enough)
     )
 

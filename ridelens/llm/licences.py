@@ -168,38 +168,56 @@ def licence_passages(
     marks = telling_words([sorted(set(pairs)) for _, pairs in known], similarity)
     column = F.col(text)
     marked = reduce(or_, [F.contains(F.lower(column), F.lit(mark)) for mark in marks])
-    table = [{"licence": licence, "size": len(pairs), "pairs": sorted(set(pairs))} for licence, pairs in known]
-    template = F.get(F.from_json(F.lit(json.dumps(table)), "array<struct<licence:string,size:int,pairs:array<string>>>"), F.col("template"))
+    # Words put in or left out move the end of a passage against its beginning, by so much at most.
+    slack = [int(-(-len(pairs) * (2 - 2 * similarity) // similarity)) for _, pairs in known]
+    table = [{"licence": name, "size": len(pairs), "slack": n, "pairs": sorted(set(pairs))} for (name, pairs), n in zip(known, slack)]
+    table = F.from_json(F.lit(json.dumps(table)), "array<struct<licence:string,size:int,slack:int,pairs:array<string>>>")
     begins = F.from_json(F.lit(json.dumps(places)), "map<string,array<bigint>>")
     words = F.split(F.trim(F.regexp_replace(F.lower(column), "[^\\p{L}\\p{N}]+", " ")), " ")
     pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
     hits = F.filter(F.transform("pairs", lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))), lambda x: x["pair"].isin(list(places)))
-    starts = F.array_distinct(F.flatten(F.transform("hits", lambda x: F.transform(F.element_at(begins, x["pair"]), lambda place: place + x["at"]))))
-    # Words put in or left out move the end of a passage against its beginning, by so much at most.
-    slack = F.ceil(F.col("size") * (2 - 2 * similarity) / similarity)
-    near = F.filter("starts", lambda x: F.abs(x - F.col("start")) <= F.col("slack"))
-    ends = F.array_distinct(F.array(F.col("start"), F.array_min(near), F.array_max(near)))
-    first = F.greatest(F.col("start") % _PLACES - _SHIFT, F.lit(0))
-    last = F.least(F.col("end") % _PLACES - _SHIFT + F.col("size"), F.size("pairs")) - 1
-    common = F.size(F.array_intersect("passage", "known.pairs"))
-    dice = 2 * F.col("common") / (F.size("passage") + F.size("known.pairs"))
+    starts = F.sort_array(F.array_distinct(F.flatten(F.transform("hits", lambda x: F.transform(F.element_at(begins, x["pair"]), lambda place: place + x["at"])))))
+
+    def template(start: Column) -> Column:
+        return F.get(table, F.floor(start / _PLACES).cast("int"))
+
+    def spans(start: Column, nth: Column) -> Column:
+        """Where a passage that begins here can end. Starts are in order and differ, so the near ones are neighbours."""
+        reach = template(start)["slack"]
+        first = F.greatest(nth + 1 - reach, F.lit(1))
+        near = F.filter(F.slice("starts", first, 2 * reach + 1), lambda x: F.abs(x - start) <= reach)
+        return F.transform(F.array_distinct(F.array(start, F.array_min(near), F.array_max(near))), lambda end: F.struct(
+            start.alias("start"),
+            F.greatest(start % _PLACES - _SHIFT, F.lit(0)).cast("int").alias("first"),
+            (F.least(end % _PLACES - _SHIFT + template(start)["size"], F.size("pairs")) - 1).cast("int").alias("last"),
+        ))
+
+    def scored(span: Column) -> Column:
+        passage = F.array_distinct(F.slice("pairs", span["first"] + 1, span["last"] - span["first"] + 1))
+        # One struct holds what both figures need, so that a passage is compared once.
+        sizes = F.struct(F.size(F.array_intersect(passage, template(span["start"])["pairs"])).alias("common"), F.size(passage).alias("size"))
+        return F.struct(sizes.alias("sizes"), span.alias("span"))
+
+    def rated(x: Column) -> Column:
+        fits = template(x["span"]["start"])
+        dice = 2 * x["sizes"]["common"] / (x["sizes"]["size"] + F.size(fits["pairs"]))
+        return F.struct(
+            x["sizes"]["common"].alias("common"), dice.alias("similarity"), fits["licence"].alias("licence"),
+            x["span"]["first"].alias("first"), x["span"]["last"].alias("last"),
+        )
+
+    # A document's words stay in its one row: only the passages that are similar enough leave it.
+    passages = F.filter(F.flatten(F.transform("starts", spans)), lambda x: x["last"] >= x["first"])
     return (
         docs.where(marked)
-        .select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"), words.alias("words"))
-        .select("doc_id", "row", pairs.alias("pairs"))
+        .select(F.col(doc_id).alias("doc_id"), words.alias("words"))
+        .select("doc_id", pairs.alias("pairs"))
         .withColumn("pairs", F.filter("pairs", lambda pair: pair.isNotNull()))
         .withColumn("hits", hits).where(F.size("hits") > 0)
-        .select("doc_id", "row", "pairs", starts.alias("starts"))
-        .select("*", F.explode("starts").alias("start"))
-        .withColumn("template", F.floor(F.col("start") / _PLACES).cast("int"))
-        .withColumn("size", template["size"]).withColumn("slack", slack)
-        .select("doc_id", "row", "pairs", "template", "size", "start", F.explode(ends).alias("end"))
-        .select("doc_id", "row", "pairs", "template", first.cast("int").alias("first"), last.cast("int").alias("last"))
-        .where("last >= first")
-        .select("doc_id", "row", "first", "last", template.alias("known"), F.array_distinct(F.slice("pairs", F.col("first") + 1, F.col("last") - F.col("first") + 1)).alias("passage"))
-        .withColumn("common", common).withColumn("similarity", dice)
-        .where(F.col("similarity") >= similarity)
-        .groupBy("row", "doc_id").agg(F.collect_set(F.struct("common", "similarity", "known.licence", "first", "last")).alias("found"))
+        .select("doc_id", "pairs", starts.alias("starts"))
+        .select("doc_id", "pairs", passages.alias("passages"))
+        .select("doc_id", F.transform("passages", scored).alias("passages"))
+        .select("doc_id", F.filter(F.transform("passages", rated), lambda x: x["similarity"] >= similarity).alias("found"))
         .select("doc_id", F.explode(_apart(F.col("found"))).alias("best"))
         .groupBy("doc_id", F.col("best.licence").alias("licence"))
         .agg(F.max("best.similarity").alias("similarity"), F.count("*").alias("n_passages"))

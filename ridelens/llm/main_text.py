@@ -8,9 +8,11 @@ cut, found by pushing flow from content-like to boilerplate-like blocks.
 
 from __future__ import annotations
 
-import re
-from collections import deque
+from bisect import bisect_left
+from collections import defaultdict, deque
 from html.parser import HTMLParser
+from operator import attrgetter
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,6 +25,8 @@ HEAD_ONLY = set("meta title style script link base noscript template".split())
 #: Elements that stay within a line of text; all others start a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Blocks that hold only text; what stands in them belongs to the element around.
+TEXT_ONLY = set("p h1 h2 h3 h4 h5 h6".split())
 #: Elements, and whole names in class, id and role, that mark boilerplate.
 AGAINST = set(
     "nav footer aside form header menu navbar navigation breadcrumb breadcrumbs sidebar masthead banner contentinfo complementary search "
@@ -41,12 +45,23 @@ MARK_COST, LONG_TEXT = 6.0, 100
 SAME_PARENT, OTHER_PARENT = 1.0, 0.15
 
 
+class _Element(NamedTuple):
+    """An open element: its evidence, the element that its text belongs to, and the paragraph that a new block would end."""
+
+    name: str
+    number: int
+    evidence: tuple[bool, int]
+    parent: int
+    paragraph: int
+
+
 class _Blocks(HTMLParser):
     """Cuts a page into blocks of (text, share of it in links, whether it is in favoured elements, innermost mark, parent)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[bool, int], int]] = [("", (False, 0), 0)]  # name, evidence, number
+        self.open = [_Element("", 0, (False, 0), 0, 0)]
+        self.numbers: dict[str, list[int]] = defaultdict(list)  # of the open elements with each name
         self.blocks: list[tuple[str, float, bool, int, int]] = []
         self.marks = [0]  # the mark around each mark of boilerplate; the first stands for none
         self.text: list[str] = []
@@ -55,27 +70,34 @@ class _Blocks(HTMLParser):
     def cut(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            parent = next(x[2] for x in reversed(self.open) if x[0] not in INLINE and x[0] not in ("p", "h1", "h2", "h3", "h4", "h5", "h6"))
-            self.blocks.append((text, self.linked / len(text), *self.open[-1][1], parent))
+            self.blocks.append((text, self.linked / len(text), *self.open[-1].evidence, self.open[-1].parent))
         self.text, self.linked = [], 0
 
+    def close_from(self, number: int) -> None:
+        """Close the open element with this number and all inside it."""
+        while self.open[-1].number >= number:
+            self.numbers[self.open.pop().name].pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.cut()
-            names = [x[0] for x in self.open]
-            if "head" in names and tag not in HEAD_ONLY:
-                del self.open[names.index("head"):]
-            elif "p" in names and INLINE.issuperset(names[len(names) - names[::-1].index("p"):]):
-                del self.open[len(names) - 1 - names[::-1].index("p"):]
+            if self.numbers["head"] and tag not in HEAD_ONLY:
+                self.close_from(self.numbers["head"][0])
+            elif self.open[-1].paragraph:
+                self.close_from(self.open[-1].paragraph)
         elif tag == "br":
             self.text.append(" ")
         if tag not in VOID:
             self.elements += 1
-            self.open.append((tag, self.evidence(tag, dict(attrs)), self.elements))
+            inside, number = self.open[-1], self.elements
+            parent = inside.parent if tag in INLINE or tag in TEXT_ONLY else number
+            paragraph = number if tag == "p" else inside.paragraph if tag in INLINE else 0
+            self.open.append(_Element(tag, number, self.evidence(tag, dict(attrs)), parent, paragraph))
+            self.numbers[tag].append(number)
 
     def evidence(self, tag: str, attrs: dict[str, str | None]) -> tuple[bool, int]:
         """Whether the innermost sign is in favour of content, and the innermost mark of boilerplate."""
-        favoured, mark = self.open[-1][1]
+        favoured, mark = self.open[-1].evidence
         if tag in INLINE or tag in ("html", "body"):
             return favoured, mark
         words = {tag, *" ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower().split()}
@@ -89,15 +111,16 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.cut()
-        at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k][0] == tag), 0)
-        if at:
-            del self.open[at:at + 1 if tag in INLINE else None]
+        if self.numbers[tag]:
+            if tag in INLINE:
+                del self.open[bisect_left(self.open, self.numbers[tag].pop(), key=attrgetter("number"))]
+            else:
+                self.close_from(self.numbers[tag][-1])
 
     def handle_data(self, data: str) -> None:
-        names = {x[0] for x in self.open}
-        if names.isdisjoint(UNSEEN):
+        if not any(self.numbers.get(name) for name in UNSEEN):
             self.text.append(data)
-            self.linked += len(data.strip()) if "a" in names else 0
+            self.linked += len(data.strip()) if self.numbers["a"] else 0
 
 
 def _mark_costs(page: _Blocks) -> list[float]:
