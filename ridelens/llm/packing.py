@@ -3,7 +3,9 @@
 Bin completion over the histogram of piece lengths: the largest remaining length opens
 a sequence, and a branch-and-bound search looks for the filling around it that wastes
 least. A filling is used for as many sequences as the counts allow, so the work depends
-on the number of different lengths and not on the number of documents. Documents then
+on the number of different lengths and not on the number of documents. If that takes more
+sequences than the tokens need, the most wasteful ones are opened again, and a search over
+all undominated fillings tries to do with fewer. Documents then
 take their places by their rank among pieces of equal length.
 """
 
@@ -28,6 +30,8 @@ END_ID = 0
 PIECE = ("doc_id", "piece", "start", "length", "ids_crc32")
 #: Nodes that the search for one filling visits at most; the best filling found so far is used then.
 SEARCH_NODES = 2000
+#: Sequences that are packed anew together, those with most waste first, and the partial fillings tried for them at most.
+REOPENED, TRIED = 40, 200_000
 #: Tokenised chunks that a Python worker remembers (some 150 bytes each).
 CACHE_CHUNKS = 1_000_000
 
@@ -168,6 +172,65 @@ def best_filling(room: int, lengths: list[int], counts: dict[int, int]) -> list[
     return best
 
 
+def _dominated(others: tuple[int, ...], left: int, free: list[int]) -> bool:
+    """Whether a free piece could take the place of some of the pieces, or of none, and fill the room better.
+
+    Exchanging the two never takes more sequences, so the better filling is enough to try.
+    """
+    sums = {(0, 0)}
+    for n in others:
+        sums |= {(total + n, min(size + 1, 2)) for total, size in sums}
+    for total, size in sums:
+        at = bisect_left(free, total + (size < 2))
+        if at < len(free) and free[at] <= total + left:
+            return True
+    return False
+
+
+def repacked(plan: list[tuple[int, ...]], length: int) -> list[tuple[int, ...]]:
+    """The same pieces in fewer sequences, if a search of ``TRIED`` steps finds such a packing.
+
+    Every undominated filling around the largest piece is tried, least waste first. The
+    best packing so far bounds the waste that all sequences together may have to beat it.
+    """
+    pieces = Counter(n for filling in plan for n in filling)
+    total = sum(n * k for n, k in pieces.items())
+    best, steps, seen = plan, 0, {}
+
+    def undominated(left: Counter, spare: int) -> list[tuple[int, tuple[int, ...]]]:
+        nonlocal steps
+        lengths = sorted(left)
+        found, stack = [], [(length - lengths[-1], len(lengths), (lengths[-1],))]
+        while stack and steps < TRIED:
+            room, upto, chosen = stack.pop()
+            steps += 1
+            if room <= spare:
+                free = [n for n in lengths if chosen.count(n) < left[n]]
+                if not _dominated(chosen[1:], room, free):
+                    found.append((room, chosen))
+            for at in range(min(upto, bisect_left(lengths, room + 1))):
+                if chosen.count(lengths[at]) < left[lengths[at]]:
+                    stack.append((room - lengths[at], at + 1, (*chosen, lengths[at])))
+        return sorted(found)
+
+    def search(left: Counter, done: tuple[tuple[int, ...], ...], wasted: int) -> None:
+        nonlocal best
+        if not left:
+            best = list(done)
+            return
+        state = tuple(sorted(left.items()))
+        if seen.get(state, wasted + 1) <= wasted:
+            return
+        seen[state] = wasted
+        for waste, filling in undominated(left, (len(best) - 1) * length - total - wasted):
+            if wasted + waste > (len(best) - 1) * length - total:
+                return
+            search(left - Counter(filling), (*done, filling), wasted + waste)
+
+    search(pieces, (), 0)
+    return best
+
+
 def fillings(counts: dict[int, int], length: int) -> list[tuple[list[int], int]]:
     """Which lengths share a sequence, and how many sequences are filled so, until no piece is left."""
     counts = dict(counts)
@@ -185,7 +248,16 @@ def fillings(counts: dict[int, int], length: int) -> list[tuple[list[int], int]]
             counts[n] -= k * times
             if not counts[n]:
                 lengths.remove(n)
-    return plan
+    tokens = sum(sum(filling) * times for filling, times in plan)
+    if sum(times for _, times in plan) * length - tokens < length:
+        return plan
+    kept, opened = [], []
+    for filling, times in sorted(plan, key=lambda x: sum(x[0])):
+        again = min(times, REOPENED - len(opened))
+        opened += [tuple(filling)] * again
+        if times > again:
+            kept.append((filling, times - again))
+    return kept + [(list(filling), times) for filling, times in Counter(repacked(opened, length)).items()]
 
 
 def _places(plan: list[tuple[list[int], int]]) -> dict[int, np.ndarray]:
