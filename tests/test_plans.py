@@ -90,3 +90,8 @@ def test_rows_meet_their_fences_without_a_shuffle(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_cube_builds_subtotals_from_cells_and_not_from_bookings(spark, sf001):
+    expanded = [line for line in _plan(jobs.ride_kpi_cube(spark, sf001)).splitlines() if " Expand " in line]
+    assert expanded and not any("customer_id" in line for line in expanded)
