@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions import day_name
 from ridelens.operators.grouping import not_null
-from ridelens.session import ensure_checkpoint_dir
+from ridelens.session import ensure_checkpoint_dir, stored
 
 # Share of rows held out for evaluation, in tenths.
 HELD_OUT_TENTHS = 2
@@ -77,7 +77,7 @@ def customer_segments(rides: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     Returns one row per customer with its ``segment`` and the profile it was
     assigned from.
     """
-    profiles = customer_profiles(rides)
+    profiles = stored(customer_profiles(rides), "customer-profiles")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),

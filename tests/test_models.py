@@ -72,3 +72,8 @@ def test_forecast_follows_weekly_pattern(spark):
     for r in forecast:
         expected = 20.0 if r.ride_date.weekday() >= 5 else 10.0
         assert r.forecast_rides == pytest.approx(expected)
+
+
+def test_segments_read_stored_profiles(planted):
+    plan = models.customer_segments(planted, k=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Window" not in plan
