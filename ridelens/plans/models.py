@@ -38,11 +38,11 @@ def _label(c: str) -> Column:
 
 
 def _categorical_stages(columns: list[str]) -> tuple[list, list[str]]:
-    indexers = [StringIndexer(inputCol=f"{c}_label", outputCol=f"{c}_idx", handleInvalid="keep") for c in columns]
+    indexer = StringIndexer(inputCols=[f"{c}_label" for c in columns], outputCols=[f"{c}_idx" for c in columns], handleInvalid="keep")
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_vec" for c in columns], handleInvalid="keep"
     )
-    return indexers + [encoder], [f"{c}_vec" for c in columns]
+    return [indexer, encoder], [f"{c}_vec" for c in columns]
 
 
 # Customer segments
@@ -126,6 +126,8 @@ RISK_CATEGORIES = ["hour", "day_order", "vehicle_type", "pickup_location", "drop
 
 
 def cancellation_features(rides: DataFrame) -> DataFrame:
+    """Each booking's label and features, with the columns that name it."""
+    rides = rides.select("booking_id", "loaded_at", "customer_id", "ride_date", "cancelled_flag", *RISK_CATEGORIES)
     history = customer_history(rides)
     feats = rides.join(history, on=["customer_id", "ride_date"], how="left").fillna(
         0.0, subset=["prior_rides", "prior_not_completed"]
@@ -149,9 +151,10 @@ def cancellation_risk_model(rides: DataFrame) -> tuple[DataFrame, float]:
 
     Features: hour, weekday, vehicle type, pickup and drop place, and the
     customer's bookings and non-completion share on earlier dates. Returns the
-    scored bookings and the area under the ROC curve on held-out bookings.
+    scored bookings and the area under the ROC curve on held-out bookings. The
+    features are stored once, as training, scoring and evaluation all read them.
     """
-    feats = cancellation_features(rides)
+    feats = stored(cancellation_features(rides).drop("customer_id", "ride_date", *RISK_CATEGORIES), "risk-features")
     stages, vecs = _categorical_stages(RISK_CATEGORIES)
     assembler = VectorAssembler(
         inputCols=vecs + ["log_prior_rides", "prior_cancel_rate", "has_history"], outputCol="features"

@@ -77,3 +77,9 @@ def test_forecast_follows_weekly_pattern(spark):
 def test_segments_read_stored_profiles(planted):
     plan = models.customer_segments(planted, k=2)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan and "Window" not in plan
+
+
+def test_risk_scores_read_stored_features(planted):
+    scored, _ = models.cancellation_risk_model(planted)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Join" not in plan
