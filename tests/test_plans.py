@@ -95,3 +95,7 @@ def test_rows_meet_their_fences_without_a_shuffle(spark, sf001, name):
 def test_cube_builds_subtotals_from_cells_and_not_from_bookings(spark, sf001):
     expanded = [line for line in _plan(jobs.ride_kpi_cube(spark, sf001)).splitlines() if " Expand " in line]
     assert expanded and not any("customer_id" in line for line in expanded)
+
+
+def test_distinct_values_are_grouped_one_column_at_a_time(spark, sf001):
+    assert "Generate" not in _plan(jobs.distinct_counts(spark, sf001))
