@@ -99,3 +99,8 @@ def test_cube_builds_subtotals_from_cells_and_not_from_bookings(spark, sf001):
 
 def test_distinct_values_are_grouped_one_column_at_a_time(spark, sf001):
     assert "Generate" not in _plan(jobs.distinct_counts(spark, sf001))
+
+
+def test_only_rows_that_share_a_hash_are_grouped_whole(spark, sf001):
+    plan = _plan(jobs.duplicate_row_count(spark, sf001))
+    assert "LeftAnti" in plan and "LeftSemi" in plan
