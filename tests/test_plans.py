@@ -97,10 +97,12 @@ def test_cube_builds_subtotals_from_cells_and_not_from_bookings(spark, sf001):
     assert expanded and not any("customer_id" in line for line in expanded)
 
 
-def test_distinct_values_are_grouped_one_column_at_a_time(spark, sf001):
-    assert "Generate" not in _plan(jobs.distinct_counts(spark, sf001))
+@pytest.mark.parametrize("name", ["distinct_counts", "repeated_profile"])
+def test_distinct_values_are_grouped_one_column_at_a_time(spark, sf001, name):
+    assert "Generate" not in _plan(getattr(jobs, name)(spark, sf001))
 
 
-def test_only_rows_that_share_a_hash_are_grouped_whole(spark, sf001):
-    plan = _plan(jobs.duplicate_row_count(spark, sf001))
+@pytest.mark.parametrize("name", ["duplicate_row_count"])
+def test_only_rows_that_share_a_hash_are_grouped_whole(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
     assert "LeftAnti" in plan and "LeftSemi" in plan
