@@ -102,7 +102,7 @@ def test_distinct_values_are_grouped_one_column_at_a_time(spark, sf001, name):
     assert "Generate" not in _plan(getattr(jobs, name)(spark, sf001))
 
 
-@pytest.mark.parametrize("name", ["duplicate_row_count", "duplicate_summary"])
+@pytest.mark.parametrize("name", ["duplicate_row_count", "duplicate_summary", "validate_bookings"])
 def test_only_rows_that_share_a_hash_are_grouped_whole(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert "LeftAnti" in plan and "LeftSemi" in plan
