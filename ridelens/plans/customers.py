@@ -164,12 +164,22 @@ def active_customers_rolling(rides: DataFrame) -> DataFrame:
     return days.join(active, on="ride_date", how="left").fillna(0).orderBy("ride_date")
 
 
+def spans_seeing(at: str, seconds: int, waits: int = 12) -> Column:
+    """The spans of time from which the moment ``at`` is seen, its own first.
+
+    A span lasts ``waits`` times ``seconds`` and also sees the first ``seconds`` of the next
+    one, so every moment sees in its own span all that follows within ``seconds``.
+    """
+    span = F.floor(F.col(at) / F.lit(waits * seconds))
+    return F.when(F.pmod(at, F.lit(waits * seconds)) < seconds, F.array(span, span - 1)).otherwise(F.array(span))
+
+
 def rebooking_after_cancellation(rides: DataFrame, seconds: int = 3600) -> DataFrame:
     """How many failed bookings the customer replaces within an hour, per hour of the failed booking.
 
     Bookings of a customer within one second are reduced to their smallest and
     largest id, which tell whether a booking with another id follows. A window holds
-    the seconds of two such spans at most, however many bookings a customer has.
+    the seconds of one span and the start of the next, however many bookings a customer has.
     """
     timed = rides.where(not_null("customer_id", "booking_ts")).select(
         "customer_id", "booking_id", "hour", "cancelled_flag",
@@ -178,13 +188,13 @@ def rebooking_after_cancellation(rides: DataFrame, seconds: int = 3600) -> DataF
     done = F.when(F.col("cancelled_flag") == 0, F.col("booking_id"))
     ids = {"_any_lo": F.min("booking_id"), "_any_hi": F.max("booking_id"), "_done_lo": F.min(done), "_done_hi": F.max(done)}
     moments = timed.groupBy("customer_id", "_at").agg(*[c.alias(name) for name, c in ids.items()])
-    span = F.floor(F.col("_at") / F.lit(seconds))
-    spread = moments.withColumn("_span", F.explode(F.array(span, span - 1)))
+    spans = spans_seeing("_at", seconds)
+    spread = moments.withColumn("_span", F.explode(spans))
     later = Window.partitionBy("customer_id", "_span").orderBy("_at").rangeBetween(1, seconds)
     following = spread.select(
         "customer_id", "_at", "_span",
         *[(F.min(name) if name.endswith("lo") else F.max(name)).over(later).alias(name) for name in ids],
-    ).where(F.col("_span") == span)
+    ).where(F.col("_span") == spans[0])
     own = F.col("booking_id")
 
     def replaced(kind: str) -> Column:
@@ -218,8 +228,8 @@ def rebooking_outcomes(rides: DataFrame, seconds: int = 3600) -> DataFrame:
         F.min("booking_ts").alias("_ts"),
         F.min("booking_id").alias("_any_lo"), F.max("booking_id").alias("_any_hi"), F.min(done).alias("_done_lo"), F.max(done).alias("_done_hi"),
     )
-    span = F.floor(F.col("_at") / F.lit(seconds))
-    spread = moments.withColumn("_span", F.explode(F.array(span, span - 1)))
+    spans = spans_seeing("_at", seconds)
+    spread = moments.withColumn("_span", F.explode(spans))
     keys = Window.partitionBy("customer_id", "_span")
     earlier = keys.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
     later = keys.orderBy(F.col("_at").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -237,7 +247,7 @@ def rebooking_outcomes(rides: DataFrame, seconds: int = 3600) -> DataFrame:
     steps = steps.withColumns({f"_{k}_before": F.last(f"_{k}", ignorenulls=True).over(earlier) for k in kinds})
     steps = steps.withColumns({f"_{k}_run": F.last(run_start(k), ignorenulls=True).over(later) for k in kinds})
     steps = steps.withColumns({f"_{k}_next": F.last(moment(k, F.col(f"_{k}_run").alias("run")), ignorenulls=True).over(later) for k in kinds})
-    following = steps.where(F.col("_span") == span).select("customer_id", "_at", *[f"_{k}_next" for k in kinds])
+    following = steps.where(F.col("_span") == spans[0]).select("customer_id", "_at", *[f"_{k}_next" for k in kinds])
 
     def first_other(kind: str) -> Column:
         own = F.coalesce(F.col(f"_{kind}_next.only") == F.col("booking_id"), F.lit(False))

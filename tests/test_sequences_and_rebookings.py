@@ -58,6 +58,13 @@ def test_rebooking_outcomes_match_reference_sql(spark, data_root, folder):
     compare(customers.rebooking_outcomes(prepare(ride_bookings(spark, path))), path, customers.REBOOKING_OUTCOMES_SQL)
 
 
+def test_few_moments_are_given_to_two_spans(spark):
+    moments = spark.range(-3000, 3000).select("id", customers.spans_seeing("id", 10).alias("spans")).collect()
+    spans = {m["id"]: m["spans"] for m in moments}
+    assert all(spans[at][0] in spans[at + k] for at in range(-3000, 2990) for k in range(11) if at + k < 3000)
+    assert sum(map(len, spans.values())) < 1.1 * len(spans)
+
+
 SCHEMA = "booking_id string, customer_id string, date_text string, time_text string, booking_status string, loaded_at timestamp_ntz"
 
 
