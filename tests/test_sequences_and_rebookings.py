@@ -7,9 +7,11 @@ import random
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import rows
 from oracle import compare
+from ridelens.operators import sequences
 from ridelens.operators.sequences import frequent_sequences
 from ridelens.plans import customers
 from ridelens.plans.rides import prepare
@@ -48,6 +50,18 @@ def test_frequent_sequences_match_brute_force(spark):
     assert {tuple(r["items"]): (r["actors"], r["share_pct"]) for r in got.collect()} == want
 
 
+def test_actors_are_followed_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "PART_EVENTS", 100)
+    kept, store = {}, sequences.stored
+    monkeypatch.setattr(sequences, "stored", lambda df, purpose: kept.setdefault((purpose, len(kept)), store(df, purpose)))
+    events = [(f"c{k}", what, at) for k in range(1000) for at, what in enumerate("ab")] + [("busy", "ab"[t % 2], t) for t in range(1000)]
+    got = frequent_sequences(spark.createDataFrame(events, "who string, what string, at int"), "who", "what", "at")
+    assert [(r["items"], r["actors"]) for r in got.collect()] == [(["a", "b"], 1001)]
+    ends = [df for (purpose, _), df in kept.items() if purpose == "sequence-ends"]
+    sizes = [df.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] for df in ends[:2]]
+    assert max(sizes) < 200
+
+
 def test_no_events_have_no_sequences(spark):
     assert frequent_sequences(spark.createDataFrame([], "who string, what string, at int"), "who", "what", "at").count() == 0
 
